@@ -11,7 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import visits
+from pyspark.sql import functions as F
+
+from footfall.functions.dates import BACKFILL_QUARTERS
+from footfall.operators.quarters import tag_quarters
+from footfall.plans import combine, panel, trips, visits
 from footfall.sources.tables import Tables
 
 # A period that contains every delivery: jobs run over whole tables.
@@ -83,3 +87,121 @@ def hourly_place_visits(spark: SparkSession, root: str) -> DataFrame:
 def visitor_home_flows(spark: SparkSession, root: str) -> DataFrame:
     """Every place-week's visitor home map as rows."""
     return visits.visitor_home_flows(Tables(spark, root).weekly_patterns)
+
+
+def backfill_daily_borough_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Daily borough-by-sector visits of every past quarter 2019Q1-2020Q3 in one job."""
+    t = Tables(spark, root)
+    tagged = tag_quarters(visits.city_patterns(t.weekly_patterns, *WHOLE_HISTORY),
+                          BACKFILL_QUARTERS)
+    return visits.industry_visits(tagged, t.core_poi, naics_width=2, extra_keys=("quarter",))
+
+
+# ---- trips ----
+
+def cbg_trip_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Every distancing row's destination map as origin-destination-day edges."""
+    return trips.trip_edges(Tables(spark, root).social_distancing)
+
+
+def weekly_county_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly trips between region counties, split weekday and weekend."""
+    return trips.weekly_county_trips(Tables(spark, root).social_distancing, *WHOLE_HISTORY)
+
+
+def weekly_state_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly trips into, out of and within the city, labelled by state."""
+    return trips.weekly_state_trips(Tables(spark, root).social_distancing, *WHOLE_HISTORY)
+
+
+def backfill_weekly_county_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly county trips of every past quarter 2019Q1-2020Q3 in one job."""
+    return trips.backfill_weekly_county_trips(Tables(spark, root).social_distancing,
+                                              BACKFILL_QUARTERS)
+
+
+def quarter_to_date_state_trips(spark: SparkSession, root: str) -> DataFrame:
+    """City state trips of the newest delivery's quarter to date."""
+    sd = Tables(spark, root).social_distancing
+    newest = sd.select(F.max("dt")).scalar()
+    return trips.quarter_to_date_state_trips(sd, newest)
+
+
+def top_city_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten destination block groups of city trips per ISO week."""
+    return trips.top_city_destinations(Tables(spark, root).social_distancing)
+
+
+def approx_origins_per_destination_county(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct origin block groups per destination county and week."""
+    return trips.approx_origins_per_destination_county(Tables(spark, root).social_distancing)
+
+
+# ---- device panel ----
+
+def device_counts_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Device and stay-at-home sums per region county and start timestamp."""
+    return panel.device_counts_by_county(Tables(spark, root).social_distancing)
+
+
+def device_counts_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Device and stay-at-home sums per state (city carved out) and start timestamp."""
+    return panel.device_counts_by_state(Tables(spark, root).social_distancing)
+
+
+def weekly_county_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly device-days per region county."""
+    return panel.weekly_county_devices(Tables(spark, root).social_distancing)
+
+
+def weekly_state_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly device-days per state, city carved out."""
+    return panel.weekly_state_devices(Tables(spark, root).social_distancing)
+
+
+def stay_home_share_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Share of devices staying completely home per region county and week."""
+    return panel.stay_home_share_by_county(Tables(spark, root).social_distancing)
+
+
+def weekly_nyc_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Resident panel devices in the city per week start since 2019."""
+    return panel.weekly_nyc_summary(Tables(spark, root).home_panel_summary)
+
+
+def weekly_nyc_borough_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Resident panel devices per city county and week start since 2019."""
+    return panel.weekly_nyc_borough_summary(Tables(spark, root).home_panel_summary)
+
+
+def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Rows delivered in another quarter than their data date, per table."""
+    t = Tables(spark, root)
+    return panel.late_deliveries({"weekly_patterns": t.weekly_patterns,
+                                  "social_distancing": t.social_distancing,
+                                  "home_panel_summary": t.home_panel_summary})
+
+
+# ---- combined views ----
+
+def combined_state_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly city state trips 2019Q1-2020Q4 stacked, straddling weeks merged."""
+    return combine.combined_state_trips(Tables(spark, root).social_distancing)
+
+
+def named_state_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Combined state trips with the origin state's name."""
+    t = Tables(spark, root)
+    return combine.named_state_trips(combine.combined_state_trips(t.social_distancing),
+                                     t.fips_to_state)
+
+
+def state_trips_with_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Combined state trips with the origin's weekly device counts."""
+    return combine.combined_state_trips_with_devices(Tables(spark, root).social_distancing)
+
+
+def preview_state_trips(spark: SparkSession, root: str) -> DataFrame:
+    """First five combined state-trip rows in key order with the total row count."""
+    return combine.preview(combine.combined_state_trips(Tables(spark, root).social_distancing),
+                           combine.TRIP_KEYS)

@@ -70,25 +70,34 @@ def daily_visits_by_industry(patterns: DataFrame, poi: DataFrame, start: date, e
     ``naics_width`` 2 gives a ``sector`` column, 3 a ``subsector`` column. Places missing from
     the snapshot, or with a NULL code, form a NULL group; an empty code forms ``''``.
     """
-    code_name = INDUSTRY_LEVELS[naics_width]
     weekly = city_patterns(patterns, start, end, area, closed)
-    fact_keys = [PLACE_ID, county_of("poi_cbg").alias("fips_county")]
+    return industry_visits(weekly, poi, naics_width, by_zip, area, snapshot)
+
+
+def industry_visits(weekly: DataFrame, poi: DataFrame, naics_width: int = 2,
+                    by_zip: bool = False, area: StudyArea = NYC, snapshot: date | None = None,
+                    extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Daily visits per county (and postal code) and NAICS level of already-filtered rows.
+
+    ``extra_keys`` are weekly-row columns carried as leading group keys (e.g. ``quarter``).
+    """
+    code_name = INDUSTRY_LEVELS[naics_width]
+    fact_keys = [*extra_keys, PLACE_ID, county_of("poi_cbg").alias("fips_county")]
     if by_zip:
         fact_keys.append(F.col("postal_code").alias("zipcode"))
     daily = explode_days(weekly, keep=fact_keys)
-    place_keys = [PLACE_ID, "date", "fips_county"] + (["zipcode"] if by_zip else [])
-    per_place = daily.groupBy(*place_keys).agg(F.sum("visits").alias("visits"))
+    zip_key = ["zipcode"] if by_zip else []
+    per_place = daily.groupBy(*extra_keys, PLACE_ID, "date", "fips_county", *zip_key) \
+        .agg(F.sum("visits").alias("visits"))
     dim = place_dimension(poi, ["naics_code", "top_category", "sub_category"], area, snapshot)
     joined = attach_places(per_place, dim)
-    group_keys = ["date", "fips_county"] + (["zipcode"] if by_zip else [])
-    summed = joined.groupBy(*group_keys, code_level("naics_code", naics_width).alias(code_name)) \
+    summed = joined.groupBy(*extra_keys, "date", "fips_county", *zip_key,
+                            code_level("naics_code", naics_width).alias(code_name)) \
         .agg(F.sum("visits").cast("bigint").alias("total_visits"))
-    columns = ["date", borough_of("fips_county", area).alias("borough"),
-               borocode_of("fips_county", area).alias("borocode")]
-    if by_zip:
-        columns.append("zipcode")
-    columns += ["fips_county", code_name, "total_visits"]
-    order = ["date", "borocode"] + (["zipcode"] if by_zip else [])
+    columns = [*extra_keys, "date", borough_of("fips_county", area).alias("borough"),
+               borocode_of("fips_county", area).alias("borocode"), *zip_key,
+               "fips_county", code_name, "total_visits"]
+    order = [*extra_keys, "date", "borocode", *zip_key]
     return ordered(summed.select(*columns), order)
 
 

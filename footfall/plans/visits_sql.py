@@ -149,3 +149,27 @@ SELECT safegraph_place_id, poi_cbg, CAST(substr(date_range_start, 1, 10) AS DATE
 FROM ({_json_object_entries('weekly_patterns', 'visitor_home_cbgs',
                             'safegraph_place_id, poi_cbg, date_range_start')})
 """
+
+
+# Quarters 2019Q1 to 2020Q3, each from its own deliveries (first day < dt < last day).
+BACKFILL_DAILY_BOROUGH_VISITS = f"""
+WITH quarters(quarter, first_day, last_day) AS (VALUES
+    ('2019Q1', DATE '2019-01-01', DATE '2019-03-31'),
+    ('2019Q2', DATE '2019-04-01', DATE '2019-06-30'),
+    ('2019Q3', DATE '2019-07-01', DATE '2019-09-30'),
+    ('2019Q4', DATE '2019-10-01', DATE '2019-12-31'),
+    ('2020Q1', DATE '2020-01-01', DATE '2020-03-31'),
+    ('2020Q2', DATE '2020-04-01', DATE '2020-06-30'),
+    ('2020Q3', DATE '2020-07-01', DATE '2020-09-30')),
+{CITY_DAYS},
+places AS (
+    SELECT DISTINCT safegraph_place_id, naics_code, top_category, sub_category
+    {NEWEST_NY_PLACES}
+)
+SELECT q.quarter, date, {BOROUGH} AS borough, {BOROCODE} AS borocode,
+       substr(poi_cbg, 1, 5) AS fips_county, substr(p.naics_code, 1, 2) AS sector,
+       CAST(sum(visits) AS BIGINT) AS total_visits
+FROM days d JOIN quarters q ON d.dt > q.first_day AND d.dt < q.last_day
+LEFT JOIN places p USING (safegraph_place_id)
+GROUP BY ALL
+"""

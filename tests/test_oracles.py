@@ -1,4 +1,7 @@
-"""Each job against an independent DuckDB statement of the same product, on clean and odd tables."""
+"""Each job against an independent DuckDB statement of the same product, on clean and odd tables.
+
+A statement named ``NAME`` in a ``*_sql`` module restates the job ``footfall.jobs.name``.
+"""
 
 from __future__ import annotations
 
@@ -7,32 +10,24 @@ import os
 import pytest
 
 from footfall import jobs
-from footfall.plans import visits_sql
+from footfall.plans import trips_sql, visits_sql
 
 from .conftest import assert_same_rows, duck
 
+SQL_MODULES = (visits_sql, trips_sql)
+
 CASES = {
-    "daily_nyc_poivisits": (jobs.daily_nyc_poivisits, visits_sql.DAILY_NYC_POIVISITS),
-    "daily_borough_poivisits_by_sector": (jobs.daily_borough_poivisits_by_sector,
-                                          visits_sql.DAILY_BOROUGH_POIVISITS_BY_SECTOR),
-    "daily_borough_poivisits_by_subsector": (jobs.daily_borough_poivisits_by_subsector,
-                                             visits_sql.DAILY_BOROUGH_POIVISITS_BY_SUBSECTOR),
-    "daily_zip_poivisits_by_sector": (jobs.daily_zip_poivisits_by_sector,
-                                      visits_sql.DAILY_ZIP_POIVISITS_BY_SECTOR),
-    "daily_zip_poivisits_by_subsector": (jobs.daily_zip_poivisits_by_subsector,
-                                         visits_sql.DAILY_ZIP_POIVISITS_BY_SUBSECTOR),
-    "weekly_nyc_poivisits": (jobs.weekly_nyc_poivisits, visits_sql.WEEKLY_NYC_POIVISITS),
-    "ops_weekly_nyc_poivisits": (jobs.ops_weekly_nyc_poivisits,
-                                 visits_sql.OPS_WEEKLY_NYC_POIVISITS),
-    "weekly_nyc_poivisits_by_visitor_home_cbg": (
-        jobs.weekly_nyc_poivisits_by_visitor_home_cbg,
-        visits_sql.WEEKLY_NYC_POIVISITS_BY_VISITOR_HOME_CBG),
-    "daily_place_visits": (jobs.daily_place_visits, visits_sql.DAILY_PLACE_VISITS),
-    "hourly_place_visits": (jobs.hourly_place_visits, visits_sql.HOURLY_PLACE_VISITS),
-    "visitor_home_flows": (jobs.visitor_home_flows, visits_sql.VISITOR_HOME_FLOWS),
+    name.lower(): (getattr(jobs, name.lower()), getattr(module, name))
+    for module in SQL_MODULES
+    for name in dir(module)
+    if name.isupper() and hasattr(jobs, name.lower())
 }
 
 
+def test_every_restated_job_is_found():
+    assert len(CASES) >= 30
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_root, folder, name):
