@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import BACKFILL_QUARTERS
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import combine, panel, trips, visits
+from footfall.plans import analytics, combine, panel, places, quality, trips, visits
 from footfall.sources.tables import Tables
 
 # A period that contains every delivery: jobs run over whole tables.
@@ -205,3 +205,104 @@ def preview_state_trips(spark: SparkSession, root: str) -> DataFrame:
     """First five combined state-trip rows in key order with the total row count."""
     return combine.preview(combine.combined_state_trips(Tables(spark, root).social_distancing),
                            combine.TRIP_KEYS)
+
+
+# ---- places and zones ----
+
+def poi_info(spark: SparkSession, root: str) -> DataFrame:
+    """State places with their newest footprint and every city zone containing them."""
+    t = Tables(spark, root)
+    return places.poi_info(t.core_poi, t.geo_supplement, t.zones)
+
+
+def place_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Each state place point of the newest snapshot with every zone containing it."""
+    t = Tables(spark, root)
+    return places.place_zones(t.core_poi, t.zones)
+
+
+def zone_weekly_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly weekday, weekend and total visits to places inside each zone."""
+    t = Tables(spark, root)
+    return places.zone_weekly_visits(t.weekly_patterns, t.core_poi, t.zones, *WHOLE_HISTORY)
+
+
+def place_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned place dimension over all place snapshots."""
+    return places.place_history(Tables(spark, root).core_poi)
+
+
+def place_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Places added, removed or recoded between consecutive place snapshots."""
+    return places.place_snapshot_changes(Tables(spark, root).core_poi)
+
+
+def place_visit_density(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visits per thousand square feet of footprint."""
+    t = Tables(spark, root)
+    return places.place_visit_density(t.weekly_patterns, t.geo_supplement)
+
+
+# ---- analytics ----
+
+def place_week_over_week(spark: SparkSession, root: str) -> DataFrame:
+    """Each place's weekly visits with the previous week's and the change."""
+    return analytics.place_week_over_week(Tables(spark, root).weekly_patterns)
+
+
+def visit_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Place-weeks far from the mean of the place's previous eight weeks."""
+    return analytics.visit_anomalies(Tables(spark, root).weekly_patterns)
+
+
+def place_visit_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares weekly visit trend of each place across 2019."""
+    return analytics.place_visit_trend(Tables(spark, root).weekly_patterns)
+
+
+def county_visits_per_resident(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly county visits per resident panel device."""
+    t = Tables(spark, root)
+    return analytics.county_visits_per_resident(t.weekly_patterns, t.home_panel_summary)
+
+
+def county_visits_vs_2019(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly county visits of 2020 against the same ISO week of 2019."""
+    return analytics.county_visits_vs_2019(Tables(spark, root).weekly_patterns)
+
+
+def brand_weekly_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visits and reporting places per brand."""
+    return analytics.brand_weekly_visits(Tables(spark, root).weekly_patterns)
+
+
+def home_county_visitor_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visitors from each home county to places in each county."""
+    return analytics.home_county_visitor_matrix(Tables(spark, root).weekly_patterns)
+
+
+def approx_home_cbgs_by_county_week(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct visitor home block groups per county and week."""
+    return analytics.approx_home_cbgs_by_county_week(Tables(spark, root).weekly_patterns)
+
+
+def approx_dwell_quantiles_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate dwell percentiles per county and quarter."""
+    return analytics.approx_dwell_quantiles_by_county(Tables(spark, root).weekly_patterns)
+
+
+# ---- data quality ----
+
+def validate_weekly_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly rows that would be quarantined, with reasons."""
+    return quality.validate_weekly_patterns(Tables(spark, root).weekly_patterns)
+
+
+def validate_social_distancing(spark: SparkSession, root: str) -> DataFrame:
+    """Distancing rows that would be quarantined, with reasons."""
+    return quality.validate_social_distancing(Tables(spark, root).social_distancing)
+
+
+def pattern_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Place-weeks delivered more than once."""
+    return quality.pattern_duplicates(Tables(spark, root).weekly_patterns)

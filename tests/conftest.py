@@ -50,7 +50,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, datetime):
@@ -78,4 +78,13 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     want = normalized(duck_rows)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: {g} != {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), \
+            f"first difference: {g} != {w}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b

@@ -10,11 +10,11 @@ import os
 import pytest
 
 from footfall import jobs
-from footfall.plans import trips_sql, visits_sql
+from footfall.plans import analytics_sql, places_sql, trips_sql, visits_sql
 
 from .conftest import assert_same_rows, duck
 
-SQL_MODULES = (visits_sql, trips_sql)
+SQL_MODULES = (visits_sql, trips_sql, places_sql, analytics_sql)
 
 CASES = {
     name.lower(): (getattr(jobs, name.lower()), getattr(module, name))
