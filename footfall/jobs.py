@@ -10,12 +10,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.functions.dates import BACKFILL_QUARTERS
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import analytics, combine, panel, places, quality, trips, visits
+from footfall.plans import analytics, combine, panel, places, quality, recipes, trips, visits
+from footfall.session import work_dir
+from footfall.sinks import archives, publish
+from footfall.streaming import ingest, refresh
+from footfall.sources import catalog, deliveries
 from footfall.sources.tables import Tables
 
 # A period that contains every delivery: jobs run over whole tables.
@@ -306,3 +310,174 @@ def validate_social_distancing(spark: SparkSession, root: str) -> DataFrame:
 def pattern_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Place-weeks delivered more than once."""
     return quality.pattern_duplicates(Tables(spark, root).weekly_patterns)
+
+
+# ---- vendor deliveries ----
+
+def route_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed vendor file that is kept, with its table, partition date and target."""
+    return deliveries.route_deliveries(Tables(spark, root).vendor_objects)
+
+
+def pending_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Routed vendor files not landed yet, across all feeds."""
+    t = Tables(spark, root)
+    return deliveries.pending_deliveries(deliveries.route_deliveries(t.vendor_objects),
+                                         t.landed_objects)
+
+
+def _pending(spark: SparkSession, root: str, feeds: list[str], table: str) -> DataFrame:
+    t = Tables(spark, root)
+    return deliveries.pending_for(t.vendor_objects, t.landed_objects, feeds, table)
+
+
+def sync_weekly_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly pattern files (backfill and current) still to land."""
+    return _pending(spark, root, ["weekly_backfill", "weekly_current"], "weekly_patterns")
+
+
+def sync_social_distancing(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distancing files still to land."""
+    return _pending(spark, root, ["social_distancing"], "social_distancing")
+
+
+def sync_home_panel_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Home panel files (backfill and current) still to land."""
+    return _pending(spark, root, ["panel_backfill", "panel_current"], "home_panel_summary")
+
+
+def sync_monthly_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pattern files still to land."""
+    return _pending(spark, root, ["monthly_patterns"], "monthly_patterns")
+
+
+def sync_core_poi(spark: SparkSession, root: str) -> DataFrame:
+    """Place snapshot files still to land."""
+    return _pending(spark, root, ["core_places"], "core_poi")
+
+
+def sync_brand_info(spark: SparkSession, root: str) -> DataFrame:
+    """Brand files delivered beside place snapshots still to land."""
+    return _pending(spark, root, ["core_places"], "brand_info")
+
+
+def sync_geo_supplement(spark: SparkSession, root: str) -> DataFrame:
+    """Place footprint files still to land."""
+    return _pending(spark, root, ["geo_supplement"], "geo_supplement")
+
+
+def repair_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Partitions named by the landing area listing, per partitioned table."""
+    return catalog.landed_partitions(Tables(spark, root).landed_objects)
+
+
+# ---- recipes, publishing and archives ----
+
+RECIPE_TABLES = ("weekly_patterns", "social_distancing", "home_panel_summary", "core_poi",
+                 "geo_supplement")
+
+
+def custom_sql_recipe(spark: SparkSession, root: str) -> DataFrame:
+    """The example recipe (weekly county visits) run as SQL over the registered tables."""
+    t = Tables(spark, root)
+    return recipes.run_recipe(spark, recipes.COUNTY_WEEKLY_VISITS,
+                              {name: t.table(name) for name in RECIPE_TABLES})
+
+
+def publish_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Publish city state trips of 2019Q1-2020Q4 by quarter as gzip CSV and read them back."""
+    out = f"{work_dir(spark, 'publish_quarter')}/weekly_state_trips"
+    result = combine.quarterly_state_trips(Tables(spark, root).social_distancing)
+    publish.publish_quarters(spark, result, out, combine.COMBINED_QUARTERS, fmt="csv",
+                             sort_by=combine.TRIP_KEYS)
+    return publish.read_published(spark, out, fmt="csv", schema=STATE_TRIPS_TEXT_SCHEMA)
+
+
+STATE_TRIPS_TEXT_SCHEMA = ("year_week string, origin string, destination string, "
+                           "weekday_trips bigint, weekend_trips bigint, all_trips bigint, "
+                           "quarter string")
+COUNTY_TRIPS_SCHEMA = T.StructType([
+    T.StructField("quarter", T.StringType()), T.StructField("year_week", T.StringType()),
+    T.StructField("fips_county_origin", T.StringType()),
+    T.StructField("fips_county_destination", T.StringType()),
+    T.StructField("weekday_trips", T.LongType()), T.StructField("weekend_trips", T.LongType()),
+    T.StructField("all_trips", T.LongType())])
+
+
+def export_quarter_archives(spark: SparkSession, root: str) -> DataFrame:
+    """One sorted single-member CSV archive per quarter of weekly county trips 2019Q1-2020Q3.
+
+    Returns one row per archive (quarter, path, rows); evaluating it writes the archives.
+    """
+    folder = f"{work_dir(spark, 'export_quarter_archives')}/weekly_county_trips"
+    result = trips.backfill_weekly_county_trips(Tables(spark, root).social_distancing,
+                                                BACKFILL_QUARTERS)
+    return archives.export_archives(result, folder, "weekly_county_trips",
+                                    ["year_week", "fips_county_origin", "fips_county_destination"])
+
+
+def read_published_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly county trips exported as quarterly archives, read back into one table."""
+    exported = export_quarter_archives(spark, root)
+    written = exported.collect()
+    if not written:
+        return spark.createDataFrame([], COUNTY_TRIPS_SCHEMA)
+    folder = written[0]["path"].rsplit("/", 1)[0]
+    data = T.StructType([f for f in COUNTY_TRIPS_SCHEMA.fields if f.name != "quarter"])
+    return archives.read_archives(spark, f"{folder}/*.csv.zip", data)
+
+
+# ---- streams ----
+
+def _stream_of(spark: SparkSession, t: Tables, name: str) -> DataFrame:
+    path = t.path(name)
+    schema = t.table(name).schema
+    if path.endswith(".parquet") and "/" in path and not _is_dir(path):
+        folder, file = path.rsplit("/", 1)
+        return ingest.read_stream(spark, folder, schema, glob=file)
+    return ingest.read_stream(spark, path, schema)
+
+
+def _is_dir(path: str) -> bool:
+    import os
+
+    return os.path.isdir(path)
+
+
+def stream_ingest_social_distancing(spark: SparkSession, root: str) -> DataFrame:
+    """Land distancing rows through an exactly-once stream and return the landed table."""
+    t = Tables(spark, root)
+    work = work_dir(spark, "stream_ingest_social_distancing")
+    ingest.land_stream(_stream_of(spark, t, "social_distancing"), f"{work}/table",
+                       f"{work}/checkpoint", transform=ingest.typed_distancing)
+    return ingest.read_landed(spark, f"{work}/table", ingest.DISTANCING_COLUMNS)
+
+
+def stream_ingest_weekly_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Land weekly pattern rows through an exactly-once stream and return the landed table."""
+    t = Tables(spark, root)
+    work = work_dir(spark, "stream_ingest_weekly_patterns")
+    ingest.land_stream(_stream_of(spark, t, "weekly_patterns"), f"{work}/table",
+                       f"{work}/checkpoint", transform=ingest.typed_weekly_patterns)
+    return ingest.read_landed(spark, f"{work}/table", ingest.WEEKLY_COLUMNS)
+
+
+def stream_device_counts_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Region county device counts kept current by a stream, after draining it."""
+    t = Tables(spark, root)
+    work = work_dir(spark, "stream_device_counts_by_county")
+    refresh.stream_county_device_counts(_stream_of(spark, t, "social_distancing"),
+                                        f"{work}/partials", f"{work}/checkpoint")
+    return refresh.current_county_device_counts(spark, f"{work}/partials")
+
+
+def stream_refresh_weekly_state_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Quarters of city state trips refreshed by a stream as rows arrive, after draining it."""
+    t = Tables(spark, root)
+    work = work_dir(spark, "stream_refresh_weekly_state_trips")
+    out = f"{work}/weekly_state_trips"
+    refresh.stream_refresh_state_trips(_stream_of(spark, t, "social_distancing"),
+                                       lambda: t.social_distancing, out, f"{work}/checkpoint")
+    published = spark.read.parquet(out)
+    return published.select("quarter", "year_week", "origin", "destination", "weekday_trips",
+                            "weekend_trips", "all_trips")

@@ -11,10 +11,11 @@ import pytest
 
 from footfall import jobs
 from footfall.plans import analytics_sql, places_sql, trips_sql, visits_sql
+from footfall.sources import deliveries_sql
 
 from .conftest import assert_same_rows, duck
 
-SQL_MODULES = (visits_sql, trips_sql, places_sql, analytics_sql)
+SQL_MODULES = (visits_sql, trips_sql, places_sql, analytics_sql, deliveries_sql)
 
 CASES = {
     name.lower(): (getattr(jobs, name.lower()), getattr(module, name))
