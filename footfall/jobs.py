@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from footfall.functions.dates import BACKFILL_QUARTERS
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import analytics, combine, panel, places, quality, recipes, trips, visits
+from footfall.plans import (analytics, combine, graph, models, panel, places, quality, recipes,
+                            trips, visits)
 from footfall.session import work_dir
 from footfall.sinks import archives, publish
 from footfall.streaming import ingest, refresh
@@ -481,3 +482,33 @@ def stream_refresh_weekly_state_trips(spark: SparkSession, root: str) -> DataFra
     published = spark.read.parquet(out)
     return published.select("quarter", "year_week", "origin", "destination", "weekday_trips",
                             "weekend_trips", "all_trips")
+
+
+# ---- graph ----
+
+def county_trip_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of counties on the trip graph."""
+    return graph.county_trip_pagerank(Tables(spark, root).social_distancing)
+
+
+def cbg_flow_components(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of block groups linked by substantial travel."""
+    return graph.cbg_flow_components(Tables(spark, root).social_distancing)
+
+
+# ---- models ----
+
+def place_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Places clustered by the shape of their weekly visit profile."""
+    return models.place_profile_clusters(Tables(spark, root).weekly_patterns)
+
+
+def naics_sector_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted 2-digit NAICS sector per place, with held-out places marked."""
+    t = Tables(spark, root)
+    return models.naics_sector_classifier(t.weekly_patterns, t.core_poi)
+
+
+def place_visit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Visit forecasts for the weeks after each place's last delivered week."""
+    return models.place_visit_forecast(Tables(spark, root).weekly_patterns)
