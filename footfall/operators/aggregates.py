@@ -57,3 +57,20 @@ def resum(df: DataFrame, keys: list[str], measures: list[str], fill_zero: bool =
 def ordered(df: DataFrame, keys: list[str]) -> DataFrame:
     """Global ascending sort with NULLs last."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
+def distinct_count(df: DataFrame, keys: list[str | Column], value: str | Column, name: str,
+                   rsd: float | None = None) -> DataFrame:
+    """Number of distinct ``value`` per group of ``keys``.
+
+    Exact by default: (keys, value) pairs are de-duplicated first (a partial aggregation spread
+    over tasks by the value's hash, so a hot group is not collected in one task) and then
+    counted. With ``rsd`` a HyperLogLog++ sketch per group estimates the count instead, which
+    shuffles one sketch per group and task but can miss by a few keys on small groups.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    if rsd is not None:
+        return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(name))
+    pairs = df.select(*keys, value.alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    group_cols = [c for c in pairs.columns if c != "_v"]
+    return pairs.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))

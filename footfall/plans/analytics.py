@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.areas import county_of
 from footfall.functions.dates import day_of, iso_year_week, quarter_label
+from footfall.operators.aggregates import distinct_count
 from footfall.operators.places import PLACE_ID
 from footfall.operators.series import explode_counts, explode_days
 
@@ -148,18 +149,16 @@ def home_county_visitor_matrix(patterns: DataFrame) -> DataFrame:
         .agg(F.sum("visitors").cast("bigint").alias("visitors"))
 
 
-def approx_home_cbgs_by_county_week(patterns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct visitor home block groups per place county and week.
+def approx_home_cbgs_by_county_week(patterns: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct visitor home block groups per place county and week.
 
-    HyperLogLog++ sketches are merged across tasks, so a hot county-week costs one sketch per
-    task instead of shuffling its distinct keys.
+    Exact unless ``rsd`` asks for a HyperLogLog++ estimate (see ``distinct_count``).
     """
     flows = explode_counts(patterns.where(F.col("poi_cbg").isNotNull()), "visitor_home_cbgs",
                            keep=[county_of("poi_cbg").alias("place_county"),
                                  day_of("date_range_start").alias("week_start")],
                            key_name="home_cbg", value_name="visitors")
-    return flows.groupBy("place_county", "week_start") \
-        .agg(F.approx_count_distinct("home_cbg", rsd).alias("home_cbgs"))
+    return distinct_count(flows, ["place_county", "week_start"], "home_cbg", "home_cbgs", rsd)
 
 
 def approx_dwell_quantiles_by_county(patterns: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -164,3 +164,11 @@ SELECT safegraph_place_id, date_range_start, count(*) AS rows,
        list_sort(list_distinct(list(dt))) AS dts
 FROM weekly_patterns GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+APPROX_HOME_CBGS_BY_COUNTY_WEEK = f"""
+SELECT substr(poi_cbg, 1, 5) AS place_county,
+       CAST(substr(date_range_start, 1, 10) AS DATE) AS week_start, count(DISTINCT k) AS home_cbgs
+FROM ({_json_object_entries('weekly_patterns', 'visitor_home_cbgs', 'poi_cbg, date_range_start',
+                            'poi_cbg IS NOT NULL')})
+GROUP BY 1, 2
+"""

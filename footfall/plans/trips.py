@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.areas import NYC, StudyArea, county_of, in_city, in_region, state_or_city
 from footfall.functions.dates import day_of, iso_year_week, quarter_label
-from footfall.operators.aggregates import filter_period, ordered, split_sums
+from footfall.operators.aggregates import distinct_count, filter_period, ordered
 from footfall.operators.quarters import tag_quarters
 from footfall.operators.series import explode_counts
 
@@ -126,17 +126,17 @@ def top_city_destinations(distancing: DataFrame, n: int = 10, area: StudyArea =
     return ranked.select("year_week", F.col("rank").cast("int"), "destination_cbg", "trips")
 
 
-def approx_origins_per_destination_county(distancing: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct origin block groups per destination county and ISO week.
+def approx_origins_per_destination_county(distancing: DataFrame,
+                                          rsd: float | None = None) -> DataFrame:
+    """Distinct origin block groups sending trips to each destination county per ISO week.
 
-    HyperLogLog++ sketches merge across tasks, so a hot destination county costs one sketch per
-    task rather than a shuffle of its distinct origins.
+    Exact unless ``rsd`` asks for a HyperLogLog++ estimate (see ``distinct_count``).
     """
     rows = distancing.where(F.col(ORIGIN).isNotNull())
     edges = explode_counts(rows, "destination_cbgs",
                            keep=[ORIGIN, day_of("date_range_start").alias("day")],
                            key_name="destination_cbg", value_name="trips",
                            entry_filter=lambda _k, v: v > 0)
-    return edges.groupBy(iso_year_week("day").alias("year_week"),
-                         county_of("destination_cbg").alias("destination_county")) \
-        .agg(F.approx_count_distinct(ORIGIN, rsd).alias("origins"))
+    return distinct_count(edges, [iso_year_week("day").alias("year_week"),
+                                  county_of("destination_cbg").alias("destination_county")],
+                          ORIGIN, "origins", rsd)
