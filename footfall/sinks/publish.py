@@ -67,14 +67,16 @@ def publish_quarters(spark: SparkSession, df: DataFrame, path: str, quarters: li
     options = "OPTIONS (header 'true', compression 'gzip')" if fmt == "csv" else ""
     spark.sql(f"CREATE TABLE `{table}` ({columns}, `{column}` string) USING {fmt} {options} "
               f"PARTITIONED BY (`{column}`) LOCATION '{path}'")
+    nothing = df.drop(column).limit(0)
+    nothing.createOrReplaceTempView(f"{table}_empty")
     try:
         spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
-        names = ", ".join(f"`{f.name}`" for f in df.schema.fields if f.name != column)
         for q in empty:
             spark.sql(f"INSERT OVERWRITE TABLE `{table}` PARTITION (`{column}` = '{q}') "
-                      f"SELECT {names} FROM `{table}` WHERE false")
+                      f"SELECT * FROM `{table}_empty`")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+        spark.catalog.dropTempView(f"{table}_empty")
 
 
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet",
