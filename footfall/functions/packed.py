@@ -16,14 +16,17 @@ def _col(c: Column | str) -> Column:
 
 
 def count_array(text: Column | str) -> Column:
-    """``array<bigint>`` from a JSON array of counts such as ``[1,"2",null]``."""
-    return F.transform(F.from_json(_col(text), "array<string>"), lambda x: x.try_cast("bigint"))
+    """``array<bigint>`` from a JSON array of counts such as ``[1,"2",null]``.
+
+    Elements are parsed as text and the array is cast as a whole (element-wise, in generated
+    code), so a non-integer element becomes NULL without a per-element lambda.
+    """
+    return F.from_json(_col(text), "array<string>").try_cast("array<bigint>")
 
 
 def count_map(text: Column | str) -> Column:
     """``map<string,bigint>`` from a JSON object of code to count such as ``{"360610001001":4}``."""
-    return F.transform_values(F.from_json(_col(text), "map<string,string>"),
-                              lambda _k, v: v.try_cast("bigint"))
+    return F.from_json(_col(text), "map<string,string>").try_cast("map<string,bigint>")
 
 
 def text_array(text: Column | str) -> Column:

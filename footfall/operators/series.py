@@ -14,16 +14,18 @@ from footfall.functions.dates import day_of
 from footfall.functions.packed import count_array, count_map
 
 
-def explode_days(df: DataFrame, values: str = "visits_by_day", start: str = "date_range_start",
-                 keep: list[str | Column] | None = None, date_name: str = "date",
-                 value_name: str = "visits") -> DataFrame:
+def explode_days(df: DataFrame, values: str | Column = "visits_by_day",
+                 start: str = "date_range_start", keep: list[str | Column] | None = None,
+                 date_name: str = "date", value_name: str = "visits") -> DataFrame:
     """One row per element of a daily JSON array; element ``i`` falls on the start date + ``i``.
 
+    ``values`` names the JSON text column, or is an already parsed ``array<bigint>`` column.
     NULL, empty or unreadable arrays give no rows; a NULL element gives a NULL value.
     """
     keep = list(df.columns) if keep is None else keep
+    counts = count_array(values) if isinstance(values, str) else values
     exploded = df.select(*keep, day_of(start).alias("_start"),
-                         F.posexplode(count_array(values)).alias("_pos", value_name))
+                         F.posexplode(counts).alias("_pos", value_name))
     return (exploded
             .withColumn(date_name, F.date_add("_start", F.col("_pos")))
             .drop("_start", "_pos"))
@@ -58,7 +60,7 @@ def explode_counts(df: DataFrame, values: str, keep: list[str | Column] | None =
     return df.select(*keep, F.explode(counts).alias(key_name, value_name))
 
 
-def series_extremes(values: str) -> tuple[Column, Column]:
-    """Largest and smallest element of a JSON count array, ignoring NULL elements."""
-    arr = count_array(values)
+def series_extremes(values: str | Column) -> tuple[Column, Column]:
+    """Largest and smallest element of a JSON count array (or parsed array), ignoring NULLs."""
+    arr = count_array(values) if isinstance(values, str) else values
     return F.array_max(arr), F.array_min(arr)

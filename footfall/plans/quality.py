@@ -9,34 +9,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.packed import integer_or_null, text_array
+from footfall.functions.packed import integer_or_null
 from footfall.operators.places import PLACE_ID
 from footfall.plans.analytics import row_digest
 
-INTEGER_TEXT = r"^-?[0-9]+$"
 BLOCK_GROUP = r"^[0-9]{12}$"
 
+# JSON building blocks: whitespace, an integer number, a string holding an integer, a string key.
+_WS = r"[ \t\n\r]*"
+_INT = r"-?(?:0|[1-9][0-9]*)"
+_ELEMENT = rf'(?:{_INT}|"-?[0-9]+"|null)'
+_KEY = r'"(?:[^"\\]|\\.)*"'
+_PAIR = rf"{_KEY}{_WS}:{_WS}{_INT}"
+COUNT_ARRAY = rf"^{_WS}\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*)?\]{_WS}$"
+COUNT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR}{_WS}(?:,{_WS}{_PAIR}{_WS})*)?\}}{_WS}$"
+NULL_ELEMENT = rf"[\[,]{_WS}null{_WS}[,\]]"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def bad_count_array(text: Column | str) -> Column:
-    """Non-NULL text that is not a JSON array of integers, integer strings or nulls."""
-    arr = text_array(text)
-    ok = arr.isNotNull() & F.forall(arr, lambda x: x.isNull() | x.rlike(INTEGER_TEXT))
-    return _col(text).isNotNull() & ~F.coalesce(ok, F.lit(False))
+    """Non-NULL text that is not a JSON array of integers, integer strings or nulls.
+
+    Decided by one regular expression over the text (JSON grammar restricted to those
+    elements), which runs in generated code without parsing the array.
+    """
+    return _col(text).isNotNull() & ~_col(text).rlike(COUNT_ARRAY)
 
 
 def has_null_element(text: Column | str) -> Column:
-    return F.coalesce(F.exists(text_array(text), lambda x: x.isNull()), F.lit(False))
+    """A readable count array that holds a ``null`` element."""
+    return F.coalesce(_col(text).rlike(COUNT_ARRAY) & _col(text).rlike(NULL_ELEMENT), F.lit(False))
 
 
 def bad_count_map(text: Column | str) -> Column:
     """Non-NULL text that is not a JSON object whose values are all integers."""
-    parsed = F.from_json(_col(text), "map<string,bigint>")
-    ok = parsed.isNotNull() & F.forall(F.map_values(parsed), lambda v: v.isNotNull())
-    return _col(text).isNotNull() & ~F.coalesce(ok, F.lit(False))
+    return _col(text).isNotNull() & ~_col(text).rlike(COUNT_OBJECT)
 
 
 def bad_block_group(code: Column | str) -> Column:

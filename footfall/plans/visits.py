@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from footfall.functions.areas import (NYC, StudyArea, borocode_of, borough_of, code_level,
                                       county_of, in_city)
 from footfall.functions.dates import day_of, iso_year_week
+from footfall.functions.packed import count_array
 from footfall.operators.aggregates import filter_period, ordered, split_sums
 from footfall.operators.places import PLACE_ID, attach_places, place_dimension
 from footfall.operators.series import explode_counts, explode_days, explode_hours, series_extremes
@@ -130,9 +131,11 @@ def weekly_nyc_poivisits(patterns: DataFrame, poi: DataFrame, start: date, end:
 def ops_weekly_nyc_poivisits(patterns: DataFrame, start: date, end: date,
                              area: StudyArea = NYC, closed: str = "neither") -> DataFrame:
     """Weekly visit split per city place with visitors, dwell and daily and hourly extremes."""
-    weekly = city_patterns(patterns, start, end, area, closed)
-    max_day, min_day = series_extremes("visits_by_day")
-    max_hour, min_hour = series_extremes("visits_by_each_hour")
+    weekly = city_patterns(patterns, start, end, area, closed) \
+        .withColumn("_days", count_array("visits_by_day")) \
+        .withColumn("_hours", count_array("visits_by_each_hour"))
+    max_day, min_day = series_extremes(F.col("_days"))
+    max_hour, min_hour = series_extremes(F.col("_hours"))
     row_keys = [
         PLACE_ID,
         F.col("location_name").alias("poi"),
@@ -144,7 +147,7 @@ def ops_weekly_nyc_poivisits(patterns: DataFrame, start: date, end: date,
         min_hour.alias("min_visits_per_hour"),
         "median_dwell",
     ]
-    daily = explode_days(weekly, keep=row_keys)
+    daily = explode_days(weekly, values=F.col("_days"), keep=row_keys)
     names = ("visits_weekday", "visits_weekend", "visits_total")
     summed = daily.groupBy(
         PLACE_ID, iso_year_week("date").alias("year_week"), "poi", "poi_cbg", "visitors_total",
