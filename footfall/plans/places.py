@@ -86,12 +86,7 @@ def place_history(poi: DataFrame) -> DataFrame:
     change; ``valid_to`` is the next snapshot's date, NULL while the run reaches the newest.
     """
     snaps = _snapshot_index(poi)
-    order = [F.asc_nulls_last("sub_category")] + [F.asc_nulls_last(c) for c in TRACKED
-                                                  if c != "sub_category"]
-    one = poi.select(PLACE_ID, "dt", *TRACKED).distinct() \
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(PLACE_ID, "dt").orderBy(*order))) \
-        .where(F.col("_rank") == 1).drop("_rank")
-    rows = one.join(snaps, "dt")
+    rows = _one_row_per_place(poi, [PLACE_ID, "dt"]).join(snaps, "dt")
     w = Window.partitionBy(PLACE_ID).orderBy("idx")
     same = F.lit(True)
     for c in TRACKED:
@@ -107,6 +102,48 @@ def place_history(poi: DataFrame) -> DataFrame:
                           F.col("valid_to").isNull().alias("is_current"), *TRACKED)
 
 
+def _one_row_per_place(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact repeats once; of differing rows the smallest sub_category (NULLs last) wins."""
+    order = [F.asc_nulls_last("sub_category")] + [F.asc_nulls_last(c) for c in TRACKED
+                                                  if c != "sub_category"]
+    return rows.select(*keys, *TRACKED).distinct() \
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))) \
+        .where(F.col("_rank") == 1).drop("_rank")
+
+
+def merge_snapshot(dimension: DataFrame, snapshot: DataFrame, snapshot_dt: date) -> DataFrame:
+    """Upsert one new place snapshot into a versioned place dimension.
+
+    Current versions whose tracked attributes changed, or whose place is missing from the
+    snapshot, are closed at ``snapshot_dt``; changed and new places get a new current version.
+    Applying a snapshot no newer than the dimension's latest date changes nothing, so reapplying
+    a snapshot is safe. Applying every snapshot in order gives ``place_history``. One full outer
+    join on the place id between current versions and the snapshot does the comparison.
+    """
+    latest = dimension.select(F.greatest(F.max("valid_from"), F.max("valid_to"))).scalar()
+    fresh = F.coalesce(F.lit(snapshot_dt) > latest, F.lit(True))
+    new = _one_row_per_place(snapshot.where(F.col("dt") == F.lit(snapshot_dt)), [PLACE_ID]) \
+        .where(fresh).withColumn("_present", F.lit(True))
+    current = dimension.where(F.col("is_current") & fresh)
+    kept = dimension.where(~(F.col("is_current") & fresh))
+    same = F.lit(True)
+    for c in TRACKED:
+        same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"n.{c}"))
+    both = current.alias("c").join(new.alias("n"), PLACE_ID, "full_outer") \
+        .withColumn("_in_c", F.col("c.valid_from").isNotNull()) \
+        .withColumn("_in_n", F.col("n._present").isNotNull())
+    unchanged = both.where(F.col("_in_c") & F.col("_in_n") & same) \
+        .select(PLACE_ID, "c.valid_from", "c.valid_to", "c.is_current", *[f"c.{c}" for c in TRACKED])
+    closed = both.where(F.col("_in_c") & ~(F.col("_in_n") & same)) \
+        .select(PLACE_ID, "c.valid_from", F.lit(snapshot_dt).alias("valid_to"),
+                F.lit(False).alias("is_current"), *[f"c.{c}" for c in TRACKED])
+    opened = both.where(F.col("_in_n") & ~(F.col("_in_c") & same)) \
+        .select(PLACE_ID, F.lit(snapshot_dt).alias("valid_from"),
+                F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
+                *[f"n.{c}" for c in TRACKED])
+    return kept.unionByName(unchanged).unionByName(closed).unionByName(opened)
+
+
 def place_snapshot_changes(poi: DataFrame) -> DataFrame:
     """Places added, removed or recoded between each pair of consecutive snapshots.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +56,13 @@ def publish_quarters(spark: SparkSession, df: DataFrame, path: str, quarters: li
 
     Quarters in ``quarters`` that the new result lacks are overwritten with an empty partition.
     """
-    df = df.where(F.col(column).isin(list(quarters)))
-    publish(df, path, partition_by=column, fmt=fmt, sort_by=sort_by)
-    present = {r[0] for r in df.select(column).distinct().collect()}
+    # Kept on executor disks so that listing the written quarters does not recompute the product.
+    df = df.where(F.col(column).isin(list(quarters))).persist(StorageLevel.DISK_ONLY)
+    try:
+        publish(df, path, partition_by=column, fmt=fmt, sort_by=sort_by)
+        present = {r[0] for r in df.select(column).distinct().collect()}
+    finally:
+        df.unpersist()
     empty = [q for q in quarters if q not in present]
     if not empty:
         return

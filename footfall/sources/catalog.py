@@ -22,19 +22,25 @@ def landed_partitions(landed: DataFrame) -> DataFrame:
 
 
 def _ddl(name: str) -> str:
+    """Column list of a landed table: its fixed schema, the source file key and ``dt``."""
     schema = SCHEMAS.get(name)
-    cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields] if schema else []
+    if schema is None:
+        return ""
+    cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
+    cols.append("`source_key` string")
     if name in PARTITIONED:
         cols.append("`dt` date")
-    return ", ".join(cols)
+    return f"({', '.join(cols)}) "
 
 
 def register_table(spark: SparkSession, name: str, location: str, database: str = "default") -> None:
-    """Declare a landed Parquet table if absent and pick up partitions added since."""
-    columns = _ddl(name)
-    partition = " PARTITIONED BY (dt)" if name in PARTITIONED else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet"
-              f"{partition} LOCATION '{location}'")
+    """Declare a landed Parquet table if absent and pick up partitions added since.
+
+    Tables without a fixed schema (brand files) take the schema of their landed files.
+    """
+    partition = "PARTITIONED BY (dt) " if name in PARTITIONED and name in SCHEMAS else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` {_ddl(name)}USING parquet "
+              f"{partition}LOCATION '{location}'")
     if name in PARTITIONED:
         spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
 

@@ -188,3 +188,19 @@ def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
         else:
             writer.partitionBy("dt").parquet(f"{table_root.rstrip('/')}/{table}")
     return len(files)
+
+
+def sync_table(spark: SparkSession, listing: DataFrame, landed: DataFrame, feeds: list[str],
+               table: str, source_root: str, table_root: str, database: str = "default") -> int:
+    """Land one table's pending deliveries and make its new partitions visible to readers.
+
+    ``landed`` is the landing area listing; a rerun after landing finds nothing pending and
+    copies nothing. Returns the number of files landed.
+    """
+    from footfall.sources.catalog import register_table
+
+    pending = pending_for(listing, landed, feeds, table)
+    count = land_pending(spark, pending, source_root, table_root)
+    if count:
+        register_table(spark, table, f"{table_root.rstrip('/')}/{table}", database)
+    return count

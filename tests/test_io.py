@@ -289,3 +289,28 @@ def test_streams_resume_and_end_equal_to_batch(spark):
     current = refresh.current_county_device_counts(spark, counts_out)
     assert {(r["date_range_start"][:10], r["origin_fips"]): r["device_count"] for r in current.collect()} \
         == {("2020-01-07", "36061"): 10, ("2020-01-11", "36061"): 3, ("2020-04-07", "36005"): 5}
+
+
+def test_sync_table_lands_registers_and_reruns_as_no_op(spark):
+    src, dst = _scratch(), _scratch()
+    header = "origin_census_block_group,date_range_start,device_count"
+    _write_gz(f"{src}/2020/03/01/2020-03-01-social-distancing-000.csv.gz",
+              [header, f"360610001001,{week('2020-03-01')},12"])
+    listing = _listing(spark, [("social_distancing",
+                                "2020/03/01/2020-03-01-social-distancing-000.csv.gz")])
+    empty = spark.createDataFrame([], "key string, size bigint, last_modified timestamp")
+    try:
+        assert deliveries.sync_table(spark, listing, empty, ["social_distancing"],
+                                     "social_distancing", src, dst) == 1
+        table = spark.table("social_distancing")
+        row = table.first()
+        assert (row["device_count"], row["dt"], row["source_key"]) == \
+            ("12", d("2020-03-01"), "2020/03/01/2020-03-01-social-distancing-000.csv.gz")
+        landed = spark.createDataFrame(
+            [("social_distancing/dt=2020-03-01/2020-03-01-social-distancing-000.csv.gz", 1,
+              datetime(2020, 3, 2))], "key string, size bigint, last_modified timestamp")
+        assert deliveries.sync_table(spark, listing, landed, ["social_distancing"],
+                                     "social_distancing", src, dst) == 0
+        assert spark.table("social_distancing").count() == 1
+    finally:
+        spark.sql("DROP TABLE IF EXISTS social_distancing")
