@@ -2,8 +2,8 @@
 
 Both algorithms iterate DataFrame steps (joins and grouped minimums or sums), so every round is
 distributed and no node's neighbour list is ever gathered in one place. Lineage is cut with
-``checkpoint()`` into the session's shared checkpoint folder every few rounds, so a lost executor
-recomputes at most those rounds.
+``checkpoint()`` into the session's shared checkpoint folder every round, so a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -30,12 +30,13 @@ def county_trip_weights(distancing: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+             tol: float = 1e-9, max_iter: int = 300) -> DataFrame:
     """PageRank with weighted out-edges; dangling nodes spread their rank over all nodes.
 
     Iterates until the L1 change of the rank vector is below ``tol``. Each round is one join of
     the normalised edges with the current ranks and one grouped sum; the new ranks (one row per
-    node) are checkpointed every round so the plan never grows.
+    node) are checkpointed every round, so the plan never grows and a lost executor recomputes at
+    most one round.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -50,25 +51,29 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
     base = (1.0 - damping) / n
     ranks = nodes.select("county", F.lit(1.0 / n).alias("rank")) \
         .join(has_out, "county", "left").checkpoint()
+    dangling = ranks.where(F.col("has_out").isNull()).select(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where(F.col("has_out").isNull()).select(F.sum("rank")).scalar()
         contrib = norm.join(ranks.select(F.col("county").alias("src"), "rank"), "src") \
             .groupBy(F.col("dst").alias("county")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+        spread = base + damping * dangling / n
         new = ranks.select("county", "has_out", F.col("rank").alias("old")) \
             .join(contrib, "county", "left") \
             .select("county", "has_out", "old",
-                    (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0))
-                                                      + F.coalesce(dangling, F.lit(0.0)) / n))
+                    (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)))
                     .alias("rank")).checkpoint()
-        delta = new.select(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # One small aggregate gives both the convergence test and the next dangling mass.
+        stats = new.select(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                           F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).alias("dangling")
+                           ).first()
         ranks = new.drop("old")
-        if delta is None or delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select("county", "rank")
 
 
 def county_trip_pagerank(distancing: DataFrame, damping: float = DAMPING,
-                         tol: float = 1e-10) -> DataFrame:
+                         tol: float = 1e-9) -> DataFrame:
     """PageRank of counties on the trip graph (where travel flows in)."""
     nodes, weights = county_trip_weights(distancing)
     return pagerank(nodes, weights, damping, tol)
