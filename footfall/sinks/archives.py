@@ -43,13 +43,20 @@ def export_archives(df: DataFrame, folder: str, product: str, sort_by: list[str]
         .select(column, *[F.col(c).cast("string").alias(c) for c in data_cols])
 
     def write(batches):
-        current, zf, member, count = None, None, None, 0
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "local"
+        current, zf, member, count, tmp = None, None, None, 0, None
         results = []
 
         def close():
             if zf is not None:
                 member.close()
                 zf.close()
+                # The archive appears under its name only once complete; a retried or
+                # speculative attempt writes its own temporary file.
+                os.replace(tmp, archive_name(folder, product, current))
                 results.append((current, archive_name(folder, product, current), count))
 
         for batch in batches:
@@ -64,8 +71,9 @@ def export_archives(df: DataFrame, folder: str, product: str, sort_by: list[str]
                     close()
                     current, count = q, 0
                     os.makedirs(folder, exist_ok=True)
-                    zf = zipfile.ZipFile(archive_name(folder, product, q), "w",
-                                         compression=zipfile.ZIP_DEFLATED, compresslevel=9)
+                    tmp = f"{archive_name(folder, product, q)}.{attempt}.tmp"
+                    zf = zipfile.ZipFile(tmp, "w", compression=zipfile.ZIP_DEFLATED,
+                                         compresslevel=9)
                     member = zf.open(f"{product}_{q}.csv", "w", force_zip64=True)
                     header = ",".join(data_cols) + "\n"
                     member.write(header.encode("utf-8"))

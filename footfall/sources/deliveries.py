@@ -9,6 +9,7 @@ destination only the smallest source key is loaded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ ROUTE_COLUMNS = ["feed", "key", "table_name", "dt", "target"]
 # Place snapshots delivered in this folder are a known bad delivery and are never loaded.
 EXCLUDED_PLACE_FOLDER = "2020/11/06/11/"
 
+
 def file_name(key: Column) -> Column:
     return F.substring_index(key, "/", -1)
 
@@ -157,6 +159,29 @@ def read_by_header(spark: SparkSession, paths: list[str], table: str) -> DataFra
     return df.select(*casts, "source_file")
 
 
+def _already_landed(spark: SparkSession, table_root: str, table: str, files: list) -> set[str]:
+    """Source keys of the pending files whose rows the table already holds.
+
+    The table's own ``source_key`` column is the record of what was landed, so a run that
+    committed its rows but stopped before the landing listing caught up does not land them
+    twice. Only the partitions of the pending files are read.
+    """
+    path = f"{table_root.rstrip('/')}/{table}"
+    try:
+        landed = spark.read.parquet(path)
+    except AnalysisException:
+        return set()
+    if "source_key" not in landed.columns:
+        return set()
+    keys = [f["key"] for f in files if f["table_name"] == table]
+    dts = sorted({f["dt"] for f in files if f["table_name"] == table and f["dt"] is not None})
+    if "dt" in landed.columns and dts and len(dts) == len({f["dt"] for f in files
+                                                           if f["table_name"] == table}):
+        landed = landed.where(F.col("dt").isin(dts))
+    found = landed.where(F.col("source_key").isin(keys)).select("source_key").distinct()
+    return {r[0] for r in found.collect()}
+
+
 def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
                  table_root: str) -> int:
     """Copy each pending file's rows into its table under its ``dt`` partition.
@@ -165,6 +190,10 @@ def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
     partition); a rerun after landing finds nothing pending. Returns the number of files landed.
     """
     files = pending.select("key", "table_name", "dt").collect()
+    done: set[str] = set()
+    for table in {f["table_name"] for f in files}:
+        done |= _already_landed(spark, table_root, table, files)
+    files = [f for f in files if f["key"] not in done]
     if not files:
         return 0
     base = source_root.rstrip("/")

@@ -121,6 +121,8 @@ def test_landing_reads_both_layouts_and_a_rerun_lands_nothing(spark):
     assert rows["p1"]["visitor_home_cbgs"] == '{"360610001001":4}'
     assert rows["p1"]["raw_visit_counts"] == 12 and rows["p3"]["dt"] == d("2019-03-04")
     assert rows["p1"]["source_key"] == "2020/07/27/07/patterns-part000.csv.gz"
+    # A rerun with a stale landing listing finds the files' rows already in the table.
+    assert deliveries.land_pending(spark, pending, src, dst) == 0
     landed = spark.createDataFrame(
         [(f"weekly_patterns/dt={r['dt']}/{r['target']}", 1, datetime(2021, 1, 1))
          for r in pending.collect()], "key string, size bigint, last_modified timestamp")
