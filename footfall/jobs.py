@@ -512,3 +512,15 @@ def naics_sector_classifier(spark: SparkSession, root: str) -> DataFrame:
 def place_visit_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Visit forecasts for the weeks after each place's last delivered week."""
     return models.place_visit_forecast(Tables(spark, root).weekly_patterns)
+
+
+# ---- added views ----
+
+def weekly_borough_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly trips between the city's boroughs."""
+    return trips.weekly_borough_trips(Tables(spark, root).social_distancing, *WHOLE_HISTORY)
+
+
+def borough_visitor_home_share(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visitors to each borough by home: same borough, other boroughs, outside the city."""
+    return visits.borough_visitor_home_share(Tables(spark, root).weekly_patterns, *WHOLE_HISTORY)

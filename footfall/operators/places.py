@@ -37,6 +37,20 @@ def place_dimension(poi: DataFrame, columns: list[str], area: StudyArea = NYC,
             .distinct())
 
 
+def attach_labels(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Left join from a code to its labels; codes missing from the lookup get NULL labels.
+
+    Lookups are small caller inputs; the planner broadcasts them when their measured size is
+    under the broadcast threshold. Labels are kept exactly as supplied (trailing spaces too).
+    """
+    columns = [c for c in lookup.columns if c != right_on] if columns is None else columns
+    lk = lookup.select(F.col(right_on).alias("_code"), *columns)
+    joined = df.join(lk, df[left_on] == lk["_code"], "left")
+    keep_code = [] if right_on in df.columns else [lk["_code"].alias(right_on)]
+    return joined.select(*[df[c] for c in df.columns], *keep_code, *[lk[c] for c in columns])
+
+
 def attach_places(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Left join on the place id; unmatched facts get NULL attributes.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.areas import NYC, StudyArea
 from footfall.functions.dates import quarters_between
 from footfall.operators.aggregates import ordered, resum
+from footfall.operators.places import attach_labels
 from footfall.operators.quarters import tag_quarters
 from footfall.plans.panel import DEVICE_MEASURES, weekly_state_devices
 from footfall.plans.trips import TRIP_SPLIT, state_trips
@@ -52,9 +53,7 @@ def combined_state_trips(distancing: DataFrame, quarters: list[str] = COMBINED_Q
 
 def named_state_trips(trips: DataFrame, states: DataFrame) -> DataFrame:
     """Trips with the origin's state name (``fips``, ``state``); NULL for the city or unknowns."""
-    labels = states.select(F.col("fips"), F.col("state"))
-    return trips.join(labels, trips["origin"] == labels["fips"], "left") \
-        .select(*[trips[c] for c in trips.columns], labels["fips"], labels["state"])
+    return attach_labels(trips, states, "origin", "fips", ["state"])
 
 
 def state_trips_with_devices(trips: DataFrame, devices: DataFrame) -> DataFrame:

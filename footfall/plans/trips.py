@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.areas import NYC, StudyArea, county_of, in_city, in_region, state_or_city
+from footfall.functions.areas import (NYC, StudyArea, borough_of, county_of, in_city, in_region,
+                                      state_or_city)
 from footfall.functions.dates import day_of, iso_year_week, quarter_label
 from footfall.operators.aggregates import distinct_count, filter_period, ordered
 from footfall.operators.quarters import tag_quarters
@@ -140,3 +141,22 @@ def approx_origins_per_destination_county(distancing: DataFrame,
     return distinct_count(edges, [iso_year_week("day").alias("year_week"),
                                   county_of("destination_cbg").alias("destination_county")],
                           ORIGIN, "origins", rsd)
+
+
+def weekly_borough_trips(distancing: DataFrame, start: date, end: date, area: StudyArea = NYC,
+                         closed: str = "neither") -> DataFrame:
+    """Weekly weekday/weekend trips between the city's boroughs (both ends in the city).
+
+    Grouping is on the county codes, which map one to one to boroughs; labels are added after
+    the aggregation.
+    """
+    rows = filter_period(distancing, start, end, closed).where(in_city(ORIGIN, area))
+    edges = explode_counts(rows, "destination_cbgs",
+                           keep=[county_of(ORIGIN).alias("_o"), day_of("date_range_start").alias("day")],
+                           key_name="destination", value_name="trips",
+                           entry_filter=lambda k, _v: in_city(k, area))
+    out = _split(edges, [iso_year_week("day").alias("year_week"), "_o",
+                         county_of("destination").alias("_d")])
+    labelled = out.select("year_week", borough_of("_o", area).alias("origin_borough"),
+                          borough_of("_d", area).alias("destination_borough"), *TRIP_SPLIT)
+    return ordered(labelled, ["year_week", "origin_borough", "destination_borough"])

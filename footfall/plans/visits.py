@@ -192,3 +192,33 @@ def visitor_home_flows(patterns: DataFrame) -> DataFrame:
         patterns, "visitor_home_cbgs",
         keep=[PLACE_ID, "poi_cbg", day_of("date_range_start").alias("week_start")],
         key_name="visitor_home_cbg", value_name="visitors")
+
+
+def borough_visitor_home_share(patterns: DataFrame, start: date, end: date,
+                               area: StudyArea = NYC, closed: str = "neither") -> DataFrame:
+    """Weekly visitors to each borough's places by where they live: same borough, another
+    borough of the city, or outside the city (including non-US home keys).
+
+    Visitor counts come from the home maps; one grouped sum per week and borough.
+    """
+    weekly = city_patterns(patterns, start, end, area, closed)
+    flows = explode_counts(weekly, "visitor_home_cbgs",
+                           keep=[iso_year_week(day_of("date_range_start")).alias("year_week"),
+                                 county_of("poi_cbg").alias("fips_county")],
+                           key_name="home", value_name="visitors")
+    same = county_of("home") == F.col("fips_county")
+    other_city = in_city("home", area) & ~same
+    v = F.col("visitors")
+    summed = flows.groupBy("year_week", "fips_county").agg(
+        F.coalesce(F.sum(v), F.lit(0)).alias("visitors"),
+        F.coalesce(F.sum(F.when(same, v)), F.lit(0)).alias("same_borough"),
+        F.coalesce(F.sum(F.when(other_city, v)), F.lit(0)).alias("other_boroughs"),
+        F.coalesce(F.sum(F.when(~same & ~other_city, v)), F.lit(0)).alias("outside_city"))
+    share = F.when(F.col("visitors") > 0,
+                   F.col("same_borough").cast("double") / F.col("visitors").cast("double"))
+    out = summed.select("year_week", borough_of("fips_county", area).alias("borough"),
+                        "fips_county", *[F.col(c).cast("bigint").alias(c) for c in
+                                         ("visitors", "same_borough", "other_boroughs",
+                                          "outside_city")],
+                        share.alias("same_borough_share"))
+    return ordered(out, ["year_week", "fips_county"])

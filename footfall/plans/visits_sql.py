@@ -173,3 +173,30 @@ FROM days d JOIN quarters q ON d.dt > q.first_day AND d.dt < q.last_day
 LEFT JOIN places p USING (safegraph_place_id)
 GROUP BY ALL
 """
+
+BOROUGH_VISITOR_HOME_SHARE = f"""
+WITH f AS (
+    SELECT strftime(CAST(substr(date_range_start, 1, 10) AS DATE), '%G-%V') AS year_week,
+           substr(poi_cbg, 1, 5) AS fips_county, k, TRY_CAST(v AS BIGINT) AS visitors
+    FROM ({_json_object_entries('weekly_patterns', 'visitor_home_cbgs',
+                                'poi_cbg, date_range_start',
+                                PERIOD + ' AND substr(poi_cbg, 1, 5) IN ' + CITY)})
+),
+s AS (
+    SELECT year_week, fips_county,
+           CAST(coalesce(sum(visitors), 0) AS BIGINT) AS visitors,
+           CAST(coalesce(sum(CASE WHEN substr(k, 1, 5) = fips_county THEN visitors END), 0) AS BIGINT)
+               AS same_borough,
+           CAST(coalesce(sum(CASE WHEN substr(k, 1, 5) IN {CITY} AND substr(k, 1, 5) <> fips_county
+                                  THEN visitors END), 0) AS BIGINT) AS other_boroughs,
+           CAST(coalesce(sum(CASE WHEN substr(k, 1, 5) NOT IN {CITY} THEN visitors END), 0) AS BIGINT)
+               AS outside_city
+    FROM f GROUP BY 1, 2
+)
+SELECT year_week,
+       CASE fips_county WHEN '36061' THEN 'MN' WHEN '36005' THEN 'BX' WHEN '36047' THEN 'BK'
+                        WHEN '36081' THEN 'QN' WHEN '36085' THEN 'SI' END AS borough,
+       fips_county, visitors, same_borough, other_boroughs, outside_city,
+       CASE WHEN visitors > 0 THEN CAST(same_borough AS DOUBLE) / visitors END AS same_borough_share
+FROM s
+"""

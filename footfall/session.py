@@ -10,13 +10,21 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "footfall") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    On a cluster, set ``shuffle_partitions`` to the upper bound a job's largest shuffle needs
+    (input bytes / ~128 MB); adaptive execution coalesces small partitions back to the advisory
+    size, splits skewed join partitions, and switches a join to broadcast only when a side's
+    measured size is under the threshold.
+    """
     return (SparkSession.builder.master(master).appName(app_name)
             .config("spark.ui.enabled", "false")
             .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+            .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
+            .config("spark.sql.files.maxPartitionBytes", "256m")
             .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
             .config("spark.sql.session.timeZone", "UTC")
             .getOrCreate())
