@@ -60,7 +60,10 @@ def daily_nyc_poivisits(patterns: DataFrame, poi: DataFrame, start: date, end: d
         "latitude",
         "longitude",
     )
-    return ordered(out, ["date", "poi_cbg"])
+    # Ordered by date and block group; the other columns only break ties, so that the range
+    # partitioning behind the sort can split a block group holding a large share of the rows.
+    return ordered(out, ["date", "poi_cbg", "poi", "address", "naics_code", "visits", "latitude",
+                         "longitude"])
 
 
 def daily_visits_by_industry(patterns: DataFrame, poi: DataFrame, start: date, end: date,
