@@ -84,6 +84,13 @@ def publish_quarters(spark: SparkSession, df: DataFrame, path: str, quarters: li
         spark.catalog.dropTempView(f"{table}_empty")
 
 
+def publish_quarter(spark: SparkSession, df: DataFrame, path: str, quarter: str,
+                    fmt: str = "parquet", sort_by: list[str] | None = None) -> None:
+    """Publish one period's product as quarter ``quarter`` of its table, replacing only it."""
+    publish_quarters(spark, df.withColumn("quarter", F.lit(quarter)), path, [quarter], fmt,
+                     sort_by)
+
+
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet",
                    schema: str | None = None) -> DataFrame:
     """Read a published table (all quarters) back."""
