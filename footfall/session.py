@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
             .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+            .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64m")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.files.maxPartitionBytes", "256m")
             .config("spark.sql.sources.partitionOverwriteMode", "dynamic")

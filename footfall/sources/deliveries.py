@@ -19,6 +19,9 @@ from footfall.sources.tables import SCHEMAS, WEEKLY_PATTERNS
 ROUTE_COLUMNS = ["feed", "key", "table_name", "dt", "target"]
 # Place snapshots delivered in this folder are a known bad delivery and are never loaded.
 EXCLUDED_PLACE_FOLDER = "2020/11/06/11/"
+# The block-group column each landed table is filtered on by area.
+AREA_CODES = {"weekly_patterns": "poi_cbg", "social_distancing": "origin_census_block_group",
+              "home_panel_summary": "census_block_group"}
 
 
 def file_name(key: Column) -> Column:
@@ -211,6 +214,10 @@ def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
         rows = rows.withColumn("path", F.regexp_replace("source_file", "^file:(//)?", ""))
         keys = keys.withColumn("path", F.regexp_replace("path", "^file:(//)?", ""))
         landed = rows.join(keys, "path").drop("path", "source_file")
+        code = AREA_CODES.get(table)
+        if code:
+            # Sorted files give tight row-group statistics for the products' code filters.
+            landed = landed.sortWithinPartitions(code)
         writer = landed.write.mode("append")
         if table in ("monthly_patterns",):
             writer.parquet(f"{table_root.rstrip('/')}/{table}")
