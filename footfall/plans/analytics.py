@@ -63,7 +63,9 @@ def visit_anomalies(patterns: DataFrame, weeks: int = 8, threshold: float = 3.0)
     place's ``weeks`` preceding weeks; only weeks with all of those weeks present qualify."""
     weekly = weekly_place_visits(patterns).where(F.col("visits").isNotNull())
     day = F.unix_date("week_start")
-    w = Window.partitionBy(PLACE_ID).orderBy(day).rangeBetween(-7 * weeks, -7)
+    # Partitioning by the day modulo 7 keeps only week starts on the row's own 7-day grid in the
+    # frame, so a count of ``weeks`` means exactly the preceding ``weeks`` week starts exist.
+    w = Window.partitionBy(PLACE_ID, day % 7).orderBy(day).rangeBetween(-7 * weeks, -7)
     stats = weekly.select(PLACE_ID, "week_start", "visits",
                           F.count("visits").over(w).alias("_n"),
                           F.avg("visits").over(w).alias("mean"),

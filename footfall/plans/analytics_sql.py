@@ -25,6 +25,7 @@ stats AS (
     FROM weekly w JOIN weekly h
       ON h.safegraph_place_id = w.safegraph_place_id
      AND h.week_start BETWEEN w.week_start - 56 AND w.week_start - 7
+     AND datediff('day', h.week_start, w.week_start) % 7 = 0
     WHERE w.visits IS NOT NULL AND h.visits IS NOT NULL
     GROUP BY 1, 2, 3
 )

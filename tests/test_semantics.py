@@ -5,10 +5,9 @@ All place ids, names, codes and counts below are made up for the tests.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.functions.dates import calendar_year_week, day_of, is_weekend, iso_year_week
 from footfall.operators.series import explode_days, series_extremes
@@ -146,7 +145,7 @@ def test_county_and_state_flows(spark):
     combined = combine.combined_state_trips(
         distancing(spark, [_trip_row("360610001001", {"360470001001": 5}, dt="2020-01-08")])
     ).collect()
-    assert [(r["weekday_trips"], r["weekend_trips"])for r in combined] == [(5, 0)]
+    assert [(r["weekday_trips"], r["weekend_trips"]) for r in combined] == [(5, 0)]
 
 
 def test_device_counts_keep_days_and_offsets(spark):
@@ -179,4 +178,17 @@ def test_empty_codes_form_their_own_group(spark, width, name):
     poi = places(spark, [_place(naics="")])
     out = visits.daily_visits_by_industry(wp, poi, *ALL, naics_width=width).select(name).distinct()
     assert [r[0] for r in out.collect()] == [""]
-    assert F is not None
+
+
+def test_anomaly_history_uses_only_weeks_seven_days_apart(spark):
+    from footfall.plans import analytics
+
+    # Eight regular weeks, one off-grid delivery, then a spike; all made up.
+    starts = [date(2020, 1, 6) + timedelta(days=7 * i) for i in range(9)]
+    rows = [{"safegraph_place_id": "p", "date_range_start": week(str(s)), "dt": s,
+             "raw_visit_counts": v} for s, v in zip(starts, [10, 12, 10, 12, 10, 12, 10, 12, 90])]
+    flagged = analytics.visit_anomalies(patterns(spark, rows)).collect()
+    assert [(str(r["week_start"]), r["visits"], r["mean"], r["std"]) for r in flagged] == \
+        [(str(starts[8]), 90, 11.0, 1.0)]
+    off_grid = rows[:7] + [dict(rows[7], date_range_start=week("2020-02-25"))] + rows[8:]
+    assert analytics.visit_anomalies(patterns(spark, off_grid)).count() == 0
