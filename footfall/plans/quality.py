@@ -16,13 +16,15 @@ from footfall.plans.analytics import row_digest
 BLOCK_GROUP = r"^[0-9]{12}$"
 
 # JSON building blocks: whitespace, an integer number, a string holding an integer, a string key.
-_WS = r"[ \t\n\r]*"
-_INT = r"-?(?:0|[1-9][0-9]*)"
-_ELEMENT = rf'(?:{_INT}|"-?[0-9]+"|null)'
-_KEY = r'"(?:[^"\\]|\\.)*"'
+# Every token starts with a character no other token can, so the quantifiers are possessive and
+# the groups atomic: a match never backtracks, which keeps long hourly arrays linear to check.
+_WS = r"[ \t\n\r]*+"
+_INT = r"-?+(?:0|[1-9][0-9]*+)"
+_ELEMENT = rf'(?>{_INT}|"-?+[0-9]++"|null)'
+_KEY = r'"(?:[^"\\]++|\\.)*+"'
 _PAIR = rf"{_KEY}{_WS}:{_WS}{_INT}"
-COUNT_ARRAY = rf"^{_WS}\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*)?\]{_WS}$"
-COUNT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR}{_WS}(?:,{_WS}{_PAIR}{_WS})*)?\}}{_WS}$"
+COUNT_ARRAY = rf"^{_WS}\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*+)?+\]{_WS}$"
+COUNT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR}{_WS}(?:,{_WS}{_PAIR}{_WS})*+)?+\}}{_WS}$"
 NULL_ELEMENT = rf"[\[,]{_WS}null{_WS}[,\]]"
 
 
@@ -30,13 +32,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _bracketed(text: Column, opening: str, closing: str) -> Column:
+    return F.trim(text).startswith(opening) & F.trim(text).endswith(closing)
+
+
 def bad_count_array(text: Column | str) -> Column:
     """Non-NULL text that is not a JSON array of integers, integer strings or nulls.
 
-    Decided by one regular expression over the text (JSON grammar restricted to those
-    elements), which runs in generated code without parsing the array.
+    An array of plain integers parses directly as ``array<bigint>``; only text that fails that
+    fast path is matched against the exact grammar (a regular expression over the text).
     """
-    return _col(text).isNotNull() & ~_col(text).rlike(COUNT_ARRAY)
+    text = _col(text)
+    fast = F.from_json(text, "array<bigint>").isNotNull() & _bracketed(text, "[", "]")
+    return text.isNotNull() & ~(fast | text.rlike(COUNT_ARRAY))
 
 
 def has_null_element(text: Column | str) -> Column:
@@ -45,8 +53,12 @@ def has_null_element(text: Column | str) -> Column:
 
 
 def bad_count_map(text: Column | str) -> Column:
-    """Non-NULL text that is not a JSON object whose values are all integers."""
-    return _col(text).isNotNull() & ~_col(text).rlike(COUNT_OBJECT)
+    """Non-NULL text that is not a JSON object whose values are all integers.
+
+    Matched against the exact grammar in one pass; measured faster than parsing the map.
+    """
+    text = _col(text)
+    return text.isNotNull() & ~text.rlike(COUNT_OBJECT)
 
 
 def bad_block_group(code: Column | str) -> Column:
