@@ -66,23 +66,32 @@ def touched_quarters(batch: DataFrame) -> list[str]:
     return sorted(r[0] for r in inside.select(quarter_label("dt")).distinct().collect())
 
 
-def stream_refresh_state_trips(stream: DataFrame, history: Callable[[], DataFrame], out: str,
-                               checkpoint: str, area: StudyArea = NYC) -> None:
-    """Recompute and replace the published quarters of city state trips that received rows.
-
-    ``history`` returns the full distancing table including the rows of the batch (the landed
-    table the ingestion stream writes). Only touched quarters are recomputed, from one scan, and
-    replaced by dynamic partition overwrite; late rows touch and so refresh their old quarter.
+def stream_refresh_quarters(stream: DataFrame, history: Callable[[], DataFrame],
+                            product: Callable[[DataFrame, list[str]], DataFrame], out: str,
+                            checkpoint: str) -> None:
+    """Recompute and replace the published quarters of a product that received rows.
+
+    ``history`` returns the full input table including the rows of the batch (the landed table
+    the ingestion stream writes); ``product(history, quarters)`` computes those quarters with a
+    ``quarter`` column. Only touched quarters are recomputed, from one scan, and replaced by
+    dynamic partition overwrite; late rows touch and so refresh their old quarter.
     """
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         quarters = touched_quarters(batch)
-        if not quarters:
-            return
-        tagged = tag_quarters(history(), quarters, "neither")
-        result = state_trips(tagged, area, extra_keys=("quarter",), sort=False)
-        publish(result, out, partition_by="quarter")
+        if quarters:
+            publish(product(history(), quarters), out, partition_by="quarter")
 
     query = (stream.writeStream.foreachBatch(refresh)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def stream_refresh_state_trips(stream: DataFrame, history: Callable[[], DataFrame], out: str,
+                               checkpoint: str, area: StudyArea = NYC) -> None:
+    """Keep the published quarters of city state trips current as distancing rows arrive."""
+    def product(rows: DataFrame, quarters: list[str]) -> DataFrame:
+        return state_trips(tag_quarters(rows, quarters, "neither"), area,
+                           extra_keys=("quarter",), sort=False)
+
+    stream_refresh_quarters(stream, history, product, out, checkpoint)
