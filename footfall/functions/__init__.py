@@ -1,0 +1 @@
+"""Column expressions: codes and areas, dates and weeks, packed JSON counts, polygons."""

@@ -1,0 +1 @@
+"""Publishing: quarter-partitioned tables and single-member ZIP archives."""

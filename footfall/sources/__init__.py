@@ -1,0 +1 @@
+"""Table schemas and readers, vendor delivery routing and landing, catalog registration."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: exactly-once landing and products kept current."""
