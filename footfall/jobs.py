@@ -7,6 +7,7 @@ delivery history here; call the functions in ``footfall.plans`` directly for one
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -431,20 +432,15 @@ def read_published_archives(spark: SparkSession, root: str) -> DataFrame:
 # ---- streams ----
 
 def _stream_of(spark: SparkSession, t: Tables, name: str) -> DataFrame:
+    """A file stream over a table: its folder, or the folder of a single-file table."""
     path = t.path(name)
-    schema = t.table(name).schema
-    if path.endswith(".parquet") and "/" in path and not _is_dir(path):
+    schema = spark.read.parquet(path).schema
+    if path.endswith(".parquet") and "/" in path and not os.path.isdir(path):
         folder, file = path.rsplit("/", 1)
         return ingest.read_stream(spark, folder, schema, glob=file)
     return ingest.read_stream(spark, path, schema)
 
 
-def _is_dir(path: str) -> bool:
-    import os
-
-    return os.path.isdir(path)
-
-
 def stream_ingest_social_distancing(spark: SparkSession, root: str) -> DataFrame:
     """Land distancing rows through an exactly-once stream and return the landed table."""
     t = Tables(spark, root)
