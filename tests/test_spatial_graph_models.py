@@ -221,3 +221,54 @@ def test_forecast_extends_least_squares_line(spark):
     out = models.place_visit_forecast(patterns(spark, rows), horizon=2).orderBy("step").collect()
     assert [r["forecast_visits"] for r in out] == [22.0, 25.0]
     assert str(out[0]["week_start"]) == "2020-02-03"
+
+
+def test_graph_jobs_match_brute_force_on_test_tables(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    sd = spark.read.parquet(f"{root}/social_distancing.parquet")
+    edges = trips.trip_edges(sd.where(F.col("origin_census_block_group").isNotNull())).collect()
+    # PageRank over counties, dense.
+    nodes = sorted({e["origin_census_block_group"][:5] for e in edges}
+                   | {e["destination_cbg"][:5] for e in edges})
+    index = {c: i for i, c in enumerate(nodes)}
+    weights = defaultdict(float)
+    for e in edges:
+        a, b = e["origin_census_block_group"][:5], e["destination_cbg"][:5]
+        if a != b and e["trips"] is not None:
+            weights[(a, b)] += e["trips"]
+    weights = {k: w for k, w in weights.items() if w > 0}
+    out = defaultdict(float)
+    for (a, _), w in weights.items():
+        out[a] += w
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for (a, b), w in weights.items():
+        m[index[b], index[a]] += w / out[a]
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        dangling = sum(r[index[c]] for c in nodes if out[c] == 0)
+        r = 0.15 / n + 0.85 * (m @ r + dangling / n)
+    got = {row["county"]: row["rank"] for row in jobs.county_trip_pagerank(spark, root).collect()}
+    assert set(got) == set(nodes)
+    assert all(abs(got[c] - r[index[c]]) < 1e-7 for c in nodes)
+    # Communities: union-find over pairs with at least 20 trips both ways.
+    totals = defaultdict(int)
+    for e in edges:
+        a, b = e["origin_census_block_group"], e["destination_cbg"]
+        if a != b and e["trips"] is not None:
+            totals[(min(a, b), max(a, b))] += e["trips"]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for (a, b), t in totals.items():
+        if t >= 20:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {x: find(x) for (a, b), t in totals.items() if t >= 20 for x in (a, b)}
+    got = {row["cbg"]: row["component"] for row in jobs.cbg_flow_components(spark, root).collect()}
+    assert got == want
