@@ -272,3 +272,33 @@ def test_graph_jobs_match_brute_force_on_test_tables(spark, data_root):
     want = {x: find(x) for (a, b), t in totals.items() if t >= 20 for x in (a, b)}
     got = {row["cbg"]: row["component"] for row in jobs.cbg_flow_components(spark, root).collect()}
     assert got == want
+
+
+def test_forecasts_match_numpy_least_squares_on_test_tables(spark, data_root):
+    from datetime import date, timedelta
+
+    root = os.path.join(data_root, "odd")
+    weekly = analytics.weekly_place_visits(spark.read.parquet(f"{root}/weekly_patterns.parquet")) \
+        .where(F.col("visits").isNotNull()).collect()
+    history = defaultdict(list)
+    for r in weekly:
+        history[r["safegraph_place_id"]].append((r["week_start"], r["visits"]))
+    epoch = date(1970, 1, 5)
+    want = {}
+    for place, rows in history.items():
+        recent = sorted(rows)[-12:]
+        last_week, last_visits = recent[-1]
+        xs = np.array([(w - epoch).days / 7.0 for w, _ in recent])
+        ys = np.array([float(v) for _, v in recent])
+        for step in range(1, 5):
+            week = last_week + timedelta(days=7 * step)
+            if len(recent) >= 2:
+                slope, intercept = np.polyfit(xs, ys, 1)
+                value = max(intercept + slope * (week - epoch).days / 7.0, 0.0)
+            else:
+                value = float(last_visits)
+            want[(place, week)] = value
+    got = {(r["safegraph_place_id"], r["week_start"]): r["forecast_visits"]
+           for r in jobs.place_visit_forecast(spark, root).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) <= 1e-6 * max(1.0, abs(want[k])) for k in want)
