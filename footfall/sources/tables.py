@@ -145,8 +145,12 @@ class Tables:
         return self._spread(df) if self.spread_small else df
 
     def _spread(self, df: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
+        try:
+            cores = self.spark.sparkContext.defaultParallelism
+            parts = df.rdd.getNumPartitions()
+        except (AttributeError, NotImplementedError):
+            # Sessions without RDD access (Spark Connect) read the table as it is.
+            return df
         if parts >= min(cores, SMALL_SCAN_PARTITIONS):
             return df
         files = [f[5:] if f.startswith("file:") else f for f in df.inputFiles()]
