@@ -55,3 +55,19 @@ def test_city_and_period_filters_reach_the_scan(spark, data_root):
     text = plan_text(trips.weekly_county_trips(t.social_distancing, *q3))
     assert "StringStartsWith(origin_census_block_group,36)" in text
     assert "map_filter" in text
+
+
+def test_period_filter_prunes_dt_partitions(spark, data_root):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="footfall-test-")
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    t.weekly_patterns.write.partitionBy("dt").parquet(f"{out}/weekly_patterns")
+    landed = spark.read.parquet(f"{out}/weekly_patterns")
+    q3 = (date(2019, 7, 1), date(2019, 9, 30))
+    df = visits.daily_visits_by_industry(landed, t.core_poi, *q3)
+    text = plan_text(df)
+    scan = [line for line in text.splitlines() if line.startswith("PartitionFilters") and "dt" in line]
+    assert scan and "2019-07-01" in scan[0] and "2019-09-30" in scan[0]
+    unpartitioned = visits.daily_visits_by_industry(t.weekly_patterns, t.core_poi, *q3)
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, unpartitioned.collect()), key=str)
