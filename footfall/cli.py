@@ -3,6 +3,7 @@
     python -m footfall run JOB --root ROOT --out PATH [--format parquet|csv]
     python -m footfall quarter PRODUCT --root ROOT --out PATH (--quarter 2020Q3 | --to-date)
     python -m footfall backfill PRODUCT --root ROOT --out PATH [--first 2019Q1 --last 2020Q3]
+    python -m footfall sql FILE.sql --root ROOT --out PATH [--partition-by COLUMN]
 
 ``run`` writes a job's whole-history result as one table. ``quarter`` computes a period product
 for one quarter (strict bounds unless ``--closed both``) or for the current quarter to date, and
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from footfall import jobs
 from footfall.functions.dates import quarter_bounds, quarter_of, quarters_between
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import places, trips, visits
+from footfall.plans import places, recipes, trips, visits
 from footfall.session import build_session
 from footfall.sinks import publish
 from footfall.sources.tables import Tables
@@ -86,9 +87,9 @@ BACKFILLS: dict[str, Callable[[Tables, list[str]], DataFrame]] = {
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("run", "quarter", "backfill"):
+    for name in ("run", "quarter", "backfill", "sql"):
         p = sub.add_parser(name)
-        p.add_argument("name")
+        p.add_argument("name", help="a job or product name; for sql, a file of SQL text")
         p.add_argument("--root", required=True, help="folder of the input tables")
         p.add_argument("--out", required=True, help="published table path")
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -101,6 +102,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         if name == "backfill":
             p.add_argument("--first", default="2019Q1")
             p.add_argument("--last", default="2020Q3")
+        if name == "sql":
+            p.add_argument("--partition-by", default=None, help="replace only these partitions")
     return parser.parse_args(argv)
 
 
@@ -119,6 +122,11 @@ def execute(spark, args: argparse.Namespace) -> None:
     if args.command == "run":
         df = getattr(jobs, args.name)(spark, args.root)
         publish.publish(df, args.out, fmt=args.format)
+    elif args.command == "sql":
+        with open(args.name, encoding="utf-8") as fh:
+            text = fh.read()
+        df = recipes.run_recipe(spark, text, {n: t.table(n) for n in jobs.RECIPE_TABLES})
+        publish.publish(df, args.out, partition_by=args.partition_by, fmt=args.format)
     elif args.command == "quarter":
         compute, order = PERIOD_PRODUCTS[args.name]
         if args.to_date:

@@ -93,10 +93,12 @@ def publish_quarter(spark: SparkSession, df: DataFrame, path: str, quarter: str,
 
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet",
                    schema: str | None = None) -> DataFrame:
-    """Read a published table (all quarters) back."""
+    """Read a published table (all quarters) back.
+
+    Pass ``schema`` when a partition column holds codes, so that values such as ``06`` are read
+    as text rather than inferred as numbers.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("escape", '"')
-        if schema:
-            reader = reader.schema(schema)
-        return reader.csv(path)
-    return spark.read.parquet(path)
+        return reader.option("header", True).option("escape", '"').csv(path)
+    return reader.parquet(path)

@@ -30,3 +30,20 @@ def test_quarter_backfill_and_run(spark, data_root):
     assert quarters == {"2019Q1", "2019Q2", "2019Q3", "2019Q4", "2020Q1", "2020Q2", "2020Q3"}
     execute(spark, parse_args(["run", "weekly_nyc_summary", "--root", root, "--out", f"{out}/s"]))
     assert spark.read.parquet(f"{out}/s").count() > 0
+
+
+def test_sql_command_publishes_a_user_query(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="footfall-test-")
+    with open(f"{out}/recipe.sql", "w") as fh:
+        fh.write("SELECT substr(poi_cbg, 1, 2) AS state, count(*) AS n FROM weekly_patterns "
+                 "WHERE poi_cbg IS NOT NULL GROUP BY 1")
+    execute(spark, parse_args(["sql", f"{out}/recipe.sql", "--root", root, "--out", f"{out}/r",
+                               "--partition-by", "state"]))
+    # Partition values are codes: read them as text, not as inferred numbers.
+    published = spark.read.schema("n bigint, state string").parquet(f"{out}/r")
+    got = {r["state"]: r["n"] for r in published.collect()}
+    want = {r[0]: r[1] for r in spark.read.parquet(f"{root}/weekly_patterns.parquet")
+            .where(F.col("poi_cbg").isNotNull())
+            .groupBy(F.substring("poi_cbg", 1, 2)).count().collect()}
+    assert got == want
