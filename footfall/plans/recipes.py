@@ -20,8 +20,14 @@ def run_recipe(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
                args: dict | None = None) -> DataFrame:
     """Run SQL text over the given tables, exposed as temporary views under their names.
 
-    ``args`` are bound as named parameters (``:name``) rather than pasted into the text.
+    ``args`` are bound as named parameters (``:name``) rather than pasted into the text. The
+    views exist only while the query is analysed, so they never shadow catalog tables of the
+    same names afterwards; the returned DataFrame keeps its resolved plan.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
+    try:
+        return spark.sql(sql, args=args) if args else spark.sql(sql)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)

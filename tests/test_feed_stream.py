@@ -25,7 +25,7 @@ def test_feed_stream_lands_new_files_once(spark):
              ["360610001001,2020-03-01T00:00:00-05:00,12"])
     try:
         stream_feed(spark, "social_distancing", src, dst, "social_distancing", f"{work}/cp")
-        assert spark.table("social_distancing").count() == 1
+        assert spark.table("default.social_distancing").count() == 1
         # A later delivery, plus a copy of the first file under another folder (same target).
         _deliver(src, "2020/03/02/2020-03-02-social-distancing-000.csv.gz",
                  ["360610001001,2020-03-02T00:00:00-05:00,7", "360470001001,2020-03-02T00:00:00-05:00,3"])

@@ -143,9 +143,9 @@ def test_catalog_registers_tables_and_partitions(spark):
     try:
         parts = {r["dt"] for r in catalog.table_partitions(spark, "social_distancing").collect()}
         assert parts == {d("2020-01-06"), d("2020-01-07")}
-        assert spark.table("social_distancing").count() == 2
+        assert spark.table("default.social_distancing").count() == 2
         catalog.register_table(spark, "social_distancing", f"{root}/social_distancing", "default")
-        assert spark.table("social_distancing").count() == 2
+        assert spark.table("default.social_distancing").count() == 2
     finally:
         spark.sql("DROP TABLE IF EXISTS social_distancing")
     landed = spark.createDataFrame([("core_poi/dt=2020-10-01/a.csv.gz",), ("core_poi/dt=2020-10-01/b.csv.gz",),
@@ -304,7 +304,7 @@ def test_sync_table_lands_registers_and_reruns_as_no_op(spark):
     try:
         assert deliveries.sync_table(spark, listing, empty, ["social_distancing"],
                                      "social_distancing", src, dst) == 1
-        table = spark.table("social_distancing")
+        table = spark.table("default.social_distancing")
         row = table.first()
         assert (row["device_count"], row["dt"], row["source_key"]) == \
             ("12", d("2020-03-01"), "2020/03/01/2020-03-01-social-distancing-000.csv.gz")
@@ -313,6 +313,6 @@ def test_sync_table_lands_registers_and_reruns_as_no_op(spark):
               datetime(2020, 3, 2))], "key string, size bigint, last_modified timestamp")
         assert deliveries.sync_table(spark, listing, landed, ["social_distancing"],
                                      "social_distancing", src, dst) == 0
-        assert spark.table("social_distancing").count() == 1
+        assert spark.table("default.social_distancing").count() == 1
     finally:
         spark.sql("DROP TABLE IF EXISTS social_distancing")
