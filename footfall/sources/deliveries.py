@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.sources.tables import SCHEMAS, WEEKLY_PATTERNS
+from footfall.sources.catalog import register_table
+from footfall.sources.tables import PARTITIONED, SCHEMAS, WEEKLY_PATTERNS
 
 ROUTE_COLUMNS = ["feed", "key", "table_name", "dt", "target"]
 # Place snapshots delivered in this folder are a known bad delivery and are never loaded.
@@ -176,12 +177,12 @@ def _already_landed(spark: SparkSession, table_root: str, table: str, files: lis
         return set()
     if "source_key" not in landed.columns:
         return set()
-    keys = [f["key"] for f in files if f["table_name"] == table]
-    dts = sorted({f["dt"] for f in files if f["table_name"] == table and f["dt"] is not None})
-    if "dt" in landed.columns and dts and len(dts) == len({f["dt"] for f in files
-                                                           if f["table_name"] == table}):
-        landed = landed.where(F.col("dt").isin(dts))
-    found = landed.where(F.col("source_key").isin(keys)).select("source_key").distinct()
+    mine = [f for f in files if f["table_name"] == table]
+    dts = {f["dt"] for f in mine}
+    if "dt" in landed.columns and None not in dts:
+        landed = landed.where(F.col("dt").isin(sorted(dts)))
+    found = landed.where(F.col("source_key").isin([f["key"] for f in mine])) \
+        .select("source_key").distinct()
     return {r[0] for r in found.collect()}
 
 
@@ -218,11 +219,11 @@ def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
         if code:
             # Sorted files give tight row-group statistics for the products' code filters.
             landed = landed.sortWithinPartitions(code)
-        writer = landed.write.mode("append")
-        if table in ("monthly_patterns",):
-            writer.parquet(f"{table_root.rstrip('/')}/{table}")
+        target = f"{table_root.rstrip('/')}/{table}"
+        if table in PARTITIONED:
+            landed.write.mode("append").partitionBy("dt").parquet(target)
         else:
-            writer.partitionBy("dt").parquet(f"{table_root.rstrip('/')}/{table}")
+            landed.drop("dt").write.mode("append").parquet(target)
     return len(files)
 
 
@@ -233,8 +234,6 @@ def sync_table(spark: SparkSession, listing: DataFrame, landed: DataFrame, feeds
     ``landed`` is the landing area listing; a rerun after landing finds nothing pending and
     copies nothing. Returns the number of files landed.
     """
-    from footfall.sources.catalog import register_table
-
     pending = pending_for(listing, landed, feeds, table)
     count = land_pending(spark, pending, source_root, table_root)
     if count:
