@@ -75,3 +75,29 @@ def test_publishing_one_quarter_keeps_the_others(spark):
     publish.publish_quarter(spark, q2.limit(0), out, "2019Q1")
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("quarter", "trips").collect())
     assert got == [("2019Q2", 2)]
+
+
+def test_monthly_files_land_unpartitioned(spark):
+    from datetime import datetime
+
+    from footfall.sources import deliveries
+    from footfall.sources.tables import MONTHLY_PATTERNS
+
+    src, dst = tempfile.mkdtemp(prefix="footfall-test-"), tempfile.mkdtemp(prefix="footfall-test-")
+    key = "2019/09/18/04/patterns-part000.csv.gz"
+    os.makedirs(os.path.join(src, os.path.dirname(key)))
+    cells = {f: "" for f in MONTHLY_PATTERNS.fieldNames()}
+    cells.update(safegraph_place_id="sg:made-up", raw_visit_counts="40", poi_cbg="360610001001")
+    with gzip.open(os.path.join(src, key), "wt") as fh:
+        fh.write(",".join(MONTHLY_PATTERNS.fieldNames()) + "\n"
+                 + ",".join(cells[f] for f in MONTHLY_PATTERNS.fieldNames()) + "\n")
+    listing = spark.createDataFrame([(key, "monthly_patterns", 1, datetime(2019, 9, 18))],
+                                    "key string, feed string, size bigint, last_modified timestamp")
+    empty = spark.createDataFrame([], "key string, size bigint, last_modified timestamp")
+    pending = deliveries.pending_for(listing, empty, ["monthly_patterns"])
+    assert deliveries.land_pending(spark, pending, src, dst) == 1
+    table = spark.read.parquet(f"{dst}/monthly_patterns")
+    assert "dt" not in table.columns
+    row = table.first()
+    assert (row["safegraph_place_id"], row["raw_visit_counts"], row["source_key"]) == \
+        ("sg:made-up", 40, key)
