@@ -10,7 +10,7 @@ import os
 import pytest
 
 from footfall import jobs
-from footfall.plans import analytics_sql, places_sql, trips_sql, visits_sql
+from footfall.plans import analytics_sql, places_sql, recipes, trips_sql, visits_sql
 from footfall.sinks import sinks_sql
 from footfall.sources import deliveries_sql
 from footfall.streaming import streaming_sql
@@ -28,6 +28,10 @@ CASES = {
 }
 
 
+# The example recipe is plain SQL that both engines run as written.
+CASES["custom_sql_recipe"] = (jobs.custom_sql_recipe, recipes.COUNTY_WEEKLY_VISITS)
+
+
 def test_every_restated_job_is_found():
     assert len(CASES) >= 30
 
