@@ -2,12 +2,13 @@
 
 Both algorithms iterate DataFrame steps (joins and grouped minimums or sums), so every round is
 distributed and no node's neighbour list is ever gathered in one place. Lineage is cut with
-``checkpoint()`` into the session's shared checkpoint folder every round, so a lost executor
-recomputes at most one round.
+``checkpoint()`` into the session's shared checkpoint folder (every round for the components,
+every few rounds for PageRank), so a lost executor recomputes at most those rounds.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +30,25 @@ def county_trip_weights(distancing: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, weights
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder, computing it once (it is held while written)."""
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint()
+    finally:
+        held.unpersist()
+
+
 def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-9, max_iter: int = 300) -> DataFrame:
+             tol: float = 1e-9, max_iter: int = 300, rounds_per_checkpoint: int = 10) -> DataFrame:
     """PageRank with weighted out-edges; dangling nodes spread their rank over all nodes.
 
-    Iterates until the L1 change of the rank vector is below ``tol``. Each round is one join of
-    the normalised edges with the current ranks and one grouped sum; the new ranks (one row per
-    node) are checkpointed every round, so the plan never grows and a lost executor recomputes at
-    most one round.
+    With a uniform teleport and dangling rank spread uniformly, the ranks are proportional to the
+    fixed point of ``x = (1 - d) / N + d * M x`` where dangling nodes pass nothing on; so the
+    rounds need no global sum, and the result is normalised once at the end. Each round is one
+    join of the normalised edges with the current values and one grouped sum. Every
+    ``rounds_per_checkpoint`` rounds the values (one row per node) are checkpointed, which cuts
+    the lineage, and the L1 change since the last checkpoint is tested against ``tol``.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -47,29 +59,25 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
     norm = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")) \
         .checkpoint()
-    has_out = out_w.select(F.col("src").alias("county"), F.lit(True).alias("has_out"))
     base = (1.0 - damping) / n
-    ranks = nodes.select("county", F.lit(1.0 / n).alias("rank")) \
-        .join(has_out, "county", "left").checkpoint()
-    dangling = ranks.where(F.col("has_out").isNull()).select(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        contrib = norm.join(ranks.select(F.col("county").alias("src"), "rank"), "src") \
-            .groupBy(F.col("dst").alias("county")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        spread = base + damping * dangling / n
-        new = ranks.select("county", "has_out", F.col("rank").alias("old")) \
-            .join(contrib, "county", "left") \
-            .select("county", "has_out", "old",
-                    (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)))
-                    .alias("rank")).checkpoint()
-        # One small aggregate gives both the convergence test and the next dangling mass.
-        stats = new.select(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                           F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).alias("dangling")
-                           ).first()
-        ranks = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tol:
-            break
-    return ranks.select("county", "rank")
+    values = nodes.select("county", F.lit(1.0 / n).alias("x")).checkpoint()
+    last = values
+    for i in range(1, max_iter + 1):
+        contrib = norm.join(values.select(F.col("county").alias("src"), "x"), "src") \
+            .groupBy(F.col("dst").alias("county")).agg(F.sum(F.col("x") * F.col("p")).alias("c"))
+        # The node list comes from its own checkpoint, so each round references the previous
+        # values once and the unrolled plan grows linearly.
+        values = nodes.join(contrib, "county", "left").select(
+            "county", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x"))
+        if i % rounds_per_checkpoint == 0 or i == max_iter:
+            values = _checkpointed(values)
+            delta = values.join(last.withColumnRenamed("x", "prev"), "county") \
+                .select(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0]
+            last = values
+            if delta is None or delta < tol:
+                break
+    total = values.select(F.sum("x")).scalar()
+    return values.select("county", (F.col("x") / total).alias("rank"))
 
 
 def county_trip_pagerank(distancing: DataFrame, damping: float = DAMPING,
