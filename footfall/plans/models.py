@@ -20,6 +20,7 @@ from footfall.operators.places import PLACE_ID, latest_snapshot
 from footfall.functions.dates import day_of
 from footfall.functions.packed import count_array
 from footfall.plans.analytics import weekly_place_visits
+from footfall.session import checkpoint_root
 
 HOURS_PER_WEEK = 168
 
@@ -50,7 +51,10 @@ def place_profile_clusters(patterns: DataFrame, k: int = 6, seed: int = 7) -> Da
     Returns the place, its cluster, the profile's peak hour of the week (0 = Monday 00:00) and
     its share of visits on weekend hours.
     """
-    profiles = hourly_profiles(patterns).withColumn("features", array_to_vector("profile"))
+    # One row per place, used for fitting and scoring: computed from the raw rows once.
+    checkpoint_root(patterns.sparkSession)
+    profiles = hourly_profiles(patterns).withColumn("features", array_to_vector("profile")) \
+        .checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
     scored = model.transform(profiles)
     peak = F.array_position(F.col("profile"), F.array_max("profile")) - 1
@@ -80,6 +84,9 @@ def naics_sector_classifier(patterns: DataFrame, poi: DataFrame, test_fraction:
     data = data.withColumn("split", F.when(F.col("sector").isNull(), F.lit("unlabeled"))
                            .when(F.col("_r") < test_fraction, F.lit("test"))
                            .otherwise(F.lit("train")))
+    # One row per place, used for fitting and scoring: computed from the raw rows once.
+    checkpoint_root(patterns.sparkSession)
+    data = data.checkpoint()
     train = data.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="sector", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
