@@ -75,6 +75,15 @@ PERIOD_PRODUCTS: dict[str, tuple[Period, list[str]]] = {
         ["zonename", "year_week"]),
 }
 
+# Products published as one file, with their sort order.
+SINGLE_FILE_PRODUCTS: dict[str, list[str]] = {
+    "poi_info": [],
+    "device_counts_by_county": [],
+    "device_counts_by_state": [],
+    "weekly_nyc_summary": ["date"],
+    "weekly_nyc_borough_summary": ["date", "fips_county"],
+}
+
 # Products whose quarters are recomputed together from one scan.
 BACKFILLS: dict[str, Callable[[Tables, list[str]], DataFrame]] = {
     "weekly_county_trips": lambda t, qs: trips.backfill_weekly_county_trips(t.social_distancing, qs),
@@ -121,7 +130,11 @@ def execute(spark, args: argparse.Namespace) -> None:
     t = Tables(spark, args.root)
     if args.command == "run":
         df = getattr(jobs, args.name)(spark, args.root)
-        publish.publish(df, args.out, fmt=args.format)
+        if args.name in SINGLE_FILE_PRODUCTS:
+            publish.publish_single(df, args.out, fmt=args.format,
+                                   sort_by=SINGLE_FILE_PRODUCTS[args.name])
+        else:
+            publish.publish(df, args.out, fmt=args.format)
     elif args.command == "sql":
         with open(args.name, encoding="utf-8") as fh:
             text = fh.read()

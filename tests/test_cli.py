@@ -28,8 +28,12 @@ def test_quarter_backfill_and_run(spark, data_root):
     quarters = {r[0] for r in spark.read.option("header", True).csv(f"{out}/wct")
                 .select(F.col("quarter")).distinct().collect()}
     assert quarters == {"2019Q1", "2019Q2", "2019Q3", "2019Q4", "2020Q1", "2020Q2", "2020Q3"}
-    execute(spark, parse_args(["run", "weekly_nyc_summary", "--root", root, "--out", f"{out}/s"]))
-    assert spark.read.parquet(f"{out}/s").count() > 0
+    execute(spark, parse_args(["run", "weekly_nyc_summary", "--root", root, "--out", f"{out}/s",
+                               "--format", "csv"]))
+    files = [f for f in os.listdir(f"{out}/s") if f.endswith(".csv.gz")]
+    assert len(files) == 1
+    dates = [r[0] for r in spark.read.option("header", True).csv(f"{out}/s").collect()]
+    assert dates and dates == sorted(dates)
 
 
 def test_sql_command_publishes_a_user_query(spark, data_root):
