@@ -18,13 +18,14 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall import jobs
 from footfall.functions.dates import quarter_bounds, quarter_of, quarters_between
 from footfall.operators.quarters import tag_quarters
 from footfall.plans import places, recipes, trips, visits
 from footfall.session import build_session
-from footfall.sinks import publish
+from footfall.sinks import archives, publish
 from footfall.sources.tables import Tables
 
 Period = Callable[[Tables, date, date, str], DataFrame]
@@ -101,7 +102,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         p.add_argument("name", help="a job or product name; for sql, a file of SQL text")
         p.add_argument("--root", required=True, help="folder of the input tables")
         p.add_argument("--out", required=True, help="published table path")
-        p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+        p.add_argument("--format", default="parquet", choices=["parquet", "csv", "zip"],
+                       help="zip: one single-member CSV archive per quarter (quarter, backfill)")
         p.add_argument("--master", default=None)
         if name == "quarter":
             p.add_argument("--quarter", help="like 2020Q3")
@@ -148,10 +150,19 @@ def execute(spark, args: argparse.Namespace) -> None:
         else:
             label = args.quarter
             start, end = quarter_bounds(label)
-        publish.publish_quarter(spark, compute(t, start, end, args.closed), args.out, label,
-                                fmt=args.format, sort_by=order)
+        result = compute(t, start, end, args.closed)
+        if args.format == "zip":
+            archives.export_archives(result.withColumn("quarter", F.lit(label)), args.out,
+                                     args.name, order).collect()
+        else:
+            publish.publish_quarter(spark, result, args.out, label, fmt=args.format,
+                                    sort_by=order)
     else:
         quarters = quarters_between(args.first, args.last)
         result = BACKFILLS[args.name](t, quarters)
-        publish.publish_quarters(spark, result, args.out, quarters, fmt=args.format,
-                                 sort_by=PERIOD_PRODUCTS[args.name][1])
+        order = PERIOD_PRODUCTS[args.name][1]
+        if args.format == "zip":
+            archives.export_archives(result, args.out, args.name, order).collect()
+        else:
+            publish.publish_quarters(spark, result, args.out, quarters, fmt=args.format,
+                                     sort_by=order)

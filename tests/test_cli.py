@@ -51,3 +51,13 @@ def test_sql_command_publishes_a_user_query(spark, data_root):
             .where(F.col("poi_cbg").isNotNull())
             .groupBy(F.substring("poi_cbg", 1, 2)).count().collect()}
     assert got == want
+
+
+def test_backfill_as_archives(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="footfall-test-")
+    execute(spark, parse_args(["backfill", "weekly_county_trips", "--root", root,
+                               "--out", f"{out}/zips", "--format", "zip", "--first", "2019Q3",
+                               "--last", "2019Q4"]))
+    assert sorted(os.listdir(f"{out}/zips")) == ["weekly_county_trips_2019Q3.csv.zip",
+                                                 "weekly_county_trips_2019Q4.csv.zip"]
