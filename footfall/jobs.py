@@ -520,3 +520,12 @@ def weekly_borough_trips(spark: SparkSession, root: str) -> DataFrame:
 def borough_visitor_home_share(spark: SparkSession, root: str) -> DataFrame:
     """Weekly visitors to each borough by home: same borough, other boroughs, outside the city."""
     return visits.borough_visitor_home_share(Tables(spark, root).weekly_patterns, *WHOLE_HISTORY)
+
+
+def delivery_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and quarantined rows per delivery date and reason, for patterns and distancing."""
+    t = Tables(spark, root)
+    return quality.delivery_quality({
+        "weekly_patterns": (t.weekly_patterns, quality.weekly_pattern_checks()),
+        "social_distancing": (t.social_distancing, quality.distancing_checks()),
+    })

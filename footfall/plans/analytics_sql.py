@@ -173,3 +173,28 @@ FROM ({_json_object_entries('weekly_patterns', 'visitor_home_cbgs', 'poi_cbg, da
                             'poi_cbg IS NOT NULL')})
 GROUP BY 1, 2
 """
+
+DELIVERY_QUALITY = f"""
+WITH w AS (
+    SELECT dt, {_reasons([
+        ('bad_daily', _bad_array('visits_by_day')),
+        ('null_daily_element', _null_element('visits_by_day')),
+        ('bad_hourly', _bad_array('visits_by_each_hour')),
+        ('bad_home_map', _bad_map('visitor_home_cbgs')),
+        ('bad_poi_cbg', _bad_cbg('poi_cbg'))])} AS reasons
+    FROM weekly_patterns
+),
+s AS (
+    SELECT dt, {_reasons([
+        ('bad_origin', _bad_cbg('origin_census_block_group')),
+        ('bad_device_count', _not_integer('device_count')),
+        ('bad_home_count', _not_integer('completely_home_device_count')),
+        ('bad_destinations', _bad_map('destination_cbgs'))])} AS reasons
+    FROM social_distancing
+)
+SELECT 'weekly_patterns' AS table_name, dt, reason, count(*) AS rows
+FROM (SELECT dt, unnest(list_prepend('all', reasons)) AS reason FROM w) GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'social_distancing', dt, reason, count(*)
+FROM (SELECT dt, unnest(list_prepend('all', reasons)) AS reason FROM s) GROUP BY 1, 2, 3
+"""

@@ -118,6 +118,25 @@ def validate_social_distancing(distancing: DataFrame) -> DataFrame:
     return bad.select("origin_census_block_group", "date_range_start", "dt", "reasons")
 
 
+def delivery_quality(tables: dict[str, tuple[DataFrame, list[tuple[str, Column]]]]) -> DataFrame:
+    """Rows and quarantined rows per table, delivery date and reason.
+
+    ``tables`` maps a table name to (rows, checks). Each delivery date gets one row with reason
+    ``all`` counting every row, plus one row per failing reason; a row with two reasons counts
+    under both. One grouped count per table, partially aggregated before its shuffle.
+    """
+    parts = []
+    for name, (df, checks) in tables.items():
+        tagged = df.select("dt", F.explode(F.array_union(F.array(F.lit("all")),
+                                                         reasons(checks))).alias("reason"))
+        parts.append(tagged.groupBy("dt", "reason").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(name).alias("table_name"), "dt", "reason", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def pattern_duplicates(patterns: DataFrame) -> DataFrame:
     """Place-weeks delivered more than once: copies, differing copies and delivery dates."""
     rows = patterns.select(PLACE_ID, "date_range_start", "dt",
