@@ -38,14 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     shared folder is an error, because executor-local folders do not survive a lost executor.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        root = tempfile.mkdtemp(prefix="footfall-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+    root = tempfile.mkdtemp(prefix="footfall-checkpoints-")
+    sc.setCheckpointDir(root)
+    return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
