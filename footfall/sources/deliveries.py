@@ -236,6 +236,20 @@ def sync_table(spark: SparkSession, listing: DataFrame, landed: DataFrame, feeds
     """
     pending = pending_for(listing, landed, feeds, table)
     count = land_pending(spark, pending, source_root, table_root)
-    if count:
-        register_table(spark, table, f"{table_root.rstrip('/')}/{table}", database)
+    register_landed(spark, table_root, table, database)
     return count
+
+
+def register_landed(spark: SparkSession, table_root: str, table: str,
+                    database: str = "default") -> None:
+    """Register a landed table and its partitions whenever it holds data.
+
+    Registration is idempotent, so doing it on every run also covers a run that committed rows
+    but stopped before registering them.
+    """
+    path = f"{table_root.rstrip('/')}/{table}"
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return
+    register_table(spark, table, path, database)

@@ -15,9 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.catalog import register_table
 from footfall.sources.deliveries import (destination, land_pending, pending_deliveries,
-                                         route_deliveries)
+                                         register_landed, route_deliveries)
 
 
 # Columns of Spark's file-listing source; the content column is never selected, so not read.
@@ -62,8 +61,8 @@ def stream_feed(spark: SparkSession, feed: str, source_root: str, table_root: st
             F.col("length").alias("size"), F.col("modificationTime").alias("last_modified"))
         routed = route_deliveries(listing).where(F.col("table_name") == table)
         pending = pending_deliveries(routed, landed_destinations(spark, table_root, table, feed))
-        if land_pending(spark, pending, source_root, table_root):
-            register_table(spark, table, f"{table_root.rstrip('/')}/{table}", database)
+        land_pending(spark, pending, source_root, table_root)
+        register_landed(spark, table_root, table, database)
 
     query = (files.writeStream.foreachBatch(land)
              .option("checkpointLocation", checkpoint)
