@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.areas import county_of
-from footfall.functions.dates import day_of, iso_year_week, quarter_label
+from footfall.functions.dates import day_of, quarter_label
 from footfall.operators.aggregates import distinct_count
 from footfall.operators.places import PLACE_ID
 from footfall.operators.series import explode_counts, explode_days
