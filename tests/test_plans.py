@@ -71,3 +71,13 @@ def test_period_filter_prunes_dt_partitions(spark, data_root):
     assert scan and "2019-07-01" in scan[0] and "2019-09-30" in scan[0]
     unpartitioned = visits.daily_visits_by_industry(t.weekly_patterns, t.core_poi, *q3)
     assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, unpartitioned.collect()), key=str)
+
+
+@pytest.mark.parametrize("name", ["daily_borough_poivisits_by_sector", "weekly_nyc_poivisits",
+                                  "weekly_county_trips", "weekly_state_trips",
+                                  "device_counts_by_state", "home_county_visitor_matrix",
+                                  "zone_weekly_visits"])
+def test_sums_combine_before_each_shuffle(spark, data_root, name):
+    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")))
+    # A partial aggregation feeds every grouped sum's exchange (map-side combine).
+    assert "partial_sum" in text
