@@ -17,6 +17,8 @@ from footfall.plans.trips import ORIGIN, trip_edges
 from footfall.session import checkpoint_root
 
 DAMPING = 0.85
+# Largest node count whose per-round values are broadcast (one double and one code per node).
+BROADCAST_NODES = 1_000_000
 
 
 def county_trip_weights(distancing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,18 +54,25 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    nodes = nodes.checkpoint()
+    # Nodes and edges are partitioned once (by county and by destination): the per-round sum by
+    # destination and the join back to the nodes then reuse that partitioning without a shuffle.
+    nodes = nodes.repartition("county").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("county", F.lit(0.0).alias("rank")).limit(0)
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
     norm = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")) \
-        .checkpoint()
+        .repartition("dst").checkpoint()
+    # The current values (one row per node) are broadcast to the edges when the node count is
+    # under the bound; beyond it the planner shuffles them instead.
+    small = n <= BROADCAST_NODES
     base = (1.0 - damping) / n
     values = nodes.select("county", F.lit(1.0 / n).alias("x")).checkpoint()
     last = values
     for i in range(1, max_iter + 1):
-        contrib = norm.join(values.select(F.col("county").alias("src"), "x"), "src") \
+        current = values.select(F.col("county").alias("src"), "x")
+        current = F.broadcast(current) if small else current
+        contrib = norm.join(current, "src") \
             .groupBy(F.col("dst").alias("county")).agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         # The node list comes from its own checkpoint, so each round references the previous
         # values once and the unrolled plan grows linearly.
