@@ -54,17 +54,16 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    # Nodes and edges are partitioned once (by county and by destination): the per-round sum by
-    # destination and the join back to the nodes then reuse that partitioning without a shuffle.
-    nodes = nodes.repartition("county").checkpoint()
+    nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("county", F.lit(0.0).alias("rank")).limit(0)
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
     norm = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")) \
-        .repartition("dst").checkpoint()
+        .checkpoint()
     # The current values (one row per node) are broadcast to the edges when the node count is
-    # under the bound; beyond it the planner shuffles them instead.
+    # under the bound, so the edge table never moves; beyond it the planner shuffles both sides.
+    # Each round then shuffles only the per-destination partial sums and the node list.
     small = n <= BROADCAST_NODES
     base = (1.0 - damping) / n
     values = nodes.select("county", F.lit(1.0 / n).alias("x")).checkpoint()
