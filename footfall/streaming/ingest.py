@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.dates import day_of
@@ -76,7 +75,3 @@ def with_dt(schema: T.StructType) -> T.StructType:
     if "dt" in schema.fieldNames():
         return schema
     return T.StructType(schema.fields + [T.StructField("dt", T.DateType())])
-
-
-def row_count(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]
