@@ -143,13 +143,22 @@ def execute(spark, args: argparse.Namespace) -> None:
         df = recipes.run_recipe(spark, text, {n: t.table(n) for n in jobs.RECIPE_TABLES})
         publish.publish(df, args.out, partition_by=args.partition_by, fmt=args.format)
     elif args.command == "quarter":
-        compute, order = PERIOD_PRODUCTS[args.name]
         if args.to_date:
             today = date.fromisoformat(args.today) if args.today else date.today()
             label, start, end = quarter_of(today), quarter_bounds(quarter_of(today))[0], today
         else:
             label = args.quarter
             start, end = quarter_bounds(label)
+        if args.name == "daily_industry_family":
+            # The four daily county/zip by sector/subsector products from one scan, each
+            # published under <out>/<product>.
+            family = visits.daily_industry_family(t.weekly_patterns, t.core_poi, start, end,
+                                                  closed=args.closed)
+            for name, df in family.items():
+                publish.publish_quarter(spark, df, f"{args.out.rstrip('/')}/{name}", label,
+                                        fmt=args.format, sort_by=PERIOD_PRODUCTS[name][1])
+            return
+        compute, order = PERIOD_PRODUCTS[args.name]
         result = compute(t, start, end, args.closed)
         if args.format == "zip":
             archives.export_archives(result.withColumn("quarter", F.lit(label)), args.out,

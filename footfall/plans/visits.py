@@ -25,6 +25,7 @@ from footfall.functions.packed import count_array
 from footfall.operators.aggregates import filter_period, ordered, split_sums
 from footfall.operators.places import PLACE_ID, attach_places, place_dimension
 from footfall.operators.series import explode_counts, explode_days, explode_hours, series_extremes
+from footfall.session import checkpoint_root
 
 INDUSTRY_LEVELS = {2: "sector", 3: "subsector"}
 
@@ -225,3 +226,43 @@ def borough_visitor_home_share(patterns: DataFrame, start: date, end: date,
                                           "outside_city")],
                         share.alias("same_borough_share"))
     return ordered(out, ["year_week", "fips_county"])
+
+
+DAILY_INDUSTRY_PRODUCTS = {
+    "daily_borough_poivisits_by_sector": (2, False),
+    "daily_borough_poivisits_by_subsector": (3, False),
+    "daily_zip_poivisits_by_sector": (2, True),
+    "daily_zip_poivisits_by_subsector": (3, True),
+}
+
+
+def daily_industry_family(patterns: DataFrame, poi: DataFrame, start: date, end: date,
+                          area: StudyArea = NYC, closed: str = "neither",
+                          snapshot: date | None = None) -> dict[str, DataFrame]:
+    """The four daily county/zip by sector/subsector products from one scan of the period.
+
+    The weekly rows are unpacked, summed per place, day, county and postal code, and joined to
+    the place dimension once; that place-level table is checkpointed and each product is a
+    grouped sum over it. Each result equals the product computed on its own.
+    """
+    weekly = city_patterns(patterns, start, end, area, closed)
+    daily = explode_days(weekly, keep=[PLACE_ID, county_of("poi_cbg").alias("fips_county"),
+                                       F.col("postal_code").alias("zipcode")])
+    per_place = daily.groupBy(PLACE_ID, "date", "fips_county", "zipcode") \
+        .agg(F.sum("visits").alias("visits"))
+    dim = place_dimension(poi, ["naics_code", "top_category", "sub_category"], area, snapshot)
+    checkpoint_root(patterns.sparkSession)
+    base = attach_places(per_place, dim).select("date", "fips_county", "zipcode", "naics_code",
+                                                "visits").checkpoint()
+    out = {}
+    for name, (width, by_zip) in DAILY_INDUSTRY_PRODUCTS.items():
+        code_name = INDUSTRY_LEVELS[width]
+        zip_key = ["zipcode"] if by_zip else []
+        summed = base.groupBy("date", "fips_county", *zip_key,
+                              code_level("naics_code", width).alias(code_name)) \
+            .agg(F.sum("visits").cast("bigint").alias("total_visits"))
+        columns = ["date", borough_of("fips_county", area).alias("borough"),
+                   borocode_of("fips_county", area).alias("borocode"), *zip_key,
+                   "fips_county", code_name, "total_visits"]
+        out[name] = ordered(summed.select(*columns), ["date", "borocode", *zip_key])
+    return out

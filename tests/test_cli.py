@@ -61,3 +61,20 @@ def test_backfill_as_archives(spark, data_root):
                                "--last", "2019Q4"]))
     assert sorted(os.listdir(f"{out}/zips")) == ["weekly_county_trips_2019Q3.csv.zip",
                                                  "weekly_county_trips_2019Q4.csv.zip"]
+
+
+def test_quarter_of_the_daily_industry_family(spark, data_root):
+    from footfall.plans import visits
+
+    root = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="footfall-test-")
+    execute(spark, parse_args(["quarter", "daily_industry_family", "--root", root,
+                               "--out", f"{out}/family", "--quarter", "2019Q4"]))
+    assert sorted(os.listdir(f"{out}/family")) == sorted(visits.DAILY_INDUSTRY_PRODUCTS)
+    alone = visits.daily_visits_by_industry(Tables(spark, root).weekly_patterns,
+                                            Tables(spark, root).core_poi,
+                                            *quarter_bounds("2019Q4"), naics_width=3, by_zip=True)
+    got = spark.read.schema(", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                      for f in alone.schema.fields) + ", quarter string") \
+        .parquet(f"{out}/family/daily_zip_poivisits_by_subsector").drop("quarter")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str)

@@ -192,3 +192,19 @@ def test_anomaly_history_uses_only_weeks_seven_days_apart(spark):
         [(str(starts[8]), 90, 11.0, 1.0)]
     off_grid = rows[:7] + [dict(rows[7], date_range_start=week("2020-02-25"))] + rows[8:]
     assert analytics.visit_anomalies(patterns(spark, off_grid)).count() == 0
+
+
+def test_daily_industry_family_equals_each_product(spark, data_root):
+    import os
+
+    from footfall.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    q = (date(2019, 6, 30), date(2020, 10, 1))
+    family = visits.daily_industry_family(t.weekly_patterns, t.core_poi, *q)
+    for name, (width, by_zip) in visits.DAILY_INDUSTRY_PRODUCTS.items():
+        alone = visits.daily_visits_by_industry(t.weekly_patterns, t.core_poi, *q,
+                                                naics_width=width, by_zip=by_zip)
+        assert family[name].columns == alone.columns
+        assert sorted(map(tuple, family[name].collect()), key=str) == \
+            sorted(map(tuple, alone.collect()), key=str)
