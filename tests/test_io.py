@@ -316,3 +316,16 @@ def test_sync_table_lands_registers_and_reruns_as_no_op(spark):
         assert spark.table("default.social_distancing").count() == 1
     finally:
         spark.sql("DROP TABLE IF EXISTS social_distancing")
+
+
+def test_archives_through_a_filesystem_uri(spark):
+    folder = "file://" + _scratch() + "/archives"
+    df = spark.createDataFrame([("2019Q1", "2019-02", 5), ("2019Q2", "2019-15", 7)],
+                               "quarter string, year_week string, trips bigint")
+    written = sorted(r["path"] for r in
+                     archives.export_archives(df, folder, "trips", ["year_week"]).collect())
+    assert written == [f"{folder}/trips_2019Q1.csv.zip", f"{folder}/trips_2019Q2.csv.zip"]
+    schema = T.StructType([T.StructField("year_week", T.StringType()),
+                           T.StructField("trips", T.LongType())])
+    back = archives.read_archives(spark, f"{folder}/*.csv.zip", schema)
+    assert sorted(map(tuple, back.collect())) == [("2019-02", 5), ("2019-15", 7)]
