@@ -129,12 +129,18 @@ class Tables:
     parsing of the products runs in parallel; filters and column pruning still reach the scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spread_small: bool = True):
+    def __init__(self, spark: SparkSession, root: str, spread_small: bool = True,
+                 suffix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spread_small = spread_small
+        # ``suffix`` fixes the layout (".parquet" or "" for ``<root>/<name>/``); by default a
+        # local root is looked up and a remote one uses ``<name>.parquet``.
+        self.suffix = suffix
 
     def path(self, name: str) -> str:
+        if self.suffix is not None:
+            return f"{self.root}/{name}{self.suffix}"
         candidate = f"{self.root}/{name}.parquet"
         if "://" in self.root or os.path.exists(candidate):
             return candidate

@@ -22,3 +22,12 @@ def test_lookup_codes_stay_text_and_unknown_codes_get_null(spark):
     out = {r["origin"]: (r["fips"], r["state"]) for r in
            attach_labels(trips, states, "origin", "fips", ["state"]).collect()}
     assert out == {"NYC": (None, None), "09": ("09", "Made-up State "), "9": (None, None)}
+
+
+def test_table_layouts(spark):
+    from footfall.sources.tables import Tables
+
+    assert Tables(spark, "s3://bucket/landed/").path("core_poi") == "s3://bucket/landed/core_poi.parquet"
+    assert Tables(spark, "s3://bucket/landed", suffix="").path("core_poi") == "s3://bucket/landed/core_poi"
+    folder = tempfile.mkdtemp(prefix="footfall-test-")
+    assert Tables(spark, folder).path("zones") == f"{folder}/zones"
