@@ -42,3 +42,33 @@ def test_feed_stream_lands_new_files_once(spark):
                         "social_distancing/dt=2020-03-02/2020-03-02-social-distancing-000.csv.gz"]
     finally:
         spark.sql("DROP TABLE IF EXISTS social_distancing")
+
+
+def test_weekly_feed_stream_reads_both_layouts(spark):
+    from footfall.sources.tables import WEEKLY_PATTERNS
+
+    src, dst, work = (tempfile.mkdtemp(prefix="footfall-test-") for _ in range(3))
+    header = ",".join(WEEKLY_PATTERNS.fieldNames())
+
+    def line(place, placekey):
+        cells = {f: "" for f in WEEKLY_PATTERNS.fieldNames()}
+        cells.update(safegraph_place_id=place, date_range_start="2020-07-27T00:00:00-04:00",
+                     raw_visit_counts="9", poi_cbg="360610001001")
+        row = ",".join(cells[f] for f in WEEKLY_PATTERNS.fieldNames())
+        return f"pk-{place}," + row if placekey else row
+
+    path = os.path.join(src, "2020/07/27/07/patterns-part000.csv.gz")
+    os.makedirs(os.path.dirname(path))
+    with gzip.open(path, "wt") as fh:
+        fh.write("placekey," + header + "\n" + line("sg:new", True) + "\n")
+    path = os.path.join(src, "2020/08/03/07/patterns-part000.csv.gz")
+    os.makedirs(os.path.dirname(path))
+    with gzip.open(path, "wt") as fh:
+        fh.write(header + "\n" + line("sg:old-layout", False) + "\n")
+    try:
+        stream_feed(spark, "weekly_current", src, dst, "weekly_patterns", f"{work}/cp")
+        rows = {r["safegraph_place_id"]: (r["raw_visit_counts"], str(r["dt"]))
+                for r in spark.read.parquet(f"{dst}/weekly_patterns").collect()}
+        assert rows == {"sg:new": (9, "2020-07-27"), "sg:old-layout": (9, "2020-08-03")}
+    finally:
+        spark.sql("DROP TABLE IF EXISTS weekly_patterns")
