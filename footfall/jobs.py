@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -475,7 +476,12 @@ def stream_refresh_weekly_state_trips(spark: SparkSession, root: str) -> DataFra
     out = f"{work}/weekly_state_trips"
     refresh.stream_refresh_state_trips(_stream_of(spark, t, "social_distancing"),
                                        lambda: t.social_distancing, out, f"{work}/checkpoint")
-    published = spark.read.parquet(out)
+    # Read with the product's schema: a stream that touched no quarter wrote no files.
+    schema = STATE_TRIPS_TEXT_SCHEMA
+    try:
+        published = spark.read.schema(schema).parquet(out)
+    except AnalysisException:
+        published = spark.createDataFrame([], schema)
     return published.select("quarter", "year_week", "origin", "destination", "weekday_trips",
                             "weekend_trips", "all_trips")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +49,20 @@ def stream_county_device_counts(stream: DataFrame, out: str, checkpoint: str,
     query.awaitTermination()
 
 
+PARTIALS_SCHEMA = ("date_range_start string, origin_fips string, device_count bigint, "
+                   "completely_home_device_count bigint, batch bigint")
+
+
 def current_county_device_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The running county device counts: all batch partials summed per start text and county."""
-    partials = spark.read.parquet(out)
+    """The running county device counts: all batch partials summed per start text and county.
+
+    Read with the partials' schema, so that a stream whose batches held no region rows (and so
+    wrote no files) gives an empty result.
+    """
+    try:
+        partials = spark.read.schema(PARTIALS_SCHEMA).parquet(out)
+    except AnalysisException:
+        partials = spark.createDataFrame([], PARTIALS_SCHEMA)
     summed = partials.groupBy("date_range_start", "origin_fips").agg(
         *[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
     return summed.select("date_range_start",
