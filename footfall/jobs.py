@@ -448,7 +448,8 @@ def stream_ingest_social_distancing(spark: SparkSession, root: str) -> DataFrame
     work = work_dir(spark, "stream_ingest_social_distancing")
     ingest.land_stream(_stream_of(spark, t, "social_distancing"), f"{work}/table",
                        f"{work}/checkpoint", transform=ingest.typed_distancing)
-    return ingest.read_landed(spark, f"{work}/table", ingest.DISTANCING_COLUMNS)
+    schema = ingest.typed_distancing(t.social_distancing).schema
+    return ingest.read_landed(spark, f"{work}/table", ingest.DISTANCING_COLUMNS, schema)
 
 
 def stream_ingest_weekly_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -457,7 +458,8 @@ def stream_ingest_weekly_patterns(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "stream_ingest_weekly_patterns")
     ingest.land_stream(_stream_of(spark, t, "weekly_patterns"), f"{work}/table",
                        f"{work}/checkpoint", transform=ingest.typed_weekly_patterns)
-    return ingest.read_landed(spark, f"{work}/table", ingest.WEEKLY_COLUMNS)
+    schema = ingest.typed_weekly_patterns(t.weekly_patterns).schema
+    return ingest.read_landed(spark, f"{work}/table", ingest.WEEKLY_COLUMNS, schema)
 
 
 def stream_device_counts_by_county(spark: SparkSession, root: str) -> DataFrame:

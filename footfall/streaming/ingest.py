@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,9 +59,19 @@ def typed_weekly_patterns(rows: DataFrame) -> DataFrame:
                        day_of("date_range_start").alias("week_start"))
 
 
-def read_landed(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """The landed table in its declared column order."""
-    return spark.read.parquet(out).select(*columns)
+def read_landed(spark: SparkSession, out: str, columns: list[str],
+                schema: T.StructType | None = None) -> DataFrame:
+    """The landed table in its declared column order.
+
+    With ``schema`` (the landed rows' schema), a stream that had no rows to land reads as an
+    empty table instead of failing on a folder without files.
+    """
+    if schema is None:
+        return spark.read.parquet(out).select(*columns)
+    try:
+        return spark.read.schema(schema).parquet(out).select(*columns)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).select(*columns)
 
 
 DISTANCING_COLUMNS = ["origin_census_block_group", "date_range_start", "destination_cbgs",
