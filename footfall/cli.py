@@ -4,11 +4,13 @@
     python -m footfall quarter PRODUCT --root ROOT --out PATH (--quarter 2020Q3 | --to-date)
     python -m footfall backfill PRODUCT --root ROOT --out PATH [--first 2019Q1 --last 2020Q3]
     python -m footfall sql FILE.sql --root ROOT --out PATH [--partition-by COLUMN]
+    python -m footfall schedule --root ROOT --out FOLDER (--quarter 2020Q3 | --to-date)
 
 ``run`` writes a job's whole-history result as one table. ``quarter`` computes a period product
 for one quarter (strict bounds unless ``--closed both``) or for the current quarter to date, and
 replaces only that quarter of the published table. ``backfill`` recomputes many quarters of a
-product in one job and replaces exactly those quarters.
+product in one job and replaces exactly those quarters. ``schedule`` runs ``quarter`` for every
+period product, each under ``FOLDER/<product>``.
 """
 
 from __future__ import annotations
@@ -97,15 +99,16 @@ BACKFILLS: dict[str, Callable[[Tables, list[str]], DataFrame]] = {
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("run", "quarter", "backfill", "sql"):
+    for name in ("run", "quarter", "backfill", "sql", "schedule"):
         p = sub.add_parser(name)
-        p.add_argument("name", help="a job or product name; for sql, a file of SQL text")
+        if name != "schedule":
+            p.add_argument("name", help="a job or product name; for sql, a file of SQL text")
         p.add_argument("--root", required=True, help="folder of the input tables")
         p.add_argument("--out", required=True, help="published table path")
         p.add_argument("--format", default="parquet", choices=["parquet", "csv", "zip"],
                        help="zip: one single-member CSV archive per quarter (quarter, backfill)")
         p.add_argument("--master", default=None)
-        if name == "quarter":
+        if name in ("quarter", "schedule"):
             p.add_argument("--quarter", help="like 2020Q3")
             p.add_argument("--to-date", action="store_true", help="the current quarter to today")
             p.add_argument("--today", help="YYYY-MM-DD, default: the system date")
@@ -127,6 +130,11 @@ def main(argv: list[str] | None = None) -> None:
         spark.stop()
 
 
+def _product_out(root: str, name: str) -> str:
+    """Where ``schedule`` publishes a product (the family publishes under its own names)."""
+    return root if name == "daily_industry_family" else f"{root.rstrip('/')}/{name}"
+
+
 def execute(spark, args: argparse.Namespace) -> None:
     """Run one parsed command in an existing session."""
     t = Tables(spark, args.root)
@@ -142,6 +150,14 @@ def execute(spark, args: argparse.Namespace) -> None:
             text = fh.read()
         df = recipes.run_recipe(spark, text, {n: t.table(n) for n in jobs.RECIPE_TABLES})
         publish.publish(df, args.out, partition_by=args.partition_by, fmt=args.format)
+    elif args.command == "schedule":
+        # Every period product for one quarter (or the quarter to date), each under
+        # <out>/<product>; the four daily industry products share one scan.
+        names = ["daily_industry_family"] + [p for p in PERIOD_PRODUCTS
+                                             if p not in visits.DAILY_INDUSTRY_PRODUCTS]
+        for name in names:
+            execute(spark, argparse.Namespace(**{**vars(args), "command": "quarter", "name": name,
+                                                 "out": _product_out(args.out, name)}))
     elif args.command == "quarter":
         if args.to_date:
             today = date.fromisoformat(args.today) if args.today else date.today()

@@ -78,3 +78,16 @@ def test_quarter_of_the_daily_industry_family(spark, data_root):
                                       for f in alone.schema.fields) + ", quarter string") \
         .parquet(f"{out}/family/daily_zip_poivisits_by_subsector").drop("quarter")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str)
+
+
+def test_schedule_publishes_every_period_product(spark, data_root):
+    from footfall.cli import PERIOD_PRODUCTS
+
+    root = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="footfall-test-")
+    execute(spark, parse_args(["schedule", "--root", root, "--out", f"{out}/pub",
+                               "--quarter", "2019Q4"]))
+    assert sorted(os.listdir(f"{out}/pub")) == sorted(PERIOD_PRODUCTS)
+    quarters = {r[0] for r in spark.read.schema("quarter string")
+                .parquet(f"{out}/pub/weekly_state_trips").collect()}
+    assert quarters <= {"2019Q4"}
