@@ -55,9 +55,14 @@ def place_profile_clusters(patterns: DataFrame, k: int = 6, seed: int = 7) -> Da
     checkpoint_root(patterns.sparkSession)
     profiles = hourly_profiles(patterns).withColumn("features", array_to_vector("profile")) \
         .checkpoint()
+    peak = F.array_position(F.col("profile"), F.array_max("profile")) - 1
+    if profiles.isEmpty():
+        return profiles.select(PLACE_ID, F.lit(None).cast("int").alias("cluster"),
+                               peak.cast("int").alias("peak_hour"),
+                               F.lit(None).cast("double").alias("weekend_share"),
+                               F.col("total").alias("visits"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
     scored = model.transform(profiles)
-    peak = F.array_position(F.col("profile"), F.array_max("profile")) - 1
     weekend = F.aggregate(F.slice("profile", 5 * 24 + 1, 48), F.lit(0.0), lambda a, x: a + x)
     return scored.select(PLACE_ID, F.col("cluster").cast("int"), peak.cast("int").alias("peak_hour"),
                          weekend.alias("weekend_share"), F.col("total").alias("visits"))
@@ -88,6 +93,10 @@ def naics_sector_classifier(patterns: DataFrame, poi: DataFrame, test_fraction:
     checkpoint_root(patterns.sparkSession)
     data = data.checkpoint()
     train = data.where(F.col("split") == "train")
+    if train.isEmpty():
+        # Nothing labeled to learn from: every place is returned without a prediction.
+        return data.select(PLACE_ID, "sector", F.lit(None).cast("string").alias("predicted_sector"),
+                           "split")
     indexer = StringIndexer(inputCol="sector", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
         indexer,

@@ -302,3 +302,17 @@ def test_forecasts_match_numpy_least_squares_on_test_tables(spark, data_root):
            for r in jobs.place_visit_forecast(spark, root).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) <= 1e-6 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_models_return_empty_or_unpredicted_rows_without_training_data(spark):
+    from .helpers import d, patterns, places, week
+
+    rows = [{"safegraph_place_id": "p", "location_name": "Made-up Shop",
+             "date_range_start": week("2020-01-06"), "visits_by_each_hour": "[1,2,3]"}]
+    unlabeled = places(spark, [{"safegraph_place_id": "p", "naics_code": None, "region": "NY",
+                                "dt": d("2020-10-01")}])
+    out = models.naics_sector_classifier(patterns(spark, rows), unlabeled).collect()
+    assert [(r["safegraph_place_id"], r["predicted_sector"], r["split"]) for r in out] == \
+        [("p", None, "unlabeled")]
+    no_hours = [dict(rows[0], visits_by_each_hour=None)]
+    assert models.place_profile_clusters(patterns(spark, no_hours)).count() == 0
