@@ -105,11 +105,17 @@ def flow_links(distancing: DataFrame, threshold: int = 20) -> DataFrame:
         .where(F.col("total") >= threshold).select("a", "b")
 
 
+# A hub's links are joined in this many parts.
+HUB_PARTS = 8
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("u"), F.col("v")).union(edges.select(F.col("v").alias("u"),
                                                                   F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where(F.col("v") > F.col("u")).join(mins, "u") \
+    part = F.pmod(F.xxhash64("v"), F.lit(HUB_PARTS)).cast("int")
+    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))))
+    return both.where(F.col("v") > F.col("u")).withColumn("part", part).join(mins, ["u", "part"]) \
         .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
@@ -123,27 +129,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(to_min).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every linked node: the smallest node (text order) reachable from it.
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of distinct edges and an order-free hash of them."""
+    return tuple(edges.select(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every linked node: the smallest node reachable from it over the links
+    (a, b), which may repeat or point either way.
 
-    Alternates the large-star and small-star steps, which converge in O(log^2 n) rounds; each step
-    is a grouped minimum and a join, so a high-degree node is reduced by partial aggregation.
+    Alternates the large-star and small-star steps until nothing changes, which takes O(log^2 n)
+    rounds; each step is a grouped minimum and a join, and a hub's links are joined in parts.
     """
     checkpoint_root(links.sparkSession)
-    edges = links.select(F.col("a").alias("u"), F.col("b").alias("v")) \
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")) \
         .where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).where(F.col("u") != F.col("v")).checkpoint()
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
-        edges = nxt
-        if changed == 0:
+    seen = _fingerprint(edges)
+    while seen[0]:
+        edges = _small_star(_large_star(edges)).where(F.col("u") != F.col("v")).checkpoint()
+        now = _fingerprint(edges)
+        if now == seen:
             break
-    ends = edges.select(F.col("u").alias("node"), F.col("v").alias("other")) \
-        .union(edges.select(F.col("v").alias("node"), F.col("u").alias("other")))
-    return ends.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("component")) \
-        .select(F.col("node").alias("cbg"), "component")
+        seen = now
+    # Every node now points at its component's smallest node.
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
+        .union(edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()
 
 
 def cbg_flow_components(distancing: DataFrame, threshold: int = 20) -> DataFrame:
     """Block groups grouped into communities linked by substantial travel either way."""
-    return connected_components(flow_links(distancing, threshold))
+    return connected_components(flow_links(distancing, threshold)) \
+        .withColumnRenamed("node", "cbg")
