@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
+from footfall.llm import chat, decontaminate, exact_dedup, language_id, licenses, near_dedup, packing, shards
 
 LANGUAGE_FOLDS = 5
 
@@ -47,3 +47,18 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens placed in sequences of 4,096 tokens."""
     return packing.pack(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License wording found in every document."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal conversations rendered as training texts."""
+    return chat.format_conversations(table(spark, root, "conversations"))
+
+
+def training_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens as fixed-size records in training order."""
+    return shards.training_order(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))

@@ -160,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                          else ws for ws in words]
                 if len(known) > KNOWN_WORDS:
                     known, scores = {}, scores[:0]
-                fresh = sorted(set().union(*words) - known.keys())
+                fresh = sorted(w for w in set().union(*words) if w not in known)
                 if fresh:
                     known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
                     scores = np.vstack([scores, model.word_scores(fresh)])

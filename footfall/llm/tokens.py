@@ -4,37 +4,87 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import islice
+from string import punctuation
 
+import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000
-# A full stop or comma after a letter or digit and before white space is a token of its own.
-_LAST = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+KNOWN_WORDS = 1_000_000
+WORD_END = "</w>"
+_SEPARATOR = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
-    """Token ids of texts for vocabularies that drop white space and never join words across it.
+    """Token ids of texts, for vocabularies that drop white space, ignore case and mark word ends.
 
-    Each distinct word is encoded once and remembered (up to ``KNOWN_WORDS`` at a time), so the
-    ids equal those of encoding the whole text.
+    Tokens never cross white space or the border between a letter and the punctuation after it, so
+    each distinct word is encoded once and remembered (up to ``KNOWN_WORDS``), and the ids equal
+    those of encoding the whole text.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters together: each is one run of tokens up to a word end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids,
+                       dtype="<u4")
+        stops = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        if len(stops) != len(words):
+            self._learn_others(words)
+            return
+        packed, start = ids.tobytes(), 0
+        for word, stop in zip(words, stops.tolist()):
+            self.known[word] = packed[start:stop]
+            start = stop
+
+    def _learn_others(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > KNOWN_WORDS:
+            # The words met first are the common ones.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 8))
+        parts = {}
+        for word in words:
+            stem = word.rstrip(punctuation)
+            if "<|" in word or not stem or not stem[-1].isalpha():
+                parts[word] = (word,)
+            else:
+                low = stem.lower() if stem.isascii() else stem
+                parts[word] = (low, word[len(stem):]) if len(stem) < len(word) else (low,)
+        fresh = {p for part in parts.values() for p in part if p and p not in self.known}
+        letters = [p for p in fresh if p.isalpha()]
+        for i in range(0, len(letters), 500):
+            self._learn_letters(letters[i:i + 500])
+        self._learn_others([p for p in fresh if not p.isalpha()])
+        for word, part in parts.items():
+            self.known[word] = b"".join([self.known[p] for p in part])
+
+    def _whole(self, text: str) -> list[str]:
+        """Python splits words at the separators U+001C to U+001F, tokenizers do not: such a text
+        is one entry, forgotten with the next overflow."""
+        self._learn_others([text])
+        return [text]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; a NULL text has none."""
-        split = [_LAST.sub(r" \1", t).split() if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        fresh = list(set().union(*split) - self.known.keys())
-        for i in range(0, len(fresh), 10_000):
-            part = fresh[i:i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = b"".join(x.to_bytes(4, "little") for x in found.ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [[] if not t else self._whole(t) if _SEPARATOR.search(t) else t.split() for t in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        missing = {w for words, ids in zip(split, found) if None in ids
+                   for w, i in zip(words, ids) if i is None}
+        if missing:
+            self._learn(missing)
+            found = [[self.known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids
+                     for words, ids in zip(split, found)]
+        return [b"".join(ids) for ids in found]
 
 
 _LOADED: dict[str, WordTokenizer] = {}
