@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import chat, decontaminate, exact_dedup, language_id, licenses, near_dedup, packing, shards
+from footfall.llm import (chat, decontaminate, exact_dedup, language_id, language_model, licenses, near_dedup,
+                          packing, repeats, shards)
 
 LANGUAGE_FOLDS = 5
+MODEL_FOLDS = 7
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,3 +64,16 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens as fixed-size records in training order."""
     return shards.training_order(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The language model's score of every document, learned from those outside fold 2."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % MODEL_FOLDS == 2, F.lit(False))
+    scored = language_model.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the long strings that occur elsewhere."""
+    return repeats.remove_repeats(table(spark, root, "documents"))

@@ -54,28 +54,39 @@ def text_blocks(column: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(64-bit hash of each word, index of the first word of each text and the total).
-
-    Words are runs without white space (``\\x20``, ``\\x09``-``\\x0D``), with A-Z lower-cased.
-    """
-    size = len(data)
-    if size == 0:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each run without white space (``\\x20``, ``\\x09``-``\\x0D``)."""
     inside = ~_SPACE[data]
-    cut = np.zeros(size + 1, dtype=bool)
+    cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1] | cut[1:size]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:] | cut[1:size]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    power, inverse = _powers(size)
-    total = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[_LOWER[data]] * power[:size], out=total[1:])
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1] | cut[1:-1]
+    ends[:-1] &= ~inside[1:] | cut[1:-1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(64-bit hash of each word with A-Z lower-cased, index of the first word of each text and
+    the total)."""
+    start, end = word_spans(data, offsets)
+    power, inverse = _powers(len(data))
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[_LOWER[data]] * power[:len(data)], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start]), np.searchsorted(start, offsets)
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`substring_hashes` hashes any substring."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[data] * _powers(len(data))[0][:len(data)], out=total[1:])
+    return total
+
+
+def substring_hashes(sums: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """64-bit hashes of the substrings that begin at ``start``."""
+    return mix((sums[start + length] - sums[start]) * _powers(len(sums) - 1)[1][start])
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(distinct shingle hashes, sorted within each text; start of each text's set and the total).
 
