@@ -128,8 +128,8 @@ def window_classes(surroundings: list[bytes]) -> tuple[np.ndarray, np.ndarray, n
 
 
 def repeated_windows(surroundings: DataFrame) -> DataFrame:
-    """(anchor, whole, place) of the windows that occur more than once among the surroundings of
-    equal anchors. ``surroundings`` has anchor, whole, copies and bytes.
+    """(anchor, whole, place, n): runs of ``n`` windows from ``place`` on that each occur more than
+    once among the surroundings of equal anchors. ``surroundings`` has anchor, whole and bytes.
 
     Arrays hold at most about ``ARRAY_BYTES``; where an anchor's surroundings are spread over
     several, their distinct windows are compared once more by hash.
@@ -138,25 +138,33 @@ def repeated_windows(surroundings: DataFrame) -> DataFrame:
     dealt = surroundings.join(sizes, "anchor") \
         .withColumn("salt", F.when(F.col("arrays") > 1, F.pmod("whole", "arrays")).otherwise(0).cast("int")) \
         .repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
-    schema = "anchor long, whole long, place int, repeated boolean, window_a long, window_b long"
+    schema = "anchor long, whole long, place int, n int, settled boolean, window_a long, window_b long"
 
     def sort(rows: list[dict]) -> pa.RecordBatch:
         owner, place, kinds = window_classes([r["bytes"] for r in rows])
-        kinds, first, of, n = np.unique(kinds, return_index=True, return_inverse=True, return_counts=True)
-        repeated = n[of] > 1
-        spread = np.array([r["arrays"] > 1 for r in rows])[owner]
-        keep = np.flatnonzero(repeated | spread)
-        codes = [(0, 0)] * len(keep)
-        for i in np.flatnonzero(spread[keep]):
-            o, p = owner[keep[i]], int(place[keep[i]])
-            digest = hashlib.blake2b(rows[o]["bytes"][p:p + WINDOW], digest_size=16).digest()
-            codes[i] = (int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True))
+        by_place = np.lexsort((place, owner))
+        owner, place, kinds = owner[by_place], place[by_place], kinds[by_place]
+        _, first, of, n = np.unique(kinds, return_index=True, return_inverse=True, return_counts=True)
+        # Repeated windows become runs of consecutive places.
+        found = np.flatnonzero(n[of] > 1)
+        new = np.ones(len(found), dtype=bool)
+        new[1:] = (np.diff(found) > 1) | (np.diff(owner[found]) != 0)
+        start = np.flatnonzero(new)
+        length = np.diff(np.append(start, len(found)))
+        # Where other arrays hold windows of the same anchor, each class sends one for comparison.
+        spread = np.array([r["arrays"] > 1 for r in rows])
+        sent = np.sort(first[spread[owner[first]]])
+        codes = np.array([np.frombuffer(hashlib.blake2b(
+            rows[owner[i]]["bytes"][place[i]:place[i] + WINDOW], digest_size=16).digest(), dtype=np.int64)
+            for i in sent], dtype=np.int64).reshape(-1, 2)
+        at = np.concatenate([found[start], sent])
+        none = [None] * len(start)
         return pa.RecordBatch.from_arrays(
-            [pa.array([rows[o]["anchor"] for o in owner[keep]], pa.int64()),
-             pa.array([rows[o]["whole"] for o in owner[keep]], pa.int64()), pa.array(place[keep].astype(np.int32)),
-             pa.array(repeated[keep]), pa.array([c[0] for c in codes], pa.int64()),
-             pa.array([c[1] for c in codes], pa.int64())],
-            names=["anchor", "whole", "place", "repeated", "window_a", "window_b"])
+            [pa.array([rows[o][c] for o in owner[at]], pa.int64()) for c in ("anchor", "whole")]
+            + [pa.array(place[at].astype(np.int32)), pa.array(np.append(length, np.ones(len(sent))).astype(np.int32)),
+               pa.array(np.append(np.ones(len(start)), n[of[sent]] > 1).astype(bool))]
+            + [pa.array(none + codes[:, i].tolist(), pa.int64()) for i in (0, 1)],
+            names=["anchor", "whole", "place", "n", "settled", "window_a", "window_b"])
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
@@ -172,11 +180,11 @@ def repeated_windows(surroundings: DataFrame) -> DataFrame:
             yield sort(rows)
 
     found = stored(dealt.select("anchor", "whole", "arrays", "salt", "bytes").mapInArrow(arrays, schema), "suffix-windows")
-    spread = found.where((F.col("window_a") != 0) | (F.col("window_b") != 0))
-    again = spread.groupBy("window_a", "window_b").count().where("count > 1").select("window_a", "window_b")
-    return found.where("repeated").select("anchor", "whole", "place") \
-        .union(spread.where(~F.col("repeated")).join(again, ["window_a", "window_b"], "left_semi")
-               .select("anchor", "whole", "place")).distinct()
+    sent = found.where(F.col("window_a").isNotNull())
+    again = sent.groupBy("window_a", "window_b").count().where("count > 1").select("window_a", "window_b")
+    return found.where(F.col("window_a").isNull()).select("anchor", "whole", "place", "n") \
+        .union(sent.where(~F.col("settled")).join(again, ["window_a", "window_b"], "left_semi")
+               .select("anchor", "whole", "place", "n"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -227,12 +235,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .mapInArrow(cut, "anchor long, whole long, bytes binary").dropDuplicates(["anchor", "whole"])
     partly = repeated_windows(stored(surroundings, "surroundings"))
 
-    full = groups.where("copies > 1").select("anchor", "whole", F.lit(None).cast("int").alias("place"))
+    full = groups.where("copies > 1").select("anchor", "whole", F.lit(0).alias("place"), F.col("sample.n").alias("length"))
     single = partly.join(groups.where("copies = 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
-    start = F.col("first") + F.coalesce("place", F.lit(0))
-    length = F.when(F.col("place").isNull(), F.col("n")).otherwise(1) + (WINDOW - 1)
-    spans = met.join(full.unionByName(single.select("anchor", "whole", "place")), ["anchor", "whole"]) \
-        .select("text_a", "text_b", start.alias("start"), (start + length).alias("end")).distinct() \
+    start = F.col("first") + F.col("place")
+    spans = met.join(full.union(single.select("anchor", "whole", "place", F.col("n").alias("length"))), ["anchor", "whole"]) \
+        .select("text_a", "text_b", start.alias("start"), (start + F.col("length") + (WINDOW - 1)).alias("end")).distinct() \
         .groupBy("text_a", "text_b").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
