@@ -85,8 +85,11 @@ def learn(weights: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> None:
         error = class_probabilities(weights, part)
         error[np.arange(part.shape[1]), kind[a:a + MINIBATCH]] -= 1.0
         for r in part:
-            order = np.argsort(r, kind="stable")
-            at, first, n = np.unique(r[order], return_index=True, return_counts=True)
+            # Sorting 16-bit numbers takes linear time.
+            order = np.argsort(r.astype(np.uint16), kind="stable")
+            ordered = r[order]
+            first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+            at, n = ordered[first], np.diff(np.append(first, len(r)))
             step = np.add.reduceat(error[order], first, axis=0)
             weights[at] -= (RATE / np.sqrt(n))[:, None].astype(np.float32) * step / FEATURES
 
