@@ -140,6 +140,19 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         .groupBy("token").agg(F.min("kind").alias("kind"), F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame) -> DataFrame:
+    """The most frequent tokens and their counts, ``COMMON_WORDS`` at most: those in the highest
+    steps of frequency that fit together."""
+    step = F.floor(F.log2("n") * 8).cast("int")
+    total, lowest = 0, 10_000
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > COMMON_WORDS:
+            break
+        lowest = row["step"]
+    return counts.where(step >= lowest).select("token", "n")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every row's whole text after learning from the ``training`` texts.
 
@@ -154,8 +167,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.count("*").alias("types"), F.sum("n").alias("tokens")).collect()}
     n_types, n_tokens = (sum(t[i] for t in totals.values()) for i in (0, 1))
     class_mass = np.log10([sum(totals.get(k, (0, 0))) + 1.0 for k in range(CLASSES)])
-    common = counts.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).select("token", "n").toPandas()
-    common = common.sort_values("token")
+    common = common_words(counts).toPandas().sort_values("token")
     shared = docs.sparkSession.sparkContext.broadcast(
         (weights, np.append(common["token"].to_numpy(np.int64), np.int64(2**63 - 1)), np.append(common["n"].to_numpy(np.int64), 0)))
 
