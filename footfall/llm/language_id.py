@@ -62,7 +62,7 @@ class LanguageModel:
     def __init__(self, counts: dict[tuple[str, str], int], pieces: list[str], smoothing: float = 0.1):
         self.languages = sorted({lang for lang, _ in counts})
         place = {p: i for i, p in enumerate(pieces)}
-        table = np.full((len(pieces), len(self.languages)), smoothing)
+        table = np.full((len(pieces), len(self.languages)), float(smoothing))
         for (lang, piece), n in counts.items():
             table[place[piece], self.languages.index(lang)] += n
         table /= table.sum(axis=0)
