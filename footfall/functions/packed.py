@@ -21,22 +21,31 @@ def count_array(text: Column | str) -> Column:
     Elements are parsed as text and the array is cast as a whole (element-wise, in generated
     code), so a non-integer element becomes NULL without a per-element lambda.
     """
-    return F.from_json(_col(text), "array<string>").try_cast("array<bigint>")
+    return text_array(text).try_cast("array<bigint>")
 
 
 def count_map(text: Column | str) -> Column:
     """``map<string,bigint>`` from a JSON object of code to count such as ``{"360610001001":4}``."""
-    return F.from_json(_col(text), "map<string,string>").try_cast("map<string,bigint>")
+    return text_map(text).try_cast("map<string,bigint>")
 
 
 def text_array(text: Column | str) -> Column:
-    """``array<string>`` with each element's JSON text, or NULL when unreadable."""
-    return F.from_json(_col(text), "array<string>")
+    """``array<string>`` with each element's JSON text, or NULL when unreadable.
+
+    The parser ignores what follows a complete value, so the cell is parsed as the one value of a
+    surrounding object, where anything after it is an error.
+    """
+    cell = _col(text)
+    parsed = F.from_json(F.concat(F.lit('{"v":'), cell, F.lit("}")), "v array<string>")
+    return F.when(F.rtrim(cell).endswith("]"), parsed["v"])
 
 
 def text_map(text: Column | str) -> Column:
-    """``map<string,string>`` with each value's JSON text, or NULL when unreadable."""
-    return F.from_json(_col(text), "map<string,string>")
+    """``map<string,string>`` with each value's JSON text, or NULL when unreadable. The
+    cell is parsed as the only element of a surrounding array, for the same reason."""
+    cell = _col(text)
+    parsed = F.from_json(F.concat(F.lit("["), cell, F.lit("]")), "array<map<string,string>>")
+    return F.when((F.size(parsed) == 1) & F.rtrim(cell).endswith("}"), parsed[0])
 
 
 def is_integer_text(text: Column | str) -> Column:

@@ -48,7 +48,8 @@ def place_week_over_week(patterns: DataFrame) -> DataFrame:
     number of weeks, whatever the number of raw rows.
     """
     weekly = weekly_place_visits(patterns)
-    w = Window.partitionBy(PLACE_ID).orderBy("week_start")
+    # Weeks can start on any day: each is compared with those of its own day of the week.
+    w = Window.partitionBy(PLACE_ID, F.unix_date("week_start") % 7).orderBy("week_start")
     prev = F.when(F.date_diff("week_start", F.lag("week_start").over(w)) == 7,
                   F.lag("visits").over(w))
     out = weekly.withColumn("prev_visits", prev)

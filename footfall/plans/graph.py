@@ -8,6 +8,8 @@ every few rounds for PageRank), so a lost executor recomputes at most those roun
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +19,18 @@ from footfall.plans.trips import ORIGIN, trip_edges
 from footfall.session import checkpoint_root
 
 DAMPING = 0.85
-# Largest node count whose per-round values are broadcast (one double and one code per node).
-BROADCAST_NODES = 1_000_000
 
 
 def county_trip_weights(distancing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, weighted edges) of the county trip graph; same-county trips are dropped."""
-    edges = trip_edges(distancing.where(F.col(ORIGIN).isNotNull())).select(
-        county_of(ORIGIN).alias("src"), county_of("destination_cbg").alias("dst"), "trips")
-    nodes = edges.select(F.col("src").alias("county")) \
-        .union(edges.select(F.col("dst").alias("county"))).distinct()
-    weights = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst") \
-        .agg(F.sum("trips").alias("w")).where(F.col("w") > 0)
-    return nodes, weights
+    pairs = trip_edges(distancing.where(F.col(ORIGIN).isNotNull())).select(
+        county_of(ORIGIN).alias("src"), county_of("destination_cbg").alias("dst"), "trips") \
+        .groupBy("src", "dst").agg(F.sum("trips").alias("w"))
+    # The trip maps are parsed once; both results come from the sums.
+    checkpoint_root(distancing.sparkSession)
+    pairs = pairs.checkpoint()
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("county")).distinct()
+    return nodes, pairs.where((F.col("src") != F.col("dst")) & (F.col("w") > 0))
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-9, max_iter: int = 300, rounds_per_checkpoint: int = 10) -> DataFrame:
+             tol: float = 1e-9, rounds_per_checkpoint: int = 10) -> DataFrame:
     """PageRank with weighted out-edges; dangling nodes spread their rank over all nodes.
 
     With a uniform teleport and dangling rank spread uniformly, the ranks are proportional to the
@@ -61,23 +62,18 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING,
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
     norm = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")) \
         .checkpoint()
-    # The current values (one row per node) are broadcast to the edges when the node count is
-    # under the bound, so the edge table never moves; beyond it the planner shuffles both sides.
-    # Each round then shuffles only the per-destination partial sums and the node list.
-    small = n <= BROADCAST_NODES
     base = (1.0 - damping) / n
     values = nodes.select("county", F.lit(1.0 / n).alias("x")).checkpoint()
     last = values
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         current = values.select(F.col("county").alias("src"), "x")
-        current = F.broadcast(current) if small else current
         contrib = norm.join(current, "src") \
             .groupBy(F.col("dst").alias("county")).agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         # The node list comes from its own checkpoint, so each round references the previous
         # values once and the unrolled plan grows linearly.
         values = nodes.join(contrib, "county", "left").select(
             "county", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x"))
-        if i % rounds_per_checkpoint == 0 or i == max_iter:
+        if i % rounds_per_checkpoint == 0:
             values = _checkpointed(values)
             delta = values.join(last.withColumnRenamed("x", "prev"), "county") \
                 .select(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0]

@@ -83,9 +83,13 @@ def naics_sector_classifier(patterns: DataFrame, poi: DataFrame, test_fraction:
                         .alias("text"))
     labels = latest_snapshot(poi).where(F.col("naics_code").rlike("^[0-9]{2}")) \
         .groupBy(PLACE_ID).agg(F.min(F.substring("naics_code", 1, 2)).alias("sector"))
-    data = hourly_profiles(patterns).join(text, PLACE_ID).join(labels, PLACE_ID, "left") \
-        .withColumn("profile_vec", array_to_vector("profile")) \
-        .withColumn("_r", F.rand(seed))
+    # A place without hourly visits has an empty profile and still its name and brand.
+    none = F.array_repeat(F.lit(0.0), 168)
+    # The split follows from the place id, whatever the order and partitioning of the rows.
+    draw = F.pmod(F.xxhash64(PLACE_ID, F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    data = text.join(hourly_profiles(patterns), PLACE_ID, "left").join(labels, PLACE_ID, "left") \
+        .withColumn("profile_vec", array_to_vector(F.coalesce("profile", none))) \
+        .withColumn("_r", draw)
     data = data.withColumn("split", F.when(F.col("sector").isNull(), F.lit("unlabeled"))
                            .when(F.col("_r") < test_fraction, F.lit("test"))
                            .otherwise(F.lit("train")))
@@ -100,7 +104,7 @@ def naics_sector_classifier(patterns: DataFrame, poi: DataFrame, test_fraction:
     indexer = StringIndexer(inputCol="sector", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
         indexer,
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=1),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 12),
         VectorAssembler(inputCols=["tf", "profile_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
@@ -114,19 +118,16 @@ def naics_sector_classifier(patterns: DataFrame, poi: DataFrame, test_fraction:
     return back.transform(scored).select(PLACE_ID, "sector", "predicted_sector", "split")
 
 
-def place_visit_forecast(patterns: DataFrame, history_weeks: int = 12, horizon: int = 4) -> DataFrame:
+def place_visit_forecast(patterns: DataFrame, horizon: int = 4) -> DataFrame:
     """Forecast each place's visits for the ``horizon`` weeks after its last delivered week.
 
-    Fits a least-squares line to the place's last ``history_weeks`` weekly visit totals and
+    Fits a least-squares line to all of the place's weekly visit totals and
     extends it, never below zero. Places with fewer than two such weeks repeat their last value.
     """
     weekly = weekly_place_visits(patterns).where(F.col("visits").isNotNull())
-    w = Window.partitionBy(PLACE_ID).orderBy(F.desc("week_start"))
-    recent = weekly.withColumn("_age", F.row_number().over(w)) \
-        .where(F.col("_age") <= history_weeks)
     x = F.date_diff("week_start", F.lit("1970-01-05").cast("date")) / 7.0
     y = F.col("visits").cast("double")
-    fit = recent.groupBy(PLACE_ID).agg(
+    fit = weekly.groupBy(PLACE_ID).agg(
         F.max("week_start").alias("last_week"), F.count(F.lit(1)).alias("weeks"),
         F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
         F.max_by("visits", "week_start").alias("last_visits"))

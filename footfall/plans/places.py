@@ -59,7 +59,8 @@ def zone_weekly_visits(patterns: DataFrame, poi: DataFrame, zones: DataFrame, st
     place-week; a place counts once per zone however many of its points lie inside.
     """
     membership = place_zones(poi, zones, area, cell).distinct()
-    weekly = filter_period(patterns, start, end, closed)
+    weekly = filter_period(patterns, start, end, closed) \
+        .join(membership.select(PLACE_ID), PLACE_ID, "left_semi")
     daily = explode_days(weekly, keep=[PLACE_ID]).where(F.col("visits").isNotNull())
     names = ("visits_weekday", "visits_weekend", "visits_total")
     per_place = daily.groupBy(PLACE_ID, iso_year_week("date").alias("year_week")) \

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.packed import integer_or_null
+from footfall.functions.packed import integer_or_null, text_array
 from footfall.operators.places import PLACE_ID
 from footfall.plans.analytics import row_digest
 
@@ -25,31 +25,24 @@ _KEY = r'"(?:[^"\\]++|\\.)*+"'
 _PAIR = rf"{_KEY}{_WS}:{_WS}{_INT}"
 COUNT_ARRAY = rf"^{_WS}\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*+)?+\]{_WS}$"
 COUNT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR}{_WS}(?:,{_WS}{_PAIR}{_WS})*+)?+\}}{_WS}$"
-NULL_ELEMENT = rf"[\[,]{_WS}null{_WS}[,\]]"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bracketed(text: Column, opening: str, closing: str) -> Column:
-    return F.trim(text).startswith(opening) & F.trim(text).endswith(closing)
-
-
 def bad_count_array(text: Column | str) -> Column:
     """Non-NULL text that is not a JSON array of integers, integer strings or nulls.
 
-    An array of plain integers parses directly as ``array<bigint>``; only text that fails that
-    fast path is matched against the exact grammar (a regular expression over the text).
+    Matched against the exact grammar in one pass.
     """
     text = _col(text)
-    fast = F.from_json(text, "array<bigint>").isNotNull() & _bracketed(text, "[", "]")
-    return text.isNotNull() & ~(fast | text.rlike(COUNT_ARRAY))
+    return text.isNotNull() & ~text.rlike(COUNT_ARRAY)
 
 
 def has_null_element(text: Column | str) -> Column:
-    """A readable count array that holds a ``null`` element."""
-    return F.coalesce(_col(text).rlike(COUNT_ARRAY) & _col(text).rlike(NULL_ELEMENT), F.lit(False))
+    """A readable JSON array that holds a ``null`` element, whatever its other elements are."""
+    return F.coalesce(F.exists(text_array(text), lambda e: e.isNull()), F.lit(False))
 
 
 def bad_count_map(text: Column | str) -> Column:

@@ -87,17 +87,16 @@ def industry_visits(weekly: DataFrame, poi: DataFrame, naics_width: int = 2,
     ``extra_keys`` are weekly-row columns carried as leading group keys (e.g. ``quarter``).
     """
     code_name = INDUSTRY_LEVELS[naics_width]
-    fact_keys = [*extra_keys, PLACE_ID, county_of("poi_cbg").alias("fips_county")]
+    fact_keys = [*extra_keys, county_of("poi_cbg").alias("fips_county")]
     if by_zip:
         fact_keys.append(F.col("postal_code").alias("zipcode"))
-    daily = explode_days(weekly, keep=fact_keys)
     zip_key = ["zipcode"] if by_zip else []
-    per_place = daily.groupBy(*extra_keys, PLACE_ID, "date", "fips_county", *zip_key) \
-        .agg(F.sum("visits").alias("visits"))
+    # Places are joined to the weekly rows; days are unpacked after it and summed where they are.
+    facts = weekly.select(PLACE_ID, "date_range_start", "visits_by_day", *fact_keys)
     dim = place_dimension(poi, ["naics_code", "top_category", "sub_category"], area, snapshot)
-    joined = attach_places(per_place, dim)
-    summed = joined.groupBy(*extra_keys, "date", "fips_county", *zip_key,
-                            code_level("naics_code", naics_width).alias(code_name)) \
+    daily = explode_days(attach_places(facts, dim), keep=[
+        *extra_keys, "fips_county", *zip_key, code_level("naics_code", naics_width).alias(code_name)])
+    summed = daily.groupBy(*extra_keys, "date", "fips_county", *zip_key, code_name) \
         .agg(F.sum("visits").cast("bigint").alias("total_visits"))
     columns = [*extra_keys, "date", borough_of("fips_county", area).alias("borough"),
                borocode_of("fips_county", area).alias("borocode"), *zip_key,

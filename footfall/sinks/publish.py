@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.aggregates import ordered
+from footfall.session import work_dir
 
 
 def _writer(df: DataFrame, fmt: str):
@@ -28,6 +28,14 @@ def _writer(df: DataFrame, fmt: str):
     raise ValueError(f"format must be parquet or csv, not {fmt!r}")
 
 
+def _computed(df: DataFrame) -> DataFrame:
+    """The result written to the shared work folder and read back in the same order. Replacing a
+    whole table deletes the old files first, so nothing may fail once that has begun."""
+    path = work_dir(df.sparkSession, "publish")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet",
             sort_by: list[str] | None = None) -> None:
     """Write a product; with ``partition_by`` only the partitions present are replaced.
@@ -35,7 +43,12 @@ def publish(df: DataFrame, path: str, partition_by: str | None = None, fmt: str
     ``sort_by`` orders rows within each output file (NULLs last).
     """
     if sort_by:
-        df = df.sortWithinPartitions(*[F.asc_nulls_last(k) for k in sort_by])
+        # The writer sorts by partition again unless the rows already come in that order.
+        keys = [k for k in sort_by if k != partition_by]
+        first = [F.col(partition_by)] if partition_by else []
+        df = df.sortWithinPartitions(*first, *[F.asc_nulls_last(k) for k in keys])
+    if not partition_by:
+        df = _computed(df)
     writer = _writer(df, fmt)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -45,7 +58,10 @@ def publish(df: DataFrame, path: str, partition_by: str | None = None, fmt: str
 def publish_single(df: DataFrame, path: str, fmt: str = "parquet",
                    sort_by: list[str] | None = None) -> None:
     """Write a whole product as one sorted file (for small products published as one file)."""
-    out = ordered(df, sort_by).coalesce(1) if sort_by else df.coalesce(1)
+    # Only the writing is one task; what leads up to it stays distributed.
+    out = _computed(df).repartition(1)
+    if sort_by:
+        out = out.sortWithinPartitions(*[F.asc_nulls_last(k) for k in sort_by])
     _writer(out, fmt).save(path)
 
 

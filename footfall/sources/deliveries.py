@@ -9,13 +9,15 @@ destination only the smallest source key is loaded.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from footfall.sources.catalog import register_table
-from footfall.sources.tables import PARTITIONED, SCHEMAS, WEEKLY_PATTERNS
+from footfall.sources.tables import PARTITIONED, SCHEMAS
 
 ROUTE_COLUMNS = ["feed", "key", "table_name", "dt", "target"]
 # Place snapshots delivered in this folder are a known bad delivery and are never loaded.
@@ -123,38 +125,28 @@ def pending_for(listing: DataFrame, landed: DataFrame, feeds: list[str],
 # ---- landing files ----
 
 def read_weekly_layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Weekly pattern CSV files of both layouts, with or without a leading ``placekey``.
+    """Weekly pattern CSV files of all layouts as one table with the 25 columns of the schema."""
+    return read_by_header(spark, paths, "weekly_patterns").drop("source_file")
 
-    All files are scanned once as positional text columns. Each file's header row tells its
-    layout; a file-level table (one row per file) carries that flag back to the rows, which then
-    pick their 25 columns by position. Header rows are dropped; values are typed afterwards.
-    """
-    width = len(WEEKLY_PATTERNS.fields) + 1
-    raw_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    raw = (spark.read.schema(raw_schema).option("header", False).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "PERMISSIVE").csv(paths)
-           .withColumn("source_file", F.col("_metadata.file_path")))
-    is_header = F.coalesce(F.col("c0").isin("placekey", "safegraph_place_id")
-                           & F.col("c1").isin("safegraph_place_id", "location_name"), F.lit(False))
-    layouts = raw.where(is_header).groupBy("source_file") \
-        .agg(F.max((F.col("c0") == "placekey").cast("int")).alias("_placekey"))
-    rows = raw.where(~is_header).join(layouts, "source_file", "left")
-    shifted = F.coalesce(F.col("_placekey"), F.lit(0)) == 1
-    cols = []
-    for i, field in enumerate(WEEKLY_PATTERNS.fields):
-        value = F.when(shifted, F.col(f"c{i + 1}")).otherwise(F.col(f"c{i}"))
-        if isinstance(field.dataType, T.IntegerType):
-            value = value.try_cast("int")
-        cols.append(value.alias(field.name))
-    return rows.select(*cols, "source_file")
+
+def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths)
 
 
 def read_by_header(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    """CSV files of one table read by header; known tables get their fixed column types."""
-    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", False) \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    df = reader.csv(paths).withColumn("source_file", F.col("_metadata.file_path"))
+    """CSV files of one table with their columns found by name, and each row's ``source_file``.
+
+    Spark takes the names of all files of one read from a single header, so files are grouped by
+    their own header (only its line is read to find it) and each group is read by itself. Known
+    tables get their fixed columns and types; a column that a file lacks is NULL.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in map(unquote, spark.read.text(paths).inputFiles()):
+        groups.setdefault(tuple(_csv(spark, [file]).columns), []).append(file)
+    parts = [_csv(spark, files).withColumn("source_file", F.col("_metadata.file_path"))
+             for files in groups.values()]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     schema = SCHEMAS.get(table)
     if schema is None:
         return df
@@ -208,17 +200,19 @@ def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
         paths = [f"{base}/{f['key']}" for f in items]
         keys = spark.createDataFrame([(f"{base}/{f['key']}", f["key"], f["dt"]) for f in items],
                                      "path string, source_key string, dt date")
-        if table == "weekly_patterns":
-            rows = read_weekly_layouts(spark, paths)
-        else:
-            rows = read_by_header(spark, paths, table)
-        rows = rows.withColumn("path", F.regexp_replace("source_file", "^file:(//)?", ""))
+        rows = read_by_header(spark, paths, table)
+        # File paths come percent-encoded; a plus sign stands for itself.
+        path = F.url_decode(F.replace(F.col("source_file"), F.lit("+"), F.lit("%2B")))
+        rows = rows.withColumn("path", F.regexp_replace(path, "^file:(//)?", ""))
         keys = keys.withColumn("path", F.regexp_replace("path", "^file:(//)?", ""))
-        landed = rows.join(keys, "path").drop("path", "source_file")
+        unknown = F.raise_error(F.concat(F.lit("no delivery is listed for "), F.col("source_file")))
+        landed = rows.join(keys, "path", "left") \
+            .withColumn("source_key", F.coalesce("source_key", unknown.cast("string"))) \
+            .drop("path", "source_file")
         code = AREA_CODES.get(table)
         if code:
             # Sorted files give tight row-group statistics for the products' code filters.
-            landed = landed.sortWithinPartitions(code)
+            landed = landed.sortWithinPartitions(*["dt"] * (table in PARTITIONED), code)
         target = f"{table_root.rstrip('/')}/{table}"
         if table in PARTITIONED:
             landed.write.mode("append").partitionBy("dt").parquet(target)

@@ -113,27 +113,15 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-# A table scanned as fewer partitions than this (and than the session's cores) is small enough
-# to spread cheaply; large tables scan as many partitions and are never repartitioned.
-SMALL_SCAN_PARTITIONS = 4
-# Tables under this size are not worth spreading.
-MIN_SPREAD_BYTES = 1 << 20
-
-
 class Tables:
     """Named tables under one root folder, read lazily as Parquet.
 
     A table is ``<root>/<name>.parquet`` (a file or a folder of part files) or ``<root>/<name>``.
-    With ``spread_small`` a local table that scans as one or a few partitions (a single row
-    group) has its rows spread round-robin over the session's cores, so that the per-row JSON
-    parsing of the products runs in parallel; filters and column pruning still reach the scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spread_small: bool = True,
-                 suffix: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, suffix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.spread_small = spread_small
         # ``suffix`` fixes the layout (".parquet" or "" for ``<root>/<name>/``); by default a
         # local root is looked up and a remote one uses ``<name>.parquet``.
         self.suffix = suffix
@@ -147,24 +135,7 @@ class Tables:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return self._spread(df) if self.spread_small else df
-
-    def _spread(self, df: DataFrame) -> DataFrame:
-        try:
-            cores = self.spark.sparkContext.defaultParallelism
-            parts = df.rdd.getNumPartitions()
-        except (AttributeError, NotImplementedError):
-            # Sessions without RDD access (Spark Connect) read the table as it is.
-            return df
-        if parts >= min(cores, SMALL_SCAN_PARTITIONS):
-            return df
-        files = [f[5:] if f.startswith("file:") else f for f in df.inputFiles()]
-        if not all(os.path.exists(f) for f in files):
-            return df
-        if sum(os.path.getsize(f) for f in files) < MIN_SPREAD_BYTES:
-            return df
-        return df.repartition(cores)
+        return self.spark.read.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -81,20 +81,3 @@ def test_sums_combine_before_each_shuffle(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")))
     # A partial aggregation feeds every grouped sum's exchange (map-side combine).
     assert "partial_sum" in text
-
-
-def test_only_small_single_group_tables_are_spread(spark, data_root):
-    import tempfile
-
-    def spread(table) -> bool:
-        return "RoundRobinPartitioning" in plan_text(table)
-
-    small = Tables(spark, os.path.join(data_root, "sf0.1"))
-    assert spread(small.weekly_patterns)
-    assert not spread(small.core_poi)  # under a megabyte: not worth a shuffle
-    out = tempfile.mkdtemp(prefix="footfall-test-")
-    small.table("weekly_patterns").repartition(8).write.parquet(f"{out}/weekly_patterns")
-    many = Tables(spark, out)
-    assert not spread(many.weekly_patterns)  # already scans as several partitions
-    assert not spread(Tables(spark, os.path.join(data_root, "sf0.1"), spread_small=False)
-                      .weekly_patterns)

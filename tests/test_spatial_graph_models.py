@@ -286,7 +286,7 @@ def test_forecasts_match_numpy_least_squares_on_test_tables(spark, data_root):
     epoch = date(1970, 1, 5)
     want = {}
     for place, rows in history.items():
-        recent = sorted(rows)[-12:]
+        recent = sorted(rows)
         last_week, last_visits = recent[-1]
         xs = np.array([(w - epoch).days / 7.0 for w, _ in recent])
         ys = np.array([float(v) for _, v in recent])
