@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from itertools import islice
 from string import punctuation
 
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 
 KNOWN_WORDS = 1_000_000
 WORD_END = "</w>"
-_SEPARATOR = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokenizer:
@@ -49,9 +48,6 @@ class WordTokenizer:
             self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) > KNOWN_WORDS:
-            # The words met first are the common ones.
-            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 8))
         parts = {}
         for word in words:
             stem = word.rstrip(punctuation)
@@ -76,15 +72,15 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; a NULL text has none."""
-        split = [[] if not t else self._whole(t) if _SEPARATOR.search(t) else t.split() for t in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        missing = {w for words, ids in zip(split, found) if None in ids
-                   for w, i in zip(words, ids) if i is None}
+        if len(self.known) > KNOWN_WORDS:
+            # The words met first are the common ones.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 8))
+        split = [[] if not t else self._whole(t) if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
+        # A set is compared with the dictionary itself, which looks up the set's words only.
+        missing = set().union(*split).difference(self.known)
         if missing:
             self._learn(missing)
-            found = [[self.known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids
-                     for words, ids in zip(split, found)]
-        return [b"".join(ids) for ids in found]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _LOADED: dict[str, WordTokenizer] = {}
