@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from footfall.functions.dates import BACKFILL_QUARTERS
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import (analytics, combine, graph, models, panel, places, quality, recipes,
-                            trips, visits)
+from footfall.plans import (analytics, combine, current, graph, models, panel, places, quality, recipes,
+                            reports, trips, visits)
 from footfall.session import work_dir
 from footfall.sinks import archives, publish
 from footfall.streaming import ingest, refresh
@@ -537,3 +537,64 @@ def delivery_quality(spark: SparkSession, root: str) -> DataFrame:
         "weekly_patterns": (t.weekly_patterns, quality.weekly_pattern_checks()),
         "social_distancing": (t.social_distancing, quality.distancing_checks()),
     })
+
+
+# ---- reports ----
+
+def named_daily_borough_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Daily borough visits per NAICS sector with the sector's name."""
+    t = Tables(spark, root)
+    return reports.named_daily_borough_visits(t.weekly_patterns, t.core_poi, t.naics_sector)
+
+
+def named_county_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly county trips with county and state names."""
+    t = Tables(spark, root)
+    return reports.named_county_trips(t.social_distancing, t.fips_to_county)
+
+
+def brand_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's share of its county's weekly visits."""
+    t = Tables(spark, root)
+    return reports.brand_market_share(t.weekly_patterns, t.brand_info)
+
+
+def monthly_visits_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly visits per county and sector from the monthly feed."""
+    t = Tables(spark, root)
+    return reports.monthly_visits_by_county(t.monthly_patterns, t.core_poi, t.naics_sector)
+
+
+def monthly_vs_weekly_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Where the monthly and the weekly feed report different visits."""
+    t = Tables(spark, root)
+    return reports.monthly_vs_weekly_visits(t.monthly_patterns, t.weekly_patterns)
+
+
+def place_closures(spark: SparkSession, root: str) -> DataFrame:
+    """When each place opened, shut and reopened."""
+    return reports.place_closures(Tables(spark, root).weekly_patterns)
+
+
+def zone_visitor_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Home counties of the weekly visitors to each city zone."""
+    t = Tables(spark, root)
+    return reports.zone_visitor_origins(t.weekly_patterns, t.core_poi, t.zones)
+
+
+def borough_recovery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visits, trips, stay-at-home share and residents per borough against 2019."""
+    t = Tables(spark, root)
+    return reports.borough_recovery_report(t.weekly_patterns, t.social_distancing, t.home_panel_summary)
+
+
+def current_place_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """The current row of each place and week: earlier deliveries as a table, the newest merged in."""
+    patterns = Tables(spark, root).weekly_patterns
+    path = work_dir(spark, "current_place_weeks")
+    newest = patterns.select(F.max("dt")).first()[0]
+    current.write_current(current.current_rows(patterns.where(F.col("dt") < newest)), path)
+    delivery = patterns.where(F.col("dt") == newest)
+    current.merge_delivery(spark, delivery, path)
+    return spark.read.schema(current.current_rows(delivery).schema).parquet(path).select(
+        "safegraph_place_id", "week_start", "dt", "raw_visit_counts", "visits_by_day", "poi_cbg", "first_dt")

@@ -28,9 +28,10 @@ def row_digest(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
-def distinct_rows(df: DataFrame, columns: list[str | Column]) -> DataFrame:
-    """The given columns of each distinct input row (exact repeats counted once)."""
-    return df.select(*columns, row_digest(df).alias("_row")).dropDuplicates().drop("_row")
+def distinct_rows(df: DataFrame, columns: list[str | Column], exclude: tuple[str, ...] = ()) -> DataFrame:
+    """The given columns of each distinct input row (exact repeats counted once); rows that differ
+    only in the ``exclude`` columns are repeats too."""
+    return df.select(*columns, row_digest(df, exclude).alias("_row")).dropDuplicates().drop("_row")
 
 
 def weekly_place_visits(patterns: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from footfall.session import build_session
 
 TABLES = ("weekly_patterns", "social_distancing", "home_panel_summary", "core_poi",
           "geo_supplement", "zones", "fips_to_state", "naics_sector", "naics_subsector",
-          "vendor_objects", "landed_objects")
+          "vendor_objects", "landed_objects", "monthly_patterns", "brand_info", "fips_to_county")
 
 
 @pytest.fixture(scope="session")

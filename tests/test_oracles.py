@@ -10,15 +10,15 @@ import os
 import pytest
 
 from footfall import jobs
-from footfall.plans import analytics_sql, places_sql, recipes, trips_sql, visits_sql
+from footfall.plans import analytics_sql, places_sql, recipes, reports_sql, trips_sql, visits_sql
 from footfall.sinks import sinks_sql
 from footfall.sources import deliveries_sql
 from footfall.streaming import streaming_sql
 
 from .conftest import assert_same_rows, duck
 
-SQL_MODULES = (visits_sql, trips_sql, places_sql, analytics_sql, deliveries_sql, sinks_sql,
-               streaming_sql)
+SQL_MODULES = (visits_sql, trips_sql, places_sql, analytics_sql, reports_sql, deliveries_sql,
+               sinks_sql, streaming_sql)
 
 CASES = {
     name.lower(): (getattr(jobs, name.lower()), getattr(module, name))
