@@ -8,6 +8,7 @@ detection inside a span that an earlier rule holds is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,12 +41,32 @@ def resolve(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int,
     """Drop detections (rank, start, end, label) inside the span of one with a smaller rank, or of
     a longer one of the same rank."""
     kept: list[tuple[int, int, int, str]] = []
+    # Kept spans that lie in no other kept span: both their starts and their ends ascend, so the
+    # last one that starts at or before a detection is the one that reaches furthest.
+    starts: list[int] = []
+    ends: list[int] = []
     for one in sorted(found, key=lambda x: (x[0], x[1] - x[2], x[1])):
-        if not any(k[1] <= one[1] and one[2] <= k[2] for k in kept):
-            kept.append(one)
+        _, start, end, _ = one
+        at = bisect_right(starts, start)
+        if at and ends[at - 1] >= end:
+            continue
+        kept.append(one)
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:last] = [start]
+        ends[first:last] = [end]
     return sorted(kept, key=lambda x: x[1:3])
 
 
+def word_places(joined: str, at: list[int]) -> dict[int, int]:
+    """The number of spaces before each character position, counted in one pass over the text."""
+    places, last, n = {}, 0, 0
+    for position in sorted(set(at)):
+        n += joined.count(" ", last, position)
+        places[position] = n
+        last = position
+    return places
+
+
 def detect(text: str, rules: dict[str, list[tuple[int, str, re.Pattern]]]) -> dict:
     """The counts, labels and detected spans (word positions, end exclusive) of one text."""
     words = text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
@@ -54,13 +75,15 @@ def detect(text: str, rules: dict[str, list[tuple[int, str, re.Pattern]]]) -> di
     for phrase, label in PHRASES.items():
         at = joined.find(f" {phrase} ")
         while at >= 0:
-            starts.append(joined.count(" ", 0, at))
+            starts.append(at)
             base.add(label)
             at = joined.find(f" {phrase} ", at + 1)
     found = [(rank, m.start(), m.end(), label) for keyword, group in rules.items() if keyword in joined
              for rank, label, expression in group for m in expression.finditer(joined)]
-    spans = [{"label": label, "first": joined.count(" ", 0, a), "end": joined.count(" ", 0, b)}
-             for _, a, b, label in resolve(found)]
+    detected = resolve(found)
+    places = word_places(joined, starts + [x for _, a, b, _ in detected for x in (a, b)])
+    starts = [places[at] for at in starts]
+    spans = [{"label": label, "first": places[a], "end": places[b]} for _, a, b, label in detected]
     labels = base | {s["label"] for s in spans}
     covered = len({w for s in spans for w in range(s["first"], s["end"])})
     # Long wording is stronger evidence than a name: ten matched words count as certain.
