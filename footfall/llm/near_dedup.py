@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from footfall.llm.words import mix, shingle_sets, text_blocks
 from footfall.plans.graph import connected_components
 
 BAND_GROWTH = 1.4
-LOWEST = 16
+LOWEST = 24
 SKETCH_WORDS = 8
 MISS = 1e-9
 SUMMARY = "n_shingles int, set_a long, set_b long, lowest array<long>"
@@ -57,6 +58,21 @@ def summaries(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(summarise, f"doc_id {kind}, {SUMMARY}")
 
 
+def least_shared(percent: int) -> int:
+    """How many of its ``LOWEST`` hashes a set shares with any similar one, but for ``MISS``.
+
+    Each of the lowest hashes of two sets' union is in both with the probability of their
+    similarity, and then it is among the lowest of both.
+    """
+    p, n, missed = percent / 100, 0, 0.0
+    while n < LOWEST:
+        missed += comb(LOWEST, n) * p**n * (1 - p)**(LOWEST - n)
+        if missed > MISS:
+            break
+        n += 1
+    return n
+
+
 def _missed(blocks: int, differences: int, common: int) -> float:
     """Chance that every block without a difference is empty, for hashed elements."""
     hit = np.zeros(blocks + 1)
@@ -152,19 +168,23 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     ``100 * intersection >= percent * union``. Returns one row per input row: doc_id, n_shingles,
     component_id (the smallest doc_id reachable by links, itself included). A NULL or empty text
     has an empty set and no link; a NULL doc_id has no link and a NULL component. Rows that share a
-    doc_id are one document. doc_id must be an integer.
+    doc_id are one document. doc_id must be an integer. ``percent`` is 60 or more: less similar
+    texts may share none of the hashes that candidates are chosen by.
     """
     sets = stored(summaries(docs, words), "shingle-sets")
     linked = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     # Equal sets are one node, named by its smallest document.
-    nodes = stored(linked.groupBy("set_a", "set_b").agg(F.min("doc_id").cast("long").alias("node")), "set-nodes")
-
-    # Only sets that share one of their lowest hashes with another set can have a near duplicate:
-    # similar sets share each of them with the probability of the similarity.
-    low = linked.select("set_a", "set_b", F.explode("lowest").alias("low"))
-    shared = low.groupBy("low").agg(F.min("set_a").alias("x"), F.max("set_a").alias("y")).where("x < y")
-    suspects = low.join(shared, "low", "left_semi").select("set_a", "set_b").distinct() \
-        .join(nodes, ["set_a", "set_b"]).select("node").distinct()
+    nodes = stored(linked.groupBy("set_a", "set_b").agg(
+        F.min("doc_id").cast("long").alias("node"), F.any_value("n_shingles").alias("n"),
+        F.any_value("lowest").alias("lowest")), "set-nodes")
+
+    # Only a set that shares enough of its lowest hashes with others can have a near duplicate. Sets
+    # with fewer hashes than that list them all, and share the part that the similarity asks for.
+    low = nodes.select("node", "n", F.explode("lowest").alias("low"))
+    shared = low.groupBy("low").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
+    enough = F.least(F.lit(max(1, least_shared(percent))), F.ceil(F.col("n") * percent / 100))
+    suspects = low.join(shared, "low", "left_semi").groupBy("node", "n").count() \
+        .where(F.col("count") >= enough).select("node").distinct()
     corpus = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
                     .join(stored(suspects, "set-suspects"), "node"), "near-corpus")
 
@@ -172,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     keys = sketched.select("node", F.explode("keys").alias("key"))
     leaders = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")) \
         .where("leader < last").select("key", "leader")
-    shared_keys = keys.join(leaders, "key")
+    shared_keys = stored(keys.join(leaders, "key"), "shared-keys")
     # First each node is compared with the leader it shares most keys with, which settles groups
     # of many near copies with one comparison for each member.
     stars = shared_keys.where("node != leader").groupBy("node", "leader").agg(F.count("*").alias("n")) \
@@ -200,6 +220,6 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     more = stored(similar(stored(pairs, "near-pairs"), corpus, words, percent), "more-links")
     components = stored(connected_components(links.union(more)), "near-components")
-    return sets.join(nodes, ["set_a", "set_b"], "left").join(components, "node", "left").select(
+    return sets.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left").join(components, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id"))
