@@ -5,12 +5,15 @@
     python -m footfall backfill PRODUCT --root ROOT --out PATH [--first 2019Q1 --last 2020Q3]
     python -m footfall sql FILE.sql --root ROOT --out PATH [--partition-by COLUMN]
     python -m footfall schedule --root ROOT --out FOLDER (--quarter 2020Q3 | --to-date)
+    python -m footfall sync --root ROOT --source FEEDS --out FOLDER
 
 ``run`` writes a job's whole-history result as one table. ``quarter`` computes a period product
 for one quarter (strict bounds unless ``--closed both``) or for the current quarter to date, and
 replaces only that quarter of the published table. ``backfill`` recomputes many quarters of a
 product in one job and replaces exactly those quarters. ``schedule`` runs ``quarter`` for every
-period product, each under ``FOLDER/<product>``.
+period product, each under ``FOLDER/<product>``. ``sync`` lands every vendor file that ROOT's
+``vendor_objects`` lists and its ``landed_objects`` does not, from under FEEDS into the tables under
+FOLDER, and registers their partitions; a second run lands nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from footfall.operators.quarters import tag_quarters
 from footfall.plans import places, recipes, trips, visits
 from footfall.session import build_session
 from footfall.sinks import archives, publish
+from footfall.sources import deliveries
 from footfall.sources.tables import Tables
 
 Period = Callable[[Tables, date, date, str], DataFrame]
@@ -99,14 +103,18 @@ BACKFILLS: dict[str, Callable[[Tables, list[str]], DataFrame]] = {
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("run", "quarter", "backfill", "sql", "schedule"):
+    for name in ("run", "quarter", "backfill", "sql", "schedule", "sync"):
         p = sub.add_parser(name)
-        if name != "schedule":
+        if name == "sync":
+            p.add_argument("--source", required=True, help="folder that the listed keys are relative to")
+        elif name != "schedule":
             p.add_argument("name", help="a job or product name; for sql, a file of SQL text")
         p.add_argument("--root", required=True, help="folder of the input tables")
         p.add_argument("--out", required=True, help="published table path")
-        p.add_argument("--format", default="parquet", choices=["parquet", "csv", "zip"],
-                       help="zip: one single-member CSV archive per quarter (quarter, backfill)")
+        if name != "sync":
+            formats = ["parquet", "csv"] + ["zip"] * (name in ("quarter", "backfill"))
+            p.add_argument("--format", default="parquet", choices=formats,
+                           help="zip: one single-member CSV archive per quarter")
         p.add_argument("--master", default=None)
         if name in ("quarter", "schedule"):
             p.add_argument("--quarter", help="like 2020Q3")
@@ -145,6 +153,10 @@ def execute(spark, args: argparse.Namespace) -> None:
                                    sort_by=SINGLE_FILE_PRODUCTS[args.name])
         else:
             publish.publish(df, args.out, fmt=args.format)
+    elif args.command == "sync":
+        landed = deliveries.sync_all(spark, t.vendor_objects, t.landed_objects, args.source, args.out)
+        for table, files in landed.items():
+            print(f"{table}: {files} files landed")
     elif args.command == "sql":
         with open(args.name, encoding="utf-8") as fh:
             text = fh.read()

@@ -9,6 +9,7 @@ destination only the smallest source key is loaded.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -22,6 +23,18 @@ from footfall.sources.tables import PARTITIONED, SCHEMAS
 ROUTE_COLUMNS = ["feed", "key", "table_name", "dt", "target"]
 # Place snapshots delivered in this folder are a known bad delivery and are never loaded.
 EXCLUDED_PLACE_FOLDER = "2020/11/06/11/"
+# The feeds that deliver each table.
+TABLE_FEEDS = {
+    "weekly_patterns": ["weekly_backfill", "weekly_current"],
+    "social_distancing": ["social_distancing"],
+    "home_panel_summary": ["panel_backfill", "panel_current"],
+    "monthly_patterns": ["monthly_patterns"],
+    "core_poi": ["core_places"],
+    "brand_info": ["core_places"],
+    "geo_supplement": ["geo_supplement"],
+}
+# Headers read at the same time, each by a Spark task of its own.
+HEADERS_AT_ONCE = 16
 # The block-group column each landed table is filtered on by area.
 AREA_CODES = {"weekly_patterns": "poi_cbg", "social_distancing": "origin_census_block_group",
               "home_panel_summary": "census_block_group"}
@@ -142,8 +155,10 @@ def read_by_header(spark: SparkSession, paths: list[str], table: str) -> DataFra
     tables get their fixed columns and types; a column that a file lacks is NULL.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for file in map(unquote, spark.read.text(paths).inputFiles()):
-        groups.setdefault(tuple(_csv(spark, [file]).columns), []).append(file)
+    files = [unquote(file) for file in spark.read.text(paths).inputFiles()]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(lambda file: tuple(_csv(spark, [file]).columns), files)):
+            groups.setdefault(header, []).append(file)
     parts = [_csv(spark, files).withColumn("source_file", F.col("_metadata.file_path"))
              for files in groups.values()]
     df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -234,6 +249,13 @@ def sync_table(spark: SparkSession, listing: DataFrame, landed: DataFrame, feeds
     return count
 
 
+def sync_all(spark: SparkSession, listing: DataFrame, landed: DataFrame, source_root: str,
+             table_root: str, database: str = "default") -> dict[str, int]:
+    """Land the pending deliveries of every feed; returns the number of files landed per table."""
+    return {table: sync_table(spark, listing, landed, feeds, table, source_root, table_root, database)
+            for table, feeds in TABLE_FEEDS.items()}
+
+
 def register_landed(spark: SparkSession, table_root: str, table: str,
                     database: str = "default") -> None:
     """Register a landed table and its partitions whenever it holds data.

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from footfall import cli
 from footfall.functions.packed import count_array, count_map
 from footfall.plans.analytics import place_week_over_week
 from footfall.plans.graph import connected_components
@@ -26,6 +27,27 @@ def test_files_land_by_their_own_header(spark, tmp_path):
     assert land_pending(spark, pending, str(feed), str(tmp_path / "landed")) == 0
 
 
+def test_sync_command_lands_every_feed_once(spark, tmp_path, capsys):
+    keys = {"core_places": "2020/08/brand_info.csv", "panel_backfill": "main/2020-01-06-home-panel.csv"}
+    texts = ["brand_id,brand_name\nb1,Alpha\n", "census_block_group,number_devices_residing\n360610001001,7\n"]
+    for key, text in zip(keys.values(), texts):
+        (tmp_path / "feeds" / key).parent.mkdir(parents=True)
+        (tmp_path / "feeds" / key).write_text(text)
+    listing = spark.createDataFrame(list(keys.items()), "feed string, key string") \
+        .selectExpr("*", "1L size", "timestamp_ntz'2020-08-02' last_modified")
+    listing.write.parquet(str(tmp_path / "vendor_objects.parquet"))
+    listing.drop("feed").limit(0).write.parquet(str(tmp_path / "landed_objects.parquet"))
+    command = ["sync", "--root", str(tmp_path), "--source", str(tmp_path / "feeds"), "--out", str(tmp_path / "tables")]
+    for files in (1, 0):
+        cli.execute(spark, cli.parse_args(command))
+        printed = capsys.readouterr().out
+        assert f"brand_info: {files} files" in printed and f"home_panel_summary: {files} files" in printed
+    row, = spark.read.parquet(str(tmp_path / "tables/home_panel_summary")).collect()
+    assert (row["census_block_group"], row["number_devices_residing"], row["dt"]) == ("360610001001", 7, date(2020, 1, 6))
+    spark.sql("DROP TABLE home_panel_summary")
+    spark.sql("DROP TABLE brand_info")
+
+
 def test_cells_with_trailing_text_are_unreadable(spark):
     cells = {"[1,2]": ([1, 2], None), "[1,2]x": (None, None), "[1]]": (None, None), "[1,2],[3]": (None, None),
              ' {"a":4} ': (None, {"a": 4}), '{"a":1}x': (None, None), '{"a":1}}': (None, None),
