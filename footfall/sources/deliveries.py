@@ -143,7 +143,8 @@ def read_weekly_layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False) \
+    # Cells may hold line breaks. Compressed files are read whole by one task in any case.
+    return spark.read.option("multiLine", True).option("header", True).option("escape", '"').option("inferSchema", False) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths)
 
 

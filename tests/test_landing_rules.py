@@ -16,14 +16,14 @@ from footfall.sources.deliveries import land_pending
 def test_files_land_by_their_own_header(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
-    (feed / "one file+1.csv").write_text("brand_id,brand_name\nb1,Alpha\n")
+    (feed / "one file+1.csv").write_text('brand_id,brand_name\nb1,"Al\n""pha\\, "\n')
     (feed / "two.csv").write_text("brand_name,brand_id\nBeta,b2\n")
     day = date(2020, 1, 6)
     pending = spark.createDataFrame([("one file+1.csv", "brand_info", day), ("two.csv", "brand_info", day)],
                                     "key string, table_name string, dt date")
     assert land_pending(spark, pending, str(feed), str(tmp_path / "landed")) == 2
     rows = spark.read.parquet(str(tmp_path / "landed/brand_info")).select("brand_id", "brand_name", "source_key").collect()
-    assert sorted(map(tuple, rows)) == [("b1", "Alpha", "one file+1.csv"), ("b2", "Beta", "two.csv")]
+    assert sorted(map(tuple, rows)) == [("b1", 'Al\n"pha\\, ', "one file+1.csv"), ("b2", "Beta", "two.csv")]
     assert land_pending(spark, pending, str(feed), str(tmp_path / "landed")) == 0
 
 
