@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import (chat, decontaminate, exact_dedup, language_id, language_model, licenses, near_dedup,
                           packing, repeats, shards)
+from footfall.session import work_dir
 
 LANGUAGE_FOLDS = 5
 MODEL_FOLDS = 7
@@ -62,8 +63,10 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's tokens as fixed-size records in training order."""
-    return shards.training_order(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+    """Write every document's tokens in training order as shard files of fixed-size records, in a new
+    folder under the checkpoint folder; returns one row for each file."""
+    ordered = shards.training_order(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+    return shards.write_shards(ordered, work_dir(spark, "training-shards"))
 
 
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:

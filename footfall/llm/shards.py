@@ -7,6 +7,7 @@ and resumes anywhere with a sequential read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -84,7 +85,8 @@ def training_order(docs: DataFrame, tokenizer_file: str, length: int = 2048, key
     """Every token sequence at its place in the training order.
 
     Returns slot (0 to n-1, each once), shard, byte_offset (within the shard), n_tokens and tokens;
-    each partition holds whole shards in slot order. NULL and empty texts are the end id alone.
+    each partition holds a range of whole shards in slot order, with ``spark.sql.shuffle.partitions``
+    ranges at most. NULL and empty texts are the end id alone.
     """
     cut = stored(token_sequences(docs, tokenizer_file, length), "token-sequences")
     parts = cut.groupBy("part").agg(F.count("*").alias("n"))
@@ -96,51 +98,63 @@ def training_order(docs: DataFrame, tokenizer_file: str, length: int = 2048, key
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), n, key))
 
-    record = 2 * length
-    return cut.join(first, "part").select(slot(F.col("first") + F.col("place")).alias("slot"), "n_tokens", "tokens") \
+    record, n_shards = 2 * length, max(1, -(-n // per_shard))
+    ranges = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # One row for each input partition: sent to the tasks, so that the tokens are shuffled only once.
+    return cut.join(F.broadcast(first), "part").select(slot(F.col("first") + F.col("place")).alias("slot"), "n_tokens", "tokens") \
         .select("slot", F.floor(F.col("slot") / per_shard).alias("shard"),
                 (F.col("slot") % per_shard * record).alias("byte_offset"), "n_tokens", "tokens") \
-        .repartition("shard").sortWithinPartitions("slot")
+        .repartitionById(ranges, F.floor(F.col("shard") * ranges / n_shards).cast("int")).sortWithinPartitions("slot")
 
 
 def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder given as a path or URI, and the folder's path there."""
+    if re.match(r"[A-Za-z][\w+.-]*:/", folder):
+        return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", re.sub(r"^file:/(?!/)", "file:///", folder)))
+    return fs.LocalFileSystem(), folder
+
+
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
     """Write each shard of :func:`training_order` as one file of fixed-size records.
 
     ``folder`` is a path or URI that every executor reaches. A shard appears under its name only
-    when complete, so a repeated task replaces it whole. Returns shard, n_sequences, n_bytes.
+    when complete, so a repeated task replaces it whole. Returns shard, path, n_sequences, n_tokens
+    (without padding) and n_bytes.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        system, root = file_system(folder)
         system.create_dir(root, recursive=True)
-        out, draft, current, rows, size = None, "", None, 0, 0
+        out, draft, current, rows, ids, size = None, "", None, 0, 0, 0
 
         def finish() -> pa.RecordBatch:
             out.close()
             system.move(draft, f"{root}/{shard_name(current)}")
-            return pa.RecordBatch.from_pydict({"shard": [current], "n_sequences": [rows], "n_bytes": [size]})
+            return pa.RecordBatch.from_pydict({
+                "shard": [current], "path": [f"{folder}/{shard_name(current)}"], "n_sequences": [rows],
+                "n_tokens": [ids], "n_bytes": [size]})
 
         for batch in batches:
-            for shard, tokens in zip(batch["shard"].to_pylist(), batch["tokens"].to_pylist()):
+            for shard, n, tokens in zip(*(batch[c].to_pylist() for c in ("shard", "n_tokens", "tokens"))):
                 if shard != current:
                     if out is not None:
                         yield finish()
-                    draft, current, rows, size = f"{root}/.{uuid.uuid4().hex}", shard, 0, 0
+                    draft, current, rows, ids, size = f"{root}/.{uuid.uuid4().hex}", shard, 0, 0, 0
                     out = system.open_output_stream(draft)
                 out.write(tokens)
-                rows, size = rows + 1, size + len(tokens)
+                rows, ids, size = rows + 1, ids + n, size + len(tokens)
         if out is not None:
             yield finish()
-    return stored(ordered.select("shard", "tokens").mapInArrow(
-        write, "shard long, n_sequences long, n_bytes long"), "shard-manifest")
+    return stored(ordered.select("shard", "n_tokens", "tokens").mapInArrow(
+        write, "shard long, path string, n_sequences long, n_tokens long, n_bytes long"), "shard-manifest")
 
 
 def read_sequences(folder: str, first_slot: int, n: int, length: int = 2048, per_shard: int = 4096) -> np.ndarray:
     """Up to ``n`` sequences from ``first_slot`` on, in training order, as rows of ids."""
-    system, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+    system, root = file_system(folder)
     found, record = [], 2 * length
     while n > 0:
         shard, place = divmod(first_slot, per_shard)

@@ -11,8 +11,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from footfall.llm import (chat, decontaminate, exact_dedup, language_id, language_model, licenses, near_dedup,
-                          packing, repeats, shards)
+from footfall.llm import (chat, decontaminate, exact_dedup, jobs, language_id, language_model, licenses,
+                          near_dedup, packing, repeats, shards)
 
 SCHEMA = "doc_id long, text string, lang string, key string, bytes string, n long, node string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -127,6 +127,22 @@ def test_training_order_round_trip(docs, nothing, texts, tmp_path):
     assert shards.training_order(nothing, BPE).count() == 0
 
 
+def test_training_shards_are_written(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    written = jobs.training_shards(spark, str(tmp_path)).collect()
+    folder = written[0]["path"].rsplit("/", 1)[0]
+    read = shards.read_sequences(folder, 0, 10_000)
+    assert len(read) == sum(r["n_sequences"] for r in written) > 0
+    assert (read == shards.END_ID).sum() >= docs.count()
+
+
+def test_partitions_hold_ranges_of_shards(docs):
+    ordered = shards.training_order(docs, BPE, length=64, per_shard=10)
+    parts = [[r["slot"] for r in p] for p in ordered.rdd.glom().collect() if p]
+    assert len(parts) > 1 and sum(parts, []) == list(range(sum(map(len, parts))))
+    assert all(p[0] % 10 == 0 for p in parts)
+
+
 def test_languages_held_out(spark, nothing):
     # Two invented languages with their own syllables.
     kinds = {"aa": "ba ke li mo nu", "bb": "sch ung eit ich ver"}
