@@ -28,60 +28,13 @@ from pyspark.sql import functions as F
 from footfall import jobs
 from footfall.functions.dates import quarter_bounds, quarter_of, quarters_between
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import places, recipes, trips, visits
+from footfall.plans import recipes, trips, visits
+from footfall.plans.periods import PERIOD_PRODUCTS
 from footfall.session import build_session
 from footfall.sinks import archives, publish
 from footfall.sources import deliveries
 from footfall.sources.tables import Tables
 
-Period = Callable[[Tables, date, date, str], DataFrame]
-
-# Period products: how to compute one period, and the published sort order.
-PERIOD_PRODUCTS: dict[str, tuple[Period, list[str]]] = {
-    "daily_nyc_poivisits": (
-        lambda t, s, e, c: visits.daily_nyc_poivisits(t.weekly_patterns, t.core_poi, s, e, closed=c),
-        ["date", "poi_cbg"]),
-    "daily_borough_poivisits_by_sector": (
-        lambda t, s, e, c: visits.daily_visits_by_industry(t.weekly_patterns, t.core_poi, s, e, 2,
-                                                           closed=c),
-        ["date", "borocode"]),
-    "daily_borough_poivisits_by_subsector": (
-        lambda t, s, e, c: visits.daily_visits_by_industry(t.weekly_patterns, t.core_poi, s, e, 3,
-                                                           closed=c),
-        ["date", "borocode"]),
-    "daily_zip_poivisits_by_sector": (
-        lambda t, s, e, c: visits.daily_visits_by_industry(t.weekly_patterns, t.core_poi, s, e, 2,
-                                                           by_zip=True, closed=c),
-        ["date", "borocode", "zipcode"]),
-    "daily_zip_poivisits_by_subsector": (
-        lambda t, s, e, c: visits.daily_visits_by_industry(t.weekly_patterns, t.core_poi, s, e, 3,
-                                                           by_zip=True, closed=c),
-        ["date", "borocode", "zipcode"]),
-    "weekly_nyc_poivisits": (
-        lambda t, s, e, c: visits.weekly_nyc_poivisits(t.weekly_patterns, t.core_poi, s, e, closed=c),
-        ["year_week", "poi_cbg"]),
-    "ops_weekly_nyc_poivisits": (
-        lambda t, s, e, c: visits.ops_weekly_nyc_poivisits(t.weekly_patterns, s, e, closed=c),
-        ["year_week", "poi_cbg"]),
-    "weekly_nyc_poivisits_by_visitor_home_cbg": (
-        lambda t, s, e, c: visits.weekly_nyc_poivisits_by_visitor_home_cbg(t.weekly_patterns, s, e,
-                                                                           closed=c),
-        []),
-    "weekly_county_trips": (
-        lambda t, s, e, c: trips.weekly_county_trips(t.social_distancing, s, e, closed=c),
-        ["year_week", "fips_county_origin", "fips_county_destination"]),
-    "weekly_state_trips": (
-        lambda t, s, e, c: trips.weekly_state_trips(t.social_distancing, s, e, closed=c),
-        ["year_week", "origin", "destination"]),
-    "weekly_borough_trips": (
-        lambda t, s, e, c: trips.weekly_borough_trips(t.social_distancing, s, e, closed=c),
-        ["year_week", "origin_borough", "destination_borough"]),
-    "zone_weekly_visits": (
-        lambda t, s, e, c: places.zone_weekly_visits(t.weekly_patterns, t.core_poi, t.zones, s, e,
-                                                     closed=c),
-        ["zonename", "year_week"]),
-}
-
 # Products published as one file, with their sort order.
 SINGLE_FILE_PRODUCTS: dict[str, list[str]] = {
     "poi_info": [],

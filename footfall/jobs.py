@@ -8,17 +8,18 @@ delivery history here; call the functions in ``footfall.plans`` directly for one
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.dates import BACKFILL_QUARTERS
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import (analytics, combine, current, graph, models, panel, places, quality, recipes,
-                            reports, trips, visits)
+from footfall.plans import (analytics, combine, current, graph, models, panel, periods, places, quality,
+                            recipes, reports, trips, visits)
 from footfall.session import work_dir
 from footfall.sinks import archives, publish
 from footfall.streaming import ingest, refresh
@@ -407,22 +408,36 @@ COUNTY_TRIPS_SCHEMA = T.StructType([
     T.StructField("all_trips", T.LongType())])
 
 
+ARCHIVES_SCHEMA = "product string, quarter string, path string, rows bigint"
+ARCHIVES_AT_ONCE = 4
+
+
+def _export_product(spark: SparkSession, root: str, folder: str, product: str, quarters: list[str]) -> list[Row]:
+    """Write a product's archives of these quarters; one row for each."""
+    rows, order = periods.quarterly(Tables(spark, root), product, quarters)
+    return archives.export_archives(rows, f"{folder}/{product}", product, order) \
+        .select(F.lit(product).alias("product"), "*").collect()
+
+
 def export_quarter_archives(spark: SparkSession, root: str) -> DataFrame:
-    """One sorted single-member CSV archive per quarter of weekly county trips 2019Q1-2020Q3.
+    """One sorted single-member CSV archive for each product with periods or days and each quarter
+    2019Q1-2020Q3 that has rows.
 
-    Returns one row per archive (quarter, path, rows); evaluating it writes the archives.
+    Writes the archives and returns one row for each (product, quarter, path, rows). A period product
+    is exported quarter by quarter, which keeps every plan small.
     """
-    folder = f"{work_dir(spark, 'export_quarter_archives')}/weekly_county_trips"
-    result = trips.backfill_weekly_county_trips(Tables(spark, root).social_distancing,
-                                                BACKFILL_QUARTERS)
-    return archives.export_archives(result, folder, "weekly_county_trips",
-                                    ["year_week", "fips_county_origin", "fips_county_destination"])
+    folder = work_dir(spark, "export_quarter_archives")
+    parts = [(p, [q]) for p in periods.PERIOD_PRODUCTS for q in BACKFILL_QUARTERS] \
+        + [(p, BACKFILL_QUARTERS) for p in periods.DATED_PRODUCTS]
+    with ThreadPoolExecutor(ARCHIVES_AT_ONCE) as pool:
+        written = pool.map(lambda part: _export_product(spark, root, folder, *part), parts)
+        return spark.createDataFrame([tuple(r) for rows in written for r in rows], ARCHIVES_SCHEMA)
 
 
 def read_published_archives(spark: SparkSession, root: str) -> DataFrame:
     """Weekly county trips exported as quarterly archives, read back into one table."""
-    exported = export_quarter_archives(spark, root)
-    written = exported.collect()
+    written = _export_product(spark, root, work_dir(spark, "read_published_archives"), "weekly_county_trips",
+                              BACKFILL_QUARTERS)
     if not written:
         return spark.createDataFrame([], COUNTY_TRIPS_SCHEMA)
     folder = written[0]["path"].rsplit("/", 1)[0]

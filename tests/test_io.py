@@ -5,9 +5,13 @@ Every delivered file, key and row here is made up for the tests.
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
 import os
+import re
 import tempfile
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -329,3 +333,22 @@ def test_archives_through_a_filesystem_uri(spark):
                            T.StructField("trips", T.LongType())])
     back = archives.read_archives(spark, f"{folder}/*.csv.zip", schema)
     assert sorted(map(tuple, back.collect())) == [("2019-02", 5), ("2019-15", 7)]
+
+
+def test_every_product_is_archived_by_quarter(spark, data_root):
+    from footfall import jobs
+    from footfall.plans.periods import PERIOD_PRODUCTS
+
+    root = os.path.join(data_root, "sf0.01")
+    found = jobs.export_quarter_archives(spark, root).collect()
+    # These tables hold no trips that start in the city, so one product has no rows.
+    expected = {"weekly_nyc_summary", "weekly_nyc_borough_summary", *PERIOD_PRODUCTS} - {"weekly_borough_trips"}
+    assert jobs.weekly_borough_trips(spark, root).isEmpty()
+    assert expected <= {r["product"] for r in found}
+    assert len({(r["product"], r["quarter"]) for r in found}) == len(found)
+    one = next(r for r in found if r["product"] == "weekly_nyc_poivisits")
+    with zipfile.ZipFile(re.sub("^file:(//)?", "", one["path"])) as archive:
+        rows = list(csv.DictReader(io.TextIOWrapper(archive.open(archive.namelist()[0]), "utf-8")))
+    assert len(rows) == one["rows"] > 0
+    keys = [(r["year_week"], r["poi_cbg"]) for r in rows]
+    assert keys == sorted(keys)
