@@ -22,8 +22,11 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without any letter."""
+    """Drop documents in no known language: those without any letter. If no text has a label, there
+    are no languages to tell apart and only that rule applies."""
     model = language_id.fit(docs, vocabulary("piece_bpe_32k.model"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
     return keep_rows(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
 

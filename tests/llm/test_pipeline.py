@@ -26,3 +26,10 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     assert len(set(near) & {0, 1, 2, 3, 4, 5, 6}) == 1
     assert set(near) - set(clean) == {100} and None in clean
     assert corpus_pipeline.run(spark, root).select("doc_id").distinct().count() == len(set(clean))
+
+
+def test_documents_without_labels_stay(spark, tmp_path):
+    made = [(1, prose(1, 40)), (2, "été"), (3, None), (4, ""), (5, "12 % !")]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in made], SCHEMA)
+    kept = corpus_pipeline.identify_languages(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
