@@ -195,13 +195,15 @@ def test_contained_items(spark, docs, texts):
              (5, None), (6, " ".join(item[20:40]) + " " + prose(11, 20)), (1, " ".join(item[20:60]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
 
-    def shingles(t):
+    def shingles(t, n):
         w = re.findall(r"[^\W_]+", (t or "").lower())
-        return {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
-    want = {(d, i) for d, t in texts.items() for i, q in items if shingles(q)
-            and len(shingles(t) & shingles(q)) >= 0.8 * len(shingles(q))}
+        return {tuple(w[k:k + n]) for k in range(len(w) - n + 1)}
+    # An item of fewer than five words is one shingle of its own length.
+    size = {q: min(5, len((q or "").split())) for _, q in items}
+    want = {(d, i) for d, t in texts.items() for i, q in items if q
+            and len(shingles(t, size[q]) & shingles(q, size[q])) >= 0.8 * len(shingles(q, size[q]))}
     got = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_contained(docs, benchmark).collect()}
-    assert got == want and {i for _, i in want} == {1, 2}
+    assert got == want and {i for _, i in want} == {1, 2, 4}
 
 
 def test_exact_duplicates(docs, nothing, texts):
