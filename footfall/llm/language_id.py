@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START = "▁"
-LONGEST_PIECE = 10
 LONGEST_WORD = 32
 KNOWN_WORDS = 300_000
 ROWS = 256
@@ -61,6 +60,7 @@ class LanguageModel:
 
     def __init__(self, counts: dict[tuple[str, str], int], pieces: list[str], smoothing: float = 0.1):
         self.languages = sorted({lang for lang, _ in counts})
+        self.longest = max(map(len, pieces))
         place = {p: i for i, p in enumerate(pieces)}
         table = np.full((len(pieces), len(self.languages)), float(smoothing))
         for (lang, piece), n in counts.items():
@@ -84,7 +84,7 @@ class LanguageModel:
             forward = np.zeros((length + 1, len(rows), len(self.languages)))
             forward[0] = 1.0
             for start in range(length):
-                hashes = _hash(codes[:, start:start + LONGEST_PIECE])
+                hashes = _hash(codes[:, start:start + self.longest])
                 for j in range(hashes.shape[1]):
                     at = np.searchsorted(self.keys[:-1], hashes[:, j])
                     hit = self.keys[at] == hashes[:, j]
@@ -124,7 +124,7 @@ def fit(docs: DataFrame, model_file: str, per_language: int = 1000) -> LanguageM
     vocabulary = SentencePieceProcessor(model_file=model_file)
     pieces = {vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())
               if not vocabulary.is_control(i) and not vocabulary.is_byte(i) and not vocabulary.is_unknown(i)}
-    pieces = sorted(p for p in pieces if p == p.lower() and len(p) <= LONGEST_PIECE)
+    pieces = sorted(p for p in pieces if p == p.lower())
     known = set(pieces)
     rows = count_pieces(training_sample(docs, per_language), model_file).collect()
     if not rows:

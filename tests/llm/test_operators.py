@@ -163,6 +163,12 @@ def test_all_segmentations_are_summed():
     assert math.exp(model.word_scores(["ab"])[0, 0]) == pytest.approx(0.2 * 0.3 + 0.5)
 
 
+def test_long_pieces_count():
+    piece = "▁" + "abcdefghijklmno"
+    model = language_id.LanguageModel({("l", piece): 1, ("l", "b"): 1}, ["b", piece], smoothing=0)
+    assert math.exp(model.word_scores([piece[1:]])[0, 0]) == pytest.approx(0.5)
+
+
 def test_chat_keeps_maximal_conversations(spark):
     # Invented turns: conversation 1 is a prefix of 2, 3 repeats 2, 4 only starts alike.
     said = {1: "ab", 2: "abc", 3: "abc", 4: "ax", 5: "b", None: "z"}
