@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import (chat, decontaminate, exact_dedup, language_id, language_model, licenses, near_dedup,
-                          packing, repeats, shards)
+from footfall.llm import (chat, decontaminate, exact_dedup, language_id, language_model, licenses, manifest,
+                          near_dedup, packing, repeats, shards)
 from footfall.session import work_dir
 
 LANGUAGE_FOLDS = 5
@@ -80,3 +80,12 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without the long strings that occur elsewhere."""
     return repeats.remove_repeats(table(spark, root, "documents"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in the manifest, checked against a copy whose documents with an even
+    checksum of their id have lost their line breaks."""
+    docs = table(spark, root, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    return manifest.prove(docs, "doc_id", "source", ["doc_id", "source", "lang", "n_chars", "text"], {
+        "text": F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))})
