@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import (chat, decontaminate, exact_dedup, language_id, language_model, licenses, manifest,
+from footfall.llm import (alignment, chat, decontaminate, exact_dedup, language_id, language_model, licenses, manifest,
                           near_dedup, packing, repeats, shards)
 from footfall.session import work_dir
 
@@ -89,3 +89,10 @@ def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
     return manifest.prove(docs, "doc_id", "source", ["doc_id", "source", "lang", "n_chars", "text"], {
         "text": F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))})
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual its links are."""
+    files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    found, links = alignment.align_texts(table(spark, root, "documents"), *files)
+    return alignment.score_links(found, links, *files)
