@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import (alignment, chat, decontaminate, exact_dedup, language_id, language_model, licenses, manifest,
-                          near_dedup, packing, repeats, shards)
+                          near_dedup, packing, repeats, shards, toxicity)
 from footfall.session import work_dir
 
 LANGUAGE_FOLDS = 5
 MODEL_FOLDS = 7
+TOXICITY_FOLDS = 3
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,3 +97,12 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
     found, links = alignment.align_texts(table(spark, root, "documents"), *files)
     return alignment.score_links(found, links, *files)
+
+
+def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, learned from the labels outside fold 1."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % TOXICITY_FOLDS == 1, F.lit(False))
+    model = toxicity.fit(docs.where(~held_out), table(spark, root, "labels"))
+    scored = toxicity.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
