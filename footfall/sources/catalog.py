@@ -22,12 +22,12 @@ def landed_partitions(landed: DataFrame) -> DataFrame:
 
 
 def _ddl(name: str) -> str:
-    """Column list of a landed table: its fixed schema, the source file key and ``dt``."""
+    """Column list of a landed table: its fixed schema, what landing adds and ``dt``."""
     schema = SCHEMAS.get(name)
     if schema is None:
         return ""
     cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
-    cols.append("`source_key` string")
+    cols += ["`source_key` string", "`unread` string"]
     if name in PARTITIONED:
         cols.append("`dt` date")
     return f"({', '.join(cols)}) "
@@ -36,7 +36,7 @@ def _ddl(name: str) -> str:
 def register_table(spark: SparkSession, name: str, location: str, database: str = "default") -> None:
     """Declare a landed Parquet table if absent and pick up partitions added since.
 
-    Tables without a fixed schema (brand files) take the schema of their landed files.
+    Tables without a fixed schema take that of their files.
     """
     partition = "PARTITIONED BY (dt) " if name in PARTITIONED and name in SCHEMAS else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` {_ddl(name)}USING parquet "

@@ -9,13 +9,16 @@ destination only the smallest source key is loaded.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.sources.catalog import register_table
 from footfall.sources.tables import PARTITIONED, SCHEMAS
@@ -33,11 +36,13 @@ TABLE_FEEDS = {
     "brand_info": ["core_places"],
     "geo_supplement": ["geo_supplement"],
 }
-# Headers read at the same time, each by a Spark task of its own.
-HEADERS_AT_ONCE = 16
+# Delivered files have fewer columns than this.
+MOST_COLUMNS = 64
 # The block-group column each landed table is filtered on by area.
 AREA_CODES = {"weekly_patterns": "poi_cbg", "social_distancing": "origin_census_block_group",
               "home_panel_summary": "census_block_group"}
+ID_COLUMNS = {**{table: "safegraph_place_id" for table in TABLE_FEEDS}, "brand_info": "brand_id",
+              "social_distancing": "origin_census_block_group", "home_panel_summary": "census_block_group"}
 
 
 def file_name(key: Column) -> Column:
@@ -139,59 +144,78 @@ def pending_for(listing: DataFrame, landed: DataFrame, feeds: list[str],
 
 def read_weekly_layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Weekly pattern CSV files of all layouts as one table with the 25 columns of the schema."""
-    return read_by_header(spark, paths, "weekly_patterns").drop("source_file")
-
-
-def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Cells may hold line breaks. Compressed files are read whole by one task in any case.
-    return spark.read.option("multiLine", True).option("header", True).option("escape", '"').option("inferSchema", False) \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths)
+    return read_by_header(spark, paths, "weekly_patterns").drop("source_file", "unread")
 
 
 def read_by_header(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    """CSV files of one table with their columns found by name, and each row's ``source_file``.
+    """CSV files of one table with their columns found by name, each row's ``source_file`` and its
+    ``unread`` cells.
 
-    Spark takes the names of all files of one read from a single header, so files are grouped by
-    their own header (only its line is read to find it) and each group is read by itself. Known
-    tables get their fixed columns and types; a column that a file lacks is NULL.
+    Files may order their columns as they like. All of them are read in one pass: a file is read
+    from its start by one task, so its first row names the columns of the rows after it. A column
+    that a file lacks is NULL. A cell that does not fit its column's type is NULL there, and
+    ``unread`` keeps the cell's text, as a JSON object of column to text.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    files = [unquote(file) for file in spark.read.text(paths).inputFiles()]
-    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        for file, header in zip(files, pool.map(lambda file: tuple(_csv(spark, [file]).columns), files)):
-            groups.setdefault(header, []).append(file)
-    parts = [_csv(spark, files).withColumn("source_file", F.col("_metadata.file_path"))
-             for files in groups.values()]
-    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    schema = SCHEMAS.get(table)
-    if schema is None:
-        return df
-    casts = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns
-             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*casts, "source_file")
-
-
-def _already_landed(spark: SparkSession, table_root: str, table: str, files: list) -> set[str]:
-    """Source keys of the pending files whose rows the table already holds.
+    schema = SCHEMAS[table]
+    names = schema.fieldNames()
+    cells = [f"c{i}" for i in range(MOST_COLUMNS)]
+
+    def by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, place = None, {}
+        for batch in batches:
+            files = batch["source_file"]
+            starts = [0] + (np.flatnonzero(pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)) + 1).tolist()
+            for start, end in zip(starts, starts[1:] + [batch.num_rows]):
+                part = batch.slice(start, end - start)
+                if files[start].as_py() != file:
+                    file, header = files[start].as_py(), [part[c][0].as_py() for c in cells]
+                    if header[-1] is not None:
+                        raise ValueError(f"{file} has more than {MOST_COLUMNS - 1} columns")
+                    place = {name.strip("\ufeff "): c for name, c in zip(header, cells) if name}
+                    if not set(place) & set(names):
+                        raise ValueError(f"{file} names no column of {table}")
+                    part = part.slice(1)
+                yield pa.RecordBatch.from_arrays(
+                    [part[place[n]] if n in place else pa.nulls(part.num_rows, pa.string()) for n in names]
+                    + [part["source_file"]], names=[*names, "source_file"])
+
+    # Cells may hold line breaks, so files are never split.
+    rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("multiLine", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths) \
+        .select(*cells, F.col("_metadata.file_path").alias("source_file")) \
+        .mapInArrow(by_name, ", ".join(f"`{n}` string" for n in [*names, "source_file"]))
+    typed = {f.name: _typed(f) for f in schema.fields if f.dataType != T.StringType()}
+    unread = F.map_from_entries(F.filter(F.array(*(
+        F.when(value.isNull() & (F.trim(name) != ""), F.struct(F.lit(name).alias("key"), F.col(name).alias("value")))
+        for name, value in typed.items())), lambda entry: entry.isNotNull())) if typed else F.create_map()
+    return rows.select(*(typed.get(n, F.col(n)).alias(n) for n in names), "source_file",
+                       F.when(F.size(unread) > 0, F.to_json(unread)).alias("unread"))
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text cell in its column's type; whole numbers may be written with decimals (``12.0``)."""
+    value = F.col(field.name).try_cast(field.dataType)
+    if field.dataType != T.IntegerType():
+        return value
+    number = F.col(field.name).try_cast("double")
+    return F.coalesce(value, F.when(number == F.floor(number), number).try_cast("int"))
+
+
+def not_landed(spark: SparkSession, pending: DataFrame, table_root: str, table: str) -> DataFrame:
+    """The table's pending files whose rows it does not hold yet.
 
     The table's own ``source_key`` column is the record of what was landed, so a run that
     committed its rows but stopped before the landing listing caught up does not land them
-    twice. Only the partitions of the pending files are read.
+    twice.
     """
-    path = f"{table_root.rstrip('/')}/{table}"
+    mine = pending.where(F.col("table_name") == table).select("key", "dt")
     try:
-        landed = spark.read.parquet(path)
+        landed = spark.read.parquet(f"{table_root.rstrip('/')}/{table}")
     except AnalysisException:
-        return set()
+        return mine
     if "source_key" not in landed.columns:
-        return set()
-    mine = [f for f in files if f["table_name"] == table]
-    dts = {f["dt"] for f in mine}
-    if "dt" in landed.columns and None not in dts:
-        landed = landed.where(F.col("dt").isin(sorted(dts)))
-    found = landed.where(F.col("source_key").isin([f["key"] for f in mine])) \
-        .select("source_key").distinct()
-    return {r[0] for r in found.collect()}
+        return mine
+    return mine.join(landed.select(F.col("source_key").alias("key")).distinct(), "key", "left_anti")
 
 
 def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
@@ -201,18 +225,13 @@ def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
     Rows carry their source key. Writes append new partitions (or new files in an existing
     partition); a rerun after landing finds nothing pending. Returns the number of files landed.
     """
-    files = pending.select("key", "table_name", "dt").collect()
-    done: set[str] = set()
-    for table in {f["table_name"] for f in files}:
-        done |= _already_landed(spark, table_root, table, files)
-    files = [f for f in files if f["key"] not in done]
-    if not files:
-        return 0
-    base = source_root.rstrip("/")
-    by_table: dict[str, list] = {}
-    for f in files:
-        by_table.setdefault(f["table_name"], []).append(f)
-    for table, items in by_table.items():
+    base, count = source_root.rstrip("/"), 0
+    for table in TABLE_FEEDS:
+        # The names of the new files are what a Spark read takes; their rows stay on the executors.
+        items = not_landed(spark, pending, table_root, table).collect()
+        if not items:
+            continue
+        count += len(items)
         paths = [f"{base}/{f['key']}" for f in items]
         keys = spark.createDataFrame([(f"{base}/{f['key']}", f["key"], f["dt"]) for f in items],
                                      "path string, source_key string, dt date")
@@ -234,7 +253,7 @@ def land_pending(spark: SparkSession, pending: DataFrame, source_root: str,
             landed.write.mode("append").partitionBy("dt").parquet(target)
         else:
             landed.drop("dt").write.mode("append").parquet(target)
-    return len(files)
+    return count
 
 
 def sync_table(spark: SparkSession, listing: DataFrame, landed: DataFrame, feeds: list[str],
@@ -250,6 +269,17 @@ def sync_table(spark: SparkSession, listing: DataFrame, landed: DataFrame, feeds
     return count
 
 
+def landed_contents(spark: SparkSession, table_root: str) -> DataFrame:
+    """What the landed tables hold: rows and distinct ids per table and delivery date."""
+    parts = []
+    for table, column in ID_COLUMNS.items():
+        rows = spark.read.parquet(f"{table_root.rstrip('/')}/{table}")
+        dt = F.col("dt") if "dt" in rows.columns else F.lit(None)
+        parts.append(rows.groupBy(F.lit(table).alias("table_name"), dt.cast("date").alias("dt")).agg(
+            F.count("*").alias("rows"), F.count_distinct(F.when(F.col(column) != "", F.col(column))).alias("ids")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sync_all(spark: SparkSession, listing: DataFrame, landed: DataFrame, source_root: str,
              table_root: str, database: str = "default") -> dict[str, int]:
     """Land the pending deliveries of every feed; returns the number of files landed per table."""

@@ -77,6 +77,9 @@ GEO_SUPPLEMENT = _schema(
     ("area_square_feet", I),
 )
 
+BRAND_INFO = _schema(*_strings("brand_id", "brand_name", "parent_brand_id", "naics_code", "top_category",
+                               "sub_category", "stock_symbol", "stock_exchange"))
+
 ZONES = _schema(*_strings("zonename", "zonecolor", "wkt"))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -86,6 +89,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "home_panel_summary": HOME_PANEL_SUMMARY,
     "core_poi": CORE_POI,
     "geo_supplement": GEO_SUPPLEMENT,
+    "brand_info": BRAND_INFO,
 }
 
 # Tables partitioned by delivery date; monthly patterns are not.

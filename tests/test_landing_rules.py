@@ -10,7 +10,7 @@ from footfall.plans.analytics import place_week_over_week
 from footfall.plans.graph import connected_components
 from footfall.plans.quality import bad_count_array, has_null_element
 from footfall.sinks.publish import publish
-from footfall.sources.deliveries import land_pending
+from footfall.sources.deliveries import land_pending, read_by_header
 
 
 def test_files_land_by_their_own_header(spark, tmp_path):
@@ -27,6 +27,18 @@ def test_files_land_by_their_own_header(spark, tmp_path):
     assert land_pending(spark, pending, str(feed), str(tmp_path / "landed")) == 0
 
 
+def test_cells_of_the_wrong_type_are_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("census_block_group,number_devices_residing,state\n1,12.0,ny\n2,many,\n3,,ny\n")
+    (tmp_path / "b.csv").write_text("placekey,number_devices_residing,census_block_group\nx,7,4\nx,1.5,5\n")
+    got = read_by_header(spark, [str(tmp_path / f) for f in ("a.csv", "b.csv")], "home_panel_summary").collect()
+    rows = {r["census_block_group"]: (r["number_devices_residing"], r["state"], r["unread"]) for r in got}
+    assert rows == {"1": (12, "ny", None), "2": (None, None, '{"number_devices_residing":"many"}'), "3": (None, "ny", None),
+                    "4": (7, None, None), "5": (None, None, '{"number_devices_residing":"1.5"}')}
+    (tmp_path / "c.csv").write_text("1,2\n3,4\n")
+    with pytest.raises(Exception, match="names no column"):
+        read_by_header(spark, [str(tmp_path / "c.csv")], "home_panel_summary").collect()
+
+
 def test_sync_command_lands_every_feed_once(spark, tmp_path, capsys):
     keys = {"core_places": "2020/08/brand_info.csv", "panel_backfill": "main/2020-01-06-home-panel.csv"}
     texts = ["brand_id,brand_name\nb1,Alpha\n", "census_block_group,number_devices_residing\n360610001001,7\n"]
