@@ -19,17 +19,14 @@ FOLDER, and registers their partitions; a second run lands nothing.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import jobs
 from footfall.functions.dates import quarter_bounds, quarter_of, quarters_between
-from footfall.operators.quarters import tag_quarters
-from footfall.plans import recipes, trips, visits
-from footfall.plans.periods import PERIOD_PRODUCTS
+from footfall.plans import recipes, visits
+from footfall.plans.periods import PERIOD_PRODUCTS, quarterly
 from footfall.session import build_session
 from footfall.sinks import archives, publish
 from footfall.sources import deliveries
@@ -44,14 +41,6 @@ SINGLE_FILE_PRODUCTS: dict[str, list[str]] = {
     "weekly_nyc_borough_summary": ["date", "fips_county"],
 }
 
-# Products whose quarters are recomputed together from one scan.
-BACKFILLS: dict[str, Callable[[Tables, list[str]], DataFrame]] = {
-    "weekly_county_trips": lambda t, qs: trips.backfill_weekly_county_trips(t.social_distancing, qs),
-    "daily_borough_poivisits_by_sector": lambda t, qs: visits.industry_visits(
-        tag_quarters(visits.city_patterns(t.weekly_patterns, *jobs.WHOLE_HISTORY), qs),
-        t.core_poi, naics_width=2, extra_keys=("quarter",)),
-}
-
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__.split("\n")[0])
@@ -149,8 +138,7 @@ def execute(spark, args: argparse.Namespace) -> None:
                                     sort_by=order)
     else:
         quarters = quarters_between(args.first, args.last)
-        result = BACKFILLS[args.name](t, quarters)
-        order = PERIOD_PRODUCTS[args.name][1]
+        result, order = quarterly(t, args.name, quarters)
         if args.format == "zip":
             archives.export_archives(result, args.out, args.name, order).collect()
         else:

@@ -15,6 +15,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(cell: Column) -> Column:
+    """The cell without the white space that JSON allows after a value."""
+    return F.rtrim(cell, F.lit(" \t\n\r"))
+
+
 def count_array(text: Column | str) -> Column:
     """``array<bigint>`` from a JSON array of counts such as ``[1,"2",null]``.
 
@@ -37,7 +42,7 @@ def text_array(text: Column | str) -> Column:
     """
     cell = _col(text)
     parsed = F.from_json(F.concat(F.lit('{"v":'), cell, F.lit("}")), "v array<string>")
-    return F.when(F.rtrim(cell).endswith("]"), parsed["v"])
+    return F.when(_trimmed(cell).endswith("]"), parsed["v"])
 
 
 def text_map(text: Column | str) -> Column:
@@ -45,7 +50,7 @@ def text_map(text: Column | str) -> Column:
     cell is parsed as the only element of a surrounding array, for the same reason."""
     cell = _col(text)
     parsed = F.from_json(F.concat(F.lit("["), cell, F.lit("]")), "array<map<string,string>>")
-    return F.when((F.size(parsed) == 1) & F.rtrim(cell).endswith("}"), parsed[0])
+    return F.when((F.size(parsed) == 1) & _trimmed(cell).endswith("}"), parsed[0])
 
 
 def is_integer_text(text: Column | str) -> Column:

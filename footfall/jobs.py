@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,8 +19,8 @@ from pyspark.sql import types as T
 
 from footfall.functions.dates import BACKFILL_QUARTERS
 from footfall.operators.quarters import tag_quarters
-from footfall.plans import (analytics, combine, current, graph, models, panel, periods, places, quality,
-                            recipes, reports, trips, visits)
+from footfall.plans import (analytics, catchment, combine, current, graph, models, panel, periods, places, quality,
+                            recipes, reports, trips, typed, visits)
 from footfall.session import work_dir
 from footfall.sinks import archives, publish
 from footfall.streaming import ingest, refresh
@@ -423,17 +424,46 @@ def export_quarter_archives(spark: SparkSession, root: str) -> DataFrame:
     """One sorted single-member CSV archive for each product with periods or days and each quarter
     2019Q1-2020Q3 that has rows.
 
-    Writes the archives and returns one row for each (product, quarter, path, rows). A period product
-    is exported quarter by quarter, which keeps every plan small.
+    Writes the archives and returns one row for each (product, quarter, path, rows). All quarters of
+    a product come from one scan.
     """
     folder = work_dir(spark, "export_quarter_archives")
-    parts = [(p, [q]) for p in periods.PERIOD_PRODUCTS for q in BACKFILL_QUARTERS] \
-        + [(p, BACKFILL_QUARTERS) for p in periods.DATED_PRODUCTS]
     with ThreadPoolExecutor(ARCHIVES_AT_ONCE) as pool:
-        written = pool.map(lambda part: _export_product(spark, root, folder, *part), parts)
+        written = pool.map(lambda product: _export_product(spark, root, folder, product, BACKFILL_QUARTERS),
+                           [*periods.PERIOD_PRODUCTS, *periods.DATED_PRODUCTS])
         return spark.createDataFrame([tuple(r) for rows in written for r in rows], ARCHIVES_SCHEMA)
 
 
+BACKFILL_PRODUCTS = [p for p in periods.PERIOD_PRODUCTS if p not in ("weekly_borough_trips", "zone_weekly_visits")]
+# The column that a product adds up, by preference.
+TOTALS = ("visits", "total_visits", "visits_total", "all_trips")
+
+
+def backfill_all_products(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute and publish every quarterly product for 2019Q1-2020Q3; returns the rows and total of
+    each published quarter, read back from the published tables."""
+    folder = work_dir(spark, "backfill")
+    for product, rows, order in periods.backfill(Tables(spark, root), BACKFILL_QUARTERS, BACKFILL_PRODUCTS):
+        publish.publish_quarters(spark, rows, f"{folder}/{product}", BACKFILL_QUARTERS, sort_by=order)
+    return published_contents(spark, folder, BACKFILL_PRODUCTS)
+
+
+def published_contents(spark: SparkSession, folder: str, products: list[str]) -> DataFrame:
+    """Rows and total of every published quarter of the products under a folder."""
+    parts = []
+    for product in products:
+        try:
+            rows = publish.read_published(spark, f"{folder}/{product}")
+        except AnalysisException:
+            continue  # nothing was published in any quarter
+        total = next(c for c in TOTALS if c in rows.columns)
+        parts.append(rows.groupBy(F.lit(product).alias("product"), F.col("quarter").cast("string").alias("quarter"))
+                     .agg(F.count("*").alias("rows"), F.sum(total).cast("bigint").alias("total")))
+    if not parts:
+        return spark.createDataFrame([], "product string, quarter string, rows bigint, total bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_published_archives(spark: SparkSession, root: str) -> DataFrame:
     """Weekly county trips exported as quarterly archives, read back into one table."""
     written = _export_product(spark, root, work_dir(spark, "read_published_archives"), "weekly_county_trips",
@@ -613,3 +643,26 @@ def current_place_weeks(spark: SparkSession, root: str) -> DataFrame:
     current.merge_delivery(spark, delivery, path)
     return spark.read.schema(current.current_rows(delivery).schema).parquet(path).select(
         "safegraph_place_id", "week_start", "dt", "raw_visit_counts", "visits_by_day", "poi_cbg", "first_dt")
+
+
+def place_weeks_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every weekly row with the industry, address and coordinates of its place at that time."""
+    t = Tables(spark, root)
+    return places.place_weeks_as_of(t.weekly_patterns, t.core_poi)
+
+
+TYPED_COLUMNS = ["safegraph_place_id", "week_start", "dt", "poi_cbg", "raw_visit_counts", *typed.PACKED, "unreadable"]
+
+
+def typed_weekly_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly rows written as a typed table, with unreadable cells set aside, and read back."""
+    folder = work_dir(spark, "typed-patterns")
+    typed.write_typed(Tables(spark, root).weekly_patterns, f"{folder}/weekly_patterns", f"{folder}/unreadable_cells")
+    return spark.read.parquet(f"{folder}/weekly_patterns").select(TYPED_COLUMNS)
+
+
+def rolling_catchment(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitor homes per county over the latest 13 and 52 weeks, from stored sketches."""
+    path = work_dir(spark, "catchments")
+    catchment.add_catchments(Tables(spark, root).weekly_patterns, path)
+    return catchment.rolling_catchment(spark.read.parquet(path))

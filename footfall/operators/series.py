@@ -9,11 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.functions.dates import day_of
 from footfall.functions.packed import count_array, count_map
 
 
+def counts_in(df: DataFrame, column: str) -> Column:
+    """A column's counts as an array: parsed from JSON text unless the table is typed."""
+    typed = isinstance(df.schema[column].dataType, T.ArrayType)
+    return F.col(column) if typed else count_array(column)
+
+
 def explode_days(df: DataFrame, values: str | Column = "visits_by_day",
                  start: str = "date_range_start", keep: list[str | Column] | None = None,
                  date_name: str = "date", value_name: str = "visits") -> DataFrame:
@@ -23,7 +30,7 @@ def explode_days(df: DataFrame, values: str | Column = "visits_by_day",
     NULL, empty or unreadable arrays give no rows; a NULL element gives a NULL value.
     """
     keep = list(df.columns) if keep is None else keep
-    counts = count_array(values) if isinstance(values, str) else values
+    counts = counts_in(df, values) if isinstance(values, str) else values
     exploded = df.select(*keep, day_of(start).alias("_start"),
                          F.posexplode(counts).alias("_pos", value_name))
     return (exploded
@@ -40,7 +47,7 @@ def explode_hours(df: DataFrame, values: str = "visits_by_each_hour", start: str
     """
     keep = list(df.columns) if keep is None else keep
     exploded = df.select(*keep, day_of(start).cast("timestamp_ntz").alias("_start"),
-                         F.posexplode(count_array(values)).alias("_pos", value_name))
+                         F.posexplode(counts_in(df, values)).alias("_pos", value_name))
     return (exploded
             .withColumn(hour_name, F.col("_start") + F.make_dt_interval(hours=F.col("_pos")))
             .drop("_start", "_pos"))
@@ -54,7 +61,8 @@ def explode_counts(df: DataFrame, values: str, keep: list[str | Column] | None =
     ``entry_filter(key, value)`` optionally drops entries before they become rows.
     """
     keep = list(df.columns) if keep is None else keep
-    counts = count_map(values)
+    typed = isinstance(df.schema[values].dataType, T.MapType)
+    counts = F.col(values) if typed else count_map(values)
     if entry_filter is not None:
         counts = F.map_filter(counts, entry_filter)
     return df.select(*keep, F.explode(counts).alias(key_name, value_name))

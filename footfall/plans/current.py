@@ -48,7 +48,10 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, path: str) -> None:
     """
     fresh = current_rows(delivery)
     weeks = [r[0] for r in fresh.select("week_start").distinct().collect()]
-    held = spark.read.schema(fresh.schema).parquet(path).where(F.col("week_start").isin(weeks))
+    # Rows without a start date are a week of their own, which ``isin`` would never match.
+    week = F.col("week_start")
+    mine = F.when(week.isNull(), F.lit(None in weeks)).otherwise(week.isin([w for w in weeks if w is not None]))
+    held = spark.read.schema(fresh.schema).parquet(path).where(mine)
     staged = work_dir(spark, "merged-weeks")
     current_rows(held.unionByName(fresh)).write.parquet(staged)
     write_current(spark.read.schema(fresh.schema).parquet(staged), path)

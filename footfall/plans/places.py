@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.areas import NYC, StudyArea
-from footfall.functions.dates import iso_year_week
+from footfall.functions.dates import day_of, iso_year_week
 from footfall.operators.aggregates import filter_period, split_sums
 from footfall.operators.places import PLACE_ID, latest_snapshot
 from footfall.operators.series import explode_days
@@ -52,7 +52,7 @@ def place_zones(poi: DataFrame, zones: DataFrame, area: StudyArea = NYC,
 
 def zone_weekly_visits(patterns: DataFrame, poi: DataFrame, zones: DataFrame, start: date,
                        end: date, area: StudyArea = NYC, closed: str = "neither",
-                       cell: float = DEFAULT_CELL) -> DataFrame:
+                       cell: float = DEFAULT_CELL, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Weekday, weekend and total weekly visits to places inside each zone.
 
     Visits are summed per place and week before the zone join, so the join handles one row per
@@ -61,12 +61,12 @@ def zone_weekly_visits(patterns: DataFrame, poi: DataFrame, zones: DataFrame, st
     membership = place_zones(poi, zones, area, cell).distinct()
     weekly = filter_period(patterns, start, end, closed) \
         .join(membership.select(PLACE_ID), PLACE_ID, "left_semi")
-    daily = explode_days(weekly, keep=[PLACE_ID]).where(F.col("visits").isNotNull())
+    daily = explode_days(weekly, keep=[*extra_keys, PLACE_ID]).where(F.col("visits").isNotNull())
     names = ("visits_weekday", "visits_weekend", "visits_total")
-    per_place = daily.groupBy(PLACE_ID, iso_year_week("date").alias("year_week")) \
+    per_place = daily.groupBy(*extra_keys, PLACE_ID, iso_year_week("date").alias("year_week")) \
         .agg(*split_sums("date", "visits", names))
     joined = per_place.join(membership, PLACE_ID, "inner")
-    return joined.groupBy("zonename", "zonecolor", "year_week").agg(
+    return joined.groupBy(*extra_keys, "zonename", "zonecolor", "year_week").agg(
         *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
@@ -186,3 +186,34 @@ def place_visit_density(patterns: DataFrame, geo: DataFrame) -> DataFrame:
     return joined.select(PLACE_ID, "week_start", "visits", "area_square_feet",
                          (F.lit(1000.0) * F.col("visits") / F.col("area_square_feet"))
                          .alias("visits_per_1000_sqft"))
+
+
+PLACE_ATTRIBUTES = ["naics_code", "sub_category", "street_address", "latitude", "longitude"]
+VERSION_ORDER = ["sub_category", "naics_code", "street_address", "latitude", "longitude"]
+
+
+def place_versions(poi: DataFrame) -> DataFrame:
+    """One row per place and snapshot with the dates it is valid for: from its snapshot until the
+    place's next one, and the first also before. Of differing rows the smallest stays, NULL last."""
+    before_all = F.lit("0001-01-01").cast("date")
+    row = F.struct(*(c for name in VERSION_ORDER for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))))
+    one = poi.groupBy(PLACE_ID, "dt").agg(F.min(row).alias("row"))
+    place = Window.partitionBy(PLACE_ID).orderBy("dt")
+    return one.select(
+        PLACE_ID, F.col("dt").alias("snapshot_dt"), *(F.col(f"row.{c}").alias(c) for c in PLACE_ATTRIBUTES),
+        F.when(F.lag("dt").over(place).isNull(), before_all).otherwise(F.col("dt")).alias("valid_from"),
+        F.coalesce(F.lead("dt").over(place), F.lit(date.max)).alias("valid_to"))
+
+
+def place_weeks_as_of(patterns: DataFrame, poi: DataFrame) -> DataFrame:
+    """Every weekly row with the attributes that its place had when the week began.
+
+    An equi-join on the place; a place has one version valid on any date, so rows neither
+    multiply nor vanish.
+    """
+    weeks = patterns.select(PLACE_ID, day_of("date_range_start").alias("week_start"), "dt", "raw_visit_counts")
+    versions = place_versions(poi)
+    start = F.coalesce(F.col("week_start"), F.lit("0001-01-01").cast("date"))
+    return weeks.join(versions.withColumnRenamed(PLACE_ID, "place"), (F.col(PLACE_ID) == F.col("place"))
+                      & (start >= F.col("valid_from")) & (start < F.col("valid_to")), "left") \
+        .select(*weeks.columns, "snapshot_dt", *PLACE_ATTRIBUTES)

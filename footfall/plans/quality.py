@@ -13,7 +13,7 @@ from footfall.functions.packed import integer_or_null, text_array
 from footfall.operators.places import PLACE_ID
 from footfall.plans.analytics import row_digest
 
-BLOCK_GROUP = r"^[0-9]{12}$"
+BLOCK_GROUP = r"^[0-9]{12}\z"
 
 # JSON building blocks: whitespace, an integer number, a string holding an integer, a string key.
 # Every token starts with a character no other token can, so the quantifiers are possessive and
@@ -23,6 +23,9 @@ _INT = r"-?+(?:0|[1-9][0-9]*+)"
 _ELEMENT = rf'(?>{_INT}|"-?+[0-9]++"|null)'
 _KEY = r'"(?:[^"\\]++|\\.)*+"'
 _PAIR = rf"{_KEY}{_WS}:{_WS}{_INT}"
+#: Counts may be written as strings here.
+_TEXT_PAIR = rf'{_KEY}{_WS}:{_WS}(?>{_INT}|"-?+[0-9]++")'
+COUNT_OBJECT_LENIENT = rf"^{_WS}\{{{_WS}(?:{_TEXT_PAIR}{_WS}(?:,{_WS}{_TEXT_PAIR}{_WS})*+)?+\}}{_WS}$"
 COUNT_ARRAY = rf"^{_WS}\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*+)?+\]{_WS}$"
 COUNT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR}{_WS}(?:,{_WS}{_PAIR}{_WS})*+)?+\}}{_WS}$"
 

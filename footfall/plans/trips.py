@@ -58,9 +58,9 @@ def county_trips(rows: DataFrame, area: StudyArea = NYC, extra_keys: tuple[str,
 
 
 def weekly_county_trips(distancing: DataFrame, start: date, end: date, area: StudyArea = NYC,
-                        closed: str = "neither") -> DataFrame:
+                        closed: str = "neither", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Weekly weekday/weekend trips between counties when both ends are in the region."""
-    return county_trips(filter_period(distancing, start, end, closed), area)
+    return county_trips(filter_period(distancing, start, end, closed), area, extra_keys)
 
 
 def state_trips(rows: DataFrame, area: StudyArea = NYC, extra_keys: tuple[str, ...] = (),
@@ -81,9 +81,9 @@ def state_trips(rows: DataFrame, area: StudyArea = NYC, extra_keys: tuple[str, .
 
 
 def weekly_state_trips(distancing: DataFrame, start: date, end: date, area: StudyArea = NYC,
-                       closed: str = "neither") -> DataFrame:
+                       closed: str = "neither", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Weekly trips into, out of and within the city, by state at the other end."""
-    return state_trips(filter_period(distancing, start, end, closed), area)
+    return state_trips(filter_period(distancing, start, end, closed), area, extra_keys)
 
 
 def backfill_weekly_county_trips(distancing: DataFrame, quarters: list[str],
@@ -142,7 +142,7 @@ def approx_origins_per_destination_county(distancing: DataFrame,
 
 
 def weekly_borough_trips(distancing: DataFrame, start: date, end: date, area: StudyArea = NYC,
-                         closed: str = "neither") -> DataFrame:
+                         closed: str = "neither", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Weekly weekday/weekend trips between the city's boroughs (both ends in the city).
 
     Grouping is on the county codes, which map one to one to boroughs; labels are added after
@@ -150,11 +150,11 @@ def weekly_borough_trips(distancing: DataFrame, start: date, end: date, area: St
     """
     rows = filter_period(distancing, start, end, closed).where(in_city(ORIGIN, area))
     edges = explode_counts(rows, "destination_cbgs",
-                           keep=[county_of(ORIGIN).alias("_o"), day_of("date_range_start").alias("day")],
+                           keep=[*extra_keys, county_of(ORIGIN).alias("_o"), day_of("date_range_start").alias("day")],
                            key_name="destination", value_name="trips",
                            entry_filter=lambda k, _v: in_city(k, area))
-    out = _split(edges, [iso_year_week("day").alias("year_week"), "_o",
+    out = _split(edges, [*extra_keys, iso_year_week("day").alias("year_week"), "_o",
                          county_of("destination").alias("_d")])
-    labelled = out.select("year_week", borough_of("_o", area).alias("origin_borough"),
+    labelled = out.select(*extra_keys, "year_week", borough_of("_o", area).alias("origin_borough"),
                           borough_of("_d", area).alias("destination_borough"), *TRIP_SPLIT)
-    return ordered(labelled, ["year_week", "origin_borough", "destination_borough"])
+    return ordered(labelled, [*extra_keys, "year_week", "origin_borough", "destination_borough"])

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from footfall.functions.areas import (NYC, StudyArea, borocode_of, borough_of, code_level,
                                       county_of, in_city)
 from footfall.functions.dates import day_of, iso_year_week
-from footfall.functions.packed import count_array
 from footfall.operators.aggregates import filter_period, ordered, split_sums
 from footfall.operators.places import PLACE_ID, attach_places, place_dimension
-from footfall.operators.series import explode_counts, explode_days, explode_hours, series_extremes
+from footfall.operators.series import counts_in, explode_counts, explode_days, explode_hours, series_extremes
 from footfall.session import checkpoint_root
 
 INDUSTRY_LEVELS = {2: "sector", 3: "subsector"}
@@ -37,21 +36,22 @@ def city_patterns(patterns: DataFrame, start: date, end: date, area: StudyArea =
 
 
 def daily_nyc_poivisits(patterns: DataFrame, poi: DataFrame, start: date, end: date,
-                        area: StudyArea = NYC, closed: str = "neither",
-                        snapshot: date | None = None) -> DataFrame:
+                        area: StudyArea = NYC, closed: str = "neither", snapshot: date | None = None,
+                        extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per city weekly row, day and matching place row, with place attributes.
 
     Weekly rows are joined before their days are unpacked, so the join moves a seventh of the
     rows it would move after unpacking.
     """
     weekly = city_patterns(patterns, start, end, area, closed).select(
-        PLACE_ID, "location_name", "poi_cbg", "date_range_start", "visits_by_day")
+        *extra_keys, PLACE_ID, "location_name", "poi_cbg", "date_range_start", "visits_by_day")
     dim = place_dimension(poi, ["naics_code", "street_address", "latitude", "longitude"], area,
                           snapshot)
     joined = attach_places(weekly, dim)
-    daily = explode_days(joined, keep=["location_name", "street_address", "poi_cbg", "naics_code",
+    daily = explode_days(joined, keep=[*extra_keys, "location_name", "street_address", "poi_cbg", "naics_code",
                                        "latitude", "longitude"])
     out = daily.select(
+        *extra_keys,
         "date",
         F.col("location_name").alias("poi"),
         F.col("street_address").alias("address"),
@@ -63,20 +63,21 @@ def daily_nyc_poivisits(patterns: DataFrame, poi: DataFrame, start: date, end: d
     )
     # Ordered by date and block group; the other columns only break ties, so that the range
     # partitioning behind the sort can split a block group holding a large share of the rows.
-    return ordered(out, ["date", "poi_cbg", "poi", "address", "naics_code", "visits", "latitude",
+    return ordered(out, [*extra_keys, "date", "poi_cbg", "poi", "address", "naics_code", "visits", "latitude",
                          "longitude"])
 
 
 def daily_visits_by_industry(patterns: DataFrame, poi: DataFrame, start: date, end: date,
                              naics_width: int = 2, by_zip: bool = False, area: StudyArea = NYC,
-                             closed: str = "neither", snapshot: date | None = None) -> DataFrame:
+                             closed: str = "neither", snapshot: date | None = None,
+                             extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Daily city visits per county (and postal code) and NAICS sector or subsector.
 
     ``naics_width`` 2 gives a ``sector`` column, 3 a ``subsector`` column. Places missing from
     the snapshot, or with a NULL code, form a NULL group; an empty code forms ``''``.
     """
     weekly = city_patterns(patterns, start, end, area, closed)
-    return industry_visits(weekly, poi, naics_width, by_zip, area, snapshot)
+    return industry_visits(weekly, poi, naics_width, by_zip, area, snapshot, extra_keys)
 
 
 def industry_visits(weekly: DataFrame, poi: DataFrame, naics_width: int = 2,
@@ -106,40 +107,42 @@ def industry_visits(weekly: DataFrame, poi: DataFrame, naics_width: int = 2,
 
 
 def weekly_nyc_poivisits(patterns: DataFrame, poi: DataFrame, start: date, end: date,
-                         area: StudyArea = NYC, closed: str = "neither",
-                         snapshot: date | None = None) -> DataFrame:
+                         area: StudyArea = NYC, closed: str = "neither", snapshot: date | None = None,
+                         extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Weekday, weekend and total visits per ISO week of each city place's attributes.
 
     The place id is not a key: places whose name, address, block group, NAICS code and
     coordinates all match are merged.
     """
     weekly = city_patterns(patterns, start, end, area, closed)
-    daily = explode_days(weekly, keep=[PLACE_ID, "location_name", "poi_cbg"])
+    daily = explode_days(weekly, keep=[*extra_keys, PLACE_ID, "location_name", "poi_cbg"])
     names = ("visits_weekday", "visits_weekend", "visits_total")
-    per_place = daily.groupBy(PLACE_ID, "location_name", "poi_cbg",
+    per_place = daily.groupBy(*extra_keys, PLACE_ID, "location_name", "poi_cbg",
                               iso_year_week("date").alias("year_week")) \
         .agg(*split_sums("date", "visits", names))
     dim = place_dimension(poi, ["naics_code", "street_address", "latitude", "longitude"], area,
                           snapshot)
     joined = attach_places(per_place, dim)
     summed = joined.groupBy(
-        "year_week", F.col("location_name").alias("poi"), F.col("street_address").alias("address"),
+        *extra_keys, "year_week", F.col("location_name").alias("poi"), F.col("street_address").alias("address"),
         "poi_cbg", "naics_code", "latitude", "longitude",
     ).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
-    out = summed.select("year_week", "poi", "address", "poi_cbg", "naics_code", *names,
+    out = summed.select(*extra_keys, "year_week", "poi", "address", "poi_cbg", "naics_code", *names,
                         "latitude", "longitude")
-    return ordered(out, ["year_week", "poi_cbg"])
+    return ordered(out, [*extra_keys, "year_week", "poi_cbg"])
 
 
 def ops_weekly_nyc_poivisits(patterns: DataFrame, start: date, end: date,
-                             area: StudyArea = NYC, closed: str = "neither") -> DataFrame:
+                             area: StudyArea = NYC, closed: str = "neither",
+                             extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Weekly visit split per city place with visitors, dwell and daily and hourly extremes."""
     weekly = city_patterns(patterns, start, end, area, closed) \
-        .withColumn("_days", count_array("visits_by_day")) \
-        .withColumn("_hours", count_array("visits_by_each_hour"))
+        .withColumn("_days", counts_in(patterns, "visits_by_day")) \
+        .withColumn("_hours", counts_in(patterns, "visits_by_each_hour"))
     max_day, min_day = series_extremes(F.col("_days"))
     max_hour, min_hour = series_extremes(F.col("_hours"))
     row_keys = [
+        *extra_keys,
         PLACE_ID,
         F.col("location_name").alias("poi"),
         "poi_cbg",
@@ -153,26 +156,26 @@ def ops_weekly_nyc_poivisits(patterns: DataFrame, start: date, end: date,
     daily = explode_days(weekly, values=F.col("_days"), keep=row_keys)
     names = ("visits_weekday", "visits_weekend", "visits_total")
     summed = daily.groupBy(
-        PLACE_ID, iso_year_week("date").alias("year_week"), "poi", "poi_cbg", "visitors_total",
+        *extra_keys, PLACE_ID, iso_year_week("date").alias("year_week"), "poi", "poi_cbg", "visitors_total",
         "max_visits_per_day", "min_visits_per_day", "max_visits_per_hour", "min_visits_per_hour",
         "median_dwell",
     ).agg(*split_sums("date", "visits", names))
     out = summed.select(
-        PLACE_ID, "year_week", "poi", "poi_cbg",
+        *extra_keys, PLACE_ID, "year_week", "poi", "poi_cbg",
         *[F.col(n).cast("bigint").alias(n) for n in names],
         "visitors_total", "max_visits_per_day", "min_visits_per_day", "max_visits_per_hour",
         "min_visits_per_hour", "median_dwell")
-    return ordered(out, ["year_week", "poi_cbg"])
+    return ordered(out, [*extra_keys, "year_week", "poi_cbg"])
 
 
 def weekly_nyc_poivisits_by_visitor_home_cbg(patterns: DataFrame, start: date, end: date,
-                                             area: StudyArea = NYC,
-                                             closed: str = "neither") -> DataFrame:
+                                             area: StudyArea = NYC, closed: str = "neither",
+                                             extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per city weekly row and entry of its visitor home map (keys as written)."""
     weekly = city_patterns(patterns, start, end, area, closed)
     return explode_counts(
         weekly, "visitor_home_cbgs",
-        keep=[iso_year_week(day_of("date_range_start")).alias("year_week"),
+        keep=[*extra_keys, iso_year_week(day_of("date_range_start")).alias("year_week"),
               F.col("location_name").alias("poi"), "poi_cbg"],
         key_name="visitor_home_cbg", value_name="visits")
 
@@ -237,7 +240,8 @@ DAILY_INDUSTRY_PRODUCTS = {
 
 def daily_industry_family(patterns: DataFrame, poi: DataFrame, start: date, end: date,
                           area: StudyArea = NYC, closed: str = "neither",
-                          snapshot: date | None = None) -> dict[str, DataFrame]:
+                          snapshot: date | None = None,
+                          extra_keys: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """The four daily county/zip by sector/subsector products from one scan of the period.
 
     The weekly rows are unpacked, summed per place, day, county and postal code, and joined to
@@ -245,23 +249,23 @@ def daily_industry_family(patterns: DataFrame, poi: DataFrame, start: date, end:
     grouped sum over it. Each result equals the product computed on its own.
     """
     weekly = city_patterns(patterns, start, end, area, closed)
-    daily = explode_days(weekly, keep=[PLACE_ID, county_of("poi_cbg").alias("fips_county"),
+    daily = explode_days(weekly, keep=[*extra_keys, PLACE_ID, county_of("poi_cbg").alias("fips_county"),
                                        F.col("postal_code").alias("zipcode")])
-    per_place = daily.groupBy(PLACE_ID, "date", "fips_county", "zipcode") \
+    per_place = daily.groupBy(*extra_keys, PLACE_ID, "date", "fips_county", "zipcode") \
         .agg(F.sum("visits").alias("visits"))
     dim = place_dimension(poi, ["naics_code", "top_category", "sub_category"], area, snapshot)
     checkpoint_root(patterns.sparkSession)
-    base = attach_places(per_place, dim).select("date", "fips_county", "zipcode", "naics_code",
-                                                "visits").checkpoint()
+    base = attach_places(per_place, dim).select(
+        *extra_keys, "date", "fips_county", "zipcode", "naics_code", "visits").checkpoint()
     out = {}
     for name, (width, by_zip) in DAILY_INDUSTRY_PRODUCTS.items():
         code_name = INDUSTRY_LEVELS[width]
         zip_key = ["zipcode"] if by_zip else []
-        summed = base.groupBy("date", "fips_county", *zip_key,
+        summed = base.groupBy(*extra_keys, "date", "fips_county", *zip_key,
                               code_level("naics_code", width).alias(code_name)) \
             .agg(F.sum("visits").cast("bigint").alias("total_visits"))
-        columns = ["date", borough_of("fips_county", area).alias("borough"),
+        columns = [*extra_keys, "date", borough_of("fips_county", area).alias("borough"),
                    borocode_of("fips_county", area).alias("borocode"), *zip_key,
                    "fips_county", code_name, "total_visits"]
-        out[name] = ordered(summed.select(*columns), ["date", "borocode", *zip_key])
+        out[name] = ordered(summed.select(*columns), [*extra_keys, "date", "borocode", *zip_key])
     return out

@@ -63,7 +63,8 @@ def test_sync_command_lands_every_feed_once(spark, tmp_path, capsys):
 def test_cells_with_trailing_text_are_unreadable(spark):
     cells = {"[1,2]": ([1, 2], None), "[1,2]x": (None, None), "[1]]": (None, None), "[1,2],[3]": (None, None),
              ' {"a":4} ': (None, {"a": 4}), '{"a":1}x': (None, None), '{"a":1}}': (None, None),
-             '{"a":1},{"b":2}': (None, None), "": (None, None), "[]": ([], None), "{}": (None, {})}
+             '{"a":1},{"b":2}': (None, None), "": (None, None), "[3]\n": ([3], None),
+             '{"a":5}\t\r\n': (None, {"a": 5}), "[]": ([], None), "{}": (None, {})}
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = {r[0]: (r[1], r[2]) for r in df.select("c", count_array("c"), count_map("c")).collect()}
     assert got == cells
