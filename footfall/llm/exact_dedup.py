@@ -35,11 +35,17 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 256, hash_all: bool =
         "doc_id", "text", F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
         F.octet_length(text).alias("n_bytes"),
         F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"))
-    sizes = stored(measured.select("n_bytes", "prefix"), "text-sizes")
+    digest = F.sha2(text, 256)
+    if hash_all:
+        # Every text is hashed where it is read, and only the digests move.
+        measured = measured.select("doc_id", "n_chars", "n_bytes", "prefix", digest.alias("text_sha256"))
+        measured = sizes = stored(measured, "text-digests")
+        digest = F.col("text_sha256")
+    else:
+        sizes = stored(measured.select("n_bytes", "prefix"), "text-sizes")
     lengths = sizes.groupBy("n_bytes").count().where("count > 1").select("n_bytes")
     suspects = sizes.join(lengths, "n_bytes", "left_semi").groupBy("n_bytes", "prefix").count() \
         .where("count > 1").select("n_bytes", "prefix", F.lit(True).alias("suspect"))
-    digest = F.sha2(text, 256)
     hashed = stored(
         measured.join(suspects, ["n_bytes", "prefix"], "left").select(
             "doc_id", "n_chars",

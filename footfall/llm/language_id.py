@@ -7,7 +7,6 @@ forward algorithm; a text's score adds up its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ LONGEST_WORD = 32
 KNOWN_WORDS = 300_000
 ROWS = 256
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,13 +28,14 @@ def held_out(doc_id: Column, folds: int) -> Column:
 
 
 def training_sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """The ``per_language`` labelled texts of each language with the smallest id hashes."""
+    """The ``per_language`` labelled texts of each language with the smallest hashes."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()) \
-        .select("lang", "text", F.xxhash64("doc_id").alias("draw"))
+        .select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     last = labelled.select("lang", "draw").withColumn("place", place) \
         .where(F.col("place") <= per_language).groupBy("lang").agg(F.max("draw").alias("last"))
-    return labelled.join(last, "lang").where(F.col("draw") <= F.col("last")).select("lang", "text")
+    # One row a language: every task gets them, and no text moves.
+    return labelled.join(F.broadcast(last), "lang").where(F.col("draw") <= F.col("last")).select("lang", "text")
 
 
 def _hash(codes: np.ndarray) -> np.ndarray:
@@ -74,11 +73,13 @@ class LanguageModel:
         self.unknown = 1e-7
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Natural log probability of each word (at most ``LONGEST_WORD`` characters) by language."""
+        """Natural log probability of each word by language."""
         scores = np.zeros((len(words), len(self.languages)))
         marked = [START + w for w in words]
         lengths = np.array([len(w) for w in marked])
-        for length in np.unique(lengths):
+        for row in np.flatnonzero(lengths > LONGEST_WORD):
+            scores[row] = self._long_word_score(marked[row])
+        for length in np.unique(lengths[lengths <= LONGEST_WORD]):
             rows = np.flatnonzero(lengths == length)
             codes = _codes([marked[r] for r in rows], length)
             forward = np.zeros((length + 1, len(rows), len(self.languages)))
@@ -95,6 +96,25 @@ class LanguageModel:
             scores[rows] = np.log(np.maximum(forward[length], 1e-300))
         return scores
 
+    def _long_word_score(self, word: str) -> np.ndarray:
+        """The same sum for one word of any length, rescaled on the way so that it stays above 0."""
+        codes = np.append(_codes([word], len(word))[0], np.zeros(self.longest, dtype=np.uint64))
+        starts = np.lib.stride_tricks.sliding_window_view(codes, self.longest)
+        forward = np.zeros((len(word) + self.longest + 1, len(self.languages)))
+        forward[0], shift = 1.0, 0.0
+        for begin in range(0, len(word), 4096):
+            hashes = _hash(starts[begin:min(begin + 4096, len(word))])
+            at = np.searchsorted(self.keys[:-1], hashes)
+            hit = self.keys[at] == hashes
+            pieces = self.table[np.where(hit, at, -1)]
+            pieces[:, 0] = np.where(hit[:, 0, None], pieces[:, 0], self.unknown)
+            for start, p in enumerate(pieces, begin):
+                if forward[start].max() < 1e-100:
+                    forward[start:start + self.longest] *= 1e100
+                    shift -= np.log(1e100)
+                forward[start + 1:start + 1 + self.longest] += forward[start] * p
+        return np.log(np.maximum(forward[len(word)], 1e-300)) + shift
+
 
 def count_pieces(sample: DataFrame, model_file: str) -> DataFrame:
     """How often each vocabulary piece occurs in each language's lower-cased sample texts."""
@@ -134,16 +154,11 @@ def fit(docs: DataFrame, model_file: str, per_language: int = 1000) -> LanguageM
     return LanguageModel(counts, pieces)
 
 
-def _cut(word: str) -> list[str]:
-    return [word[i:i + LONGEST_WORD - 1] for i in range(0, len(word), LONGEST_WORD - 1)]
-
-
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """doc_id, lang_pred and score (the posterior probability, 0 to 1) of every row's whole text.
 
     A text that is NULL, empty or without a letter is ``und`` with score 0, as is every text if
-    there is no model. Equal probabilities resolve to the alphabetically first language. Words
-    longer than ``LONGEST_WORD`` are scored in consecutive parts.
+    there is no model. Equal probabilities resolve to the alphabetically first language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -153,11 +168,9 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         scores = np.zeros((0, len(model.languages) if model else 0))
         for whole in batches:
             for batch in (whole.slice(i, ROWS) for i in range(0, whole.num_rows, ROWS)):
-                texts = [t if t and _LETTER.search(t) else "" for t in batch["text"].to_pylist()]
+                texts = [t if t and any(map(str.isalpha, t)) else "" for t in batch["text"].to_pylist()]
                 best, sure = [UNDETERMINED] * len(texts), np.zeros(len(texts))
                 words = [t.lower().split() if model else [] for t in texts]
-                words = [[p for w in ws for p in _cut(w)] if max(map(len, ws), default=0) >= LONGEST_WORD
-                         else ws for ws in words]
                 if len(known) > KNOWN_WORDS:
                     known, scores = {}, scores[:0]
                 fresh = sorted(w for w in set().union(*words) if w not in known)

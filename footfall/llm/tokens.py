@@ -51,7 +51,8 @@ class WordTokenizer:
         parts = {}
         for word in words:
             stem = word.rstrip(punctuation)
-            if "<|" in word or not stem or not stem[-1].isalpha():
+            # The last letter may lower-case to one with a mark, which tokens join with what follows.
+            if "<|" in word or not stem or not stem[-1].lower()[-1].isalpha():
                 parts[word] = (word,)
             else:
                 low = stem.lower() if stem.isascii() else stem

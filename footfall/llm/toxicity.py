@@ -170,9 +170,11 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_texts: int = 6000, clean_texts
     """
     marks = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", (F.col("toxic") == 1).alias("toxic")) \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    draw = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = marks.join(docs.where("text IS NOT NULL").select("doc_id").distinct(), "doc_id") \
-        .withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= F.when(F.col("toxic"), toxic_texts).otherwise(clean_texts))
+    usable = marks.join(docs.where("text IS NOT NULL").select("doc_id").distinct(), "doc_id") \
+        .withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(2**40)))
+    # Every task keeps its smallest hashes only, however many labels there are.
+    chosen = usable.where("toxic").orderBy("draw", "doc_id").limit(toxic_texts) \
+        .union(usable.where("NOT toxic").orderBy("draw", "doc_id").limit(clean_texts))
     # A bounded number of ids: small enough for every task.
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     sentences = sample.where("draw % 4 > 0 AND text IS NOT NULL") \

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from footfall.llm import (chat, decontaminate, exact_dedup, jobs, language_id, language_model, licenses,
-                          near_dedup, packing, repeats, shards)
+                          near_dedup, packing, repeats, shards, tokens)
 
 SCHEMA = "doc_id long, text string, lang string, key string, bytes string, n long, node string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -143,6 +143,22 @@ def test_partitions_hold_ranges_of_shards(docs):
     assert all(p[0] % 10 == 0 for p in parts)
 
 
+def test_long_words_sum_all_segmentations():
+    model = language_id.LanguageModel({("l", "▁a"): 2, ("l", "b"): 3, ("m", "a"): 1, ("m", "ab"): 5, ("m", "▁a"): 1}, ["a", "b", "▁a", "ab"])
+    draw = random.Random(4)
+    for length in (5, 30, 31, 200, 9000):
+        word = "a" + "".join(draw.choices("abc", k=length))
+        marked, table = "▁" + word, dict(zip(["a", "b", "▁a", "ab"], model.table[np.searchsorted(
+            model.keys[:-1], [language_id._hash(language_id._codes([p], len(p)))[0, -1] for p in ["a", "b", "▁a", "ab"]])]))
+        # Two running logarithmic sums are enough for pieces of up to two letters.
+        before, last = np.full(2, -np.inf), np.zeros(2)
+        for i, letter in enumerate(marked):
+            one = last + np.log(table.get(letter, np.full(2, model.unknown)))
+            two = before + np.log(table[marked[i - 1:i + 1]]) if i and marked[i - 1:i + 1] in table else np.full(2, -np.inf)
+            before, last = last, np.logaddexp(one, two)
+        np.testing.assert_allclose(model.word_scores([word])[0], last, rtol=1e-9)
+
+
 def test_languages_held_out(spark, nothing):
     # Two invented languages with their own syllables.
     kinds = {"aa": "ba ke li mo nu", "bb": "sch ung eit ich ver"}
@@ -241,6 +257,17 @@ def test_near_duplicates(docs, nothing, texts):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_word_tokens_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+    whole, words = Tokenizer.from_file(BPE), tokens.WordTokenizer(BPE)
+    draw = random.Random(9)
+    parts = ["GELDİ", "TARİHİ", "ﬁn", "Straße", "İ", "a", "ΣΑΣ", "don't", "x1", "№5", ".", ",", "...", "!", " ", "  ", "\n", "\xa0", "\u0301", "é", "日本"]
+    texts = ["GELDİ.", "TARİHİ,"] + ["".join(draw.choices(parts, k=8)) for _ in range(1500)]
+    texts += ["".join(chr(draw.choice([draw.randint(32, 127), draw.randint(160, 0x2FFF)])) for _ in range(12)) for _ in range(1500)]
+    for text, got in zip(texts, words.encode(texts)):
+        assert np.frombuffer(got, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_packing_places_every_token(docs, nothing, texts):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(BPE)

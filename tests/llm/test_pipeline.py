@@ -12,7 +12,7 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     made += [(None, prose(80, 60), None, None, None, None, None)]
     root = str(tmp_path)
     spark.createDataFrame(made, SCHEMA).write.parquet(f"{root}/documents.parquet")
-    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    spark.createDataFrame([(1, leak), (2, prose(80, 60).split()[3])], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     columns, kept = docs.columns, []
     for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
@@ -28,6 +28,14 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     assert corpus_pipeline.run(spark, root).select("doc_id").distinct().count() == len(set(clean))
 
 
+def test_only_chosen_languages_stay(spark, tmp_path):
+    tongues = {"xx": "ba ke li mo nu", "yy": "shra pfo gli stru"}
+    made = [(i, prose(i, 40, tongues[lang]), lang) for i, lang in enumerate(["xx", "yy"] * 20)]
+    docs = spark.createDataFrame([(i, t, lang, None, None, None, None) for i, t, lang in made], SCHEMA)
+    kept = corpus_pipeline.identify_languages(spark, docs, str(tmp_path), languages=("xx",))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 40, 2))
+
+
 def test_documents_without_labels_stay(spark, tmp_path):
     made = [(1, prose(1, 40)), (2, "été"), (3, None), (4, ""), (5, "12 % !")]
     docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in made], SCHEMA)
