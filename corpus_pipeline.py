@@ -15,20 +15,26 @@ from footfall.llm.jobs import table, vocabulary
 from footfall.llm.storage import stored
 
 
+SHORT_ITEM = 8
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``kept``; NULL matches NULL."""
     ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without any letter. If no text has a label, there
-    are no languages to tell apart and only that rule applies."""
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] = (),
+                       least: float = 0.5) -> DataFrame:
+    """Keep documents in one of ``languages`` (all that have labels by default) with a score of at
+    least ``least``; those without any letter go. If no text has a label, there are no languages to
+    tell apart and only that rule applies."""
     model = language_id.fit(docs, vocabulary("piece_bpe_32k.model"))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
-    return keep_rows(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    wanted = F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != language_id.UNDETERMINED
+    return keep_rows(docs, found.where(wanted & (F.col("score") >= least)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +49,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    leaks = decontaminate.find_contained(docs, table(spark, sf_dir, "benchmark"))
+    """Drop documents that contain an item of the benchmark. Items of fewer than ``SHORT_ITEM`` words
+    occur in many texts by themselves and drop none."""
+    items = table(spark, sf_dir, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= SHORT_ITEM)
+    leaks = decontaminate.find_contained(docs, items)
     return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti") \
         .select(docs.columns)
 
