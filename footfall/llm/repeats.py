@@ -3,7 +3,8 @@
 Every window of ``WINDOW`` bytes has an anchor: the position of the smallest hash of its short
 substrings. Equal windows have equal anchors, so windows are compared only where their anchors'
 hashes meet. Runs of windows with equal surroundings are settled by counting; the surroundings of
-the others are sorted in suffix arrays, where equal windows become neighbours. A suffix array is
+the others are sorted in suffix arrays, where equal windows become neighbours. Where too many
+surroundings share an anchor, they are first cut into shorter pieces that share more than it. A suffix array is
 built in two stages: suffixes smaller than their successors are sorted directly, the others are
 induced from them by one scan over the buckets of first bytes.
 """
@@ -26,16 +27,18 @@ GRAM = 32
 #: Low bits that hold an anchor's position within a block, and so the longest text in bytes.
 PLACE_BITS = 30
 ARRAY_BYTES = 1 << 18
-#: Surroundings of one anchor that are sorted together; more are sorted in several arrays.
+#: Surroundings of one anchor that are sorted together; more are cut into pieces.
 TOGETHER = 512
+#: Windows in a piece, from one cut to the next.
+PIECES = (64, 16, 4, 1)
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of consecutive windows with one anchor: (text, first window, number of windows, hash of
-    the anchor, hash of all the run's bytes and the anchor's place)."""
+    """Runs of consecutive windows with one anchor: (text, first window, number of windows, the
+    anchor's place after it, hash of the anchor, hash of all the run's bytes and that place)."""
     none = np.zeros(0, dtype=np.int64)
     if len(data) < WINDOW:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     if len(data) >> PLACE_BITS:
         raise ValueError(f"a text is longer than {1 << PLACE_BITS} bytes")
     sums = byte_sums(data)
@@ -50,7 +53,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(low)]
     inside = np.flatnonzero(np.arange(len(low)) + WINDOW <= offsets[1:][text])
     if not len(inside):
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     anchor, text = (low[inside] & place).astype(np.int64), text[inside]
     new = np.ones(len(inside), dtype=bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
@@ -59,7 +62,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     first, anchor, text = inside[start], anchor[start], text[start]
     whole = substring_hashes(sums, first, count + WINDOW - 1)
     whole = mix(whole + (anchor - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return text, first - offsets[text], count, grams[anchor].view(np.int64), whole.view(np.int64)
+    return text, first - offsets[text], count, anchor - first, grams[anchor].view(np.int64), whole.view(np.int64)
 
 
 def suffix_array(text: np.ndarray, depth: int = WINDOW) -> np.ndarray:
@@ -127,64 +130,93 @@ def window_classes(surroundings: list[bytes]) -> tuple[np.ndarray, np.ndarray, n
     return owner[order], order - begin[owner[order]], kinds
 
 
-def repeated_windows(surroundings: DataFrame) -> DataFrame:
+def sorted_windows(rows: list[dict]) -> pa.RecordBatch:
+    """Runs of windows that occur more than once among whole groups of surroundings."""
+    owner, place, kinds = window_classes([r["bytes"] for r in rows])
+    by_place = np.lexsort((place, owner))
+    owner, place, kinds = owner[by_place], place[by_place], kinds[by_place]
+    _, of, n = np.unique(kinds, return_inverse=True, return_counts=True)
+    found = np.flatnonzero(n[of] > 1)
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = (np.diff(found) > 1) | (np.diff(owner[found]) != 0)
+    start = np.flatnonzero(new)
+    length = np.diff(np.append(start, len(found)))
+    at = found[start]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([rows[o][c] for o in owner[at]], pa.int64()) for c in ("anchor", "whole")]
+        + [pa.array(place[at].astype(np.int32)), pa.array(length.astype(np.int32))], names=["anchor", "whole", "place", "n"])
+
+
+def sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill suffix arrays of about ``ARRAY_BYTES`` with whole groups."""
+    rows, size, last = [], 0, None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if size > ARRAY_BYTES and row["anchor"] != last:
+                yield sorted_windows(rows)
+                rows, size = [], 0
+            rows.append(row)
+            size, last = size + len(row["bytes"]), row["anchor"]
+    if rows:
+        yield sorted_windows(rows)
+
+
+def _hash(*parts: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(b"".join(parts), digest_size=8).digest(), "little", signed=True)
+
+
+def cut_pieces(data: bytes, at: int, width: int) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    """Pieces of a surrounding that each hold the windows which start up to ``width`` places apart,
+    counted from the anchor: (hash of what all such windows share, hash of the piece, first window,
+    number of windows, the anchor's place after it, bytes)."""
+    nearest = at - (len(data) - WINDOW)
+    for r in range(nearest // width, at // width + 1):
+        low, high = max(nearest, r * width), min(at, r * width + width - 1)
+        first = at - high
+        piece = data[first:at - low + WINDOW]
+        shared = data[at - r * width:at - r * width - width + 1 + WINDOW]
+        yield _hash(b"%d %d " % (width, r), shared), _hash(b"%d " % high, piece), first, high - low + 1, high, piece
+
+
+def repeated_windows(surroundings: DataFrame, pieces: tuple[int, ...] = PIECES) -> DataFrame:
     """(anchor, whole, place, n): runs of ``n`` windows from ``place`` on that each occur more than
-    once among the surroundings of equal anchors. ``surroundings`` has anchor, whole and bytes.
+    once among the distinct surroundings of equal anchors. ``surroundings`` has anchor, whole, at
+    (the anchor's place) and bytes.
 
-    Arrays hold at most about ``ARRAY_BYTES``; where an anchor's surroundings are spread over
-    several, their distinct windows are compared once more by hash.
+    Up to ``TOGETHER`` surroundings of an anchor are sorted together. More are cut into pieces.
+    Equal pieces count once, so what a common passage repeats becomes one piece, and only the
+    pieces at its ends are cut again.
     """
-    sizes = surroundings.groupBy("anchor").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("arrays"))
-    dealt = surroundings.join(sizes, "anchor") \
-        .withColumn("salt", F.when(F.col("arrays") > 1, F.pmod("whole", "arrays")).otherwise(0).cast("int")) \
-        .repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
-    schema = "anchor long, whole long, place int, n int, settled boolean, window_a long, window_b long"
-
-    def sort(rows: list[dict]) -> pa.RecordBatch:
-        owner, place, kinds = window_classes([r["bytes"] for r in rows])
-        by_place = np.lexsort((place, owner))
-        owner, place, kinds = owner[by_place], place[by_place], kinds[by_place]
-        _, first, of, n = np.unique(kinds, return_index=True, return_inverse=True, return_counts=True)
-        # Repeated windows become runs of consecutive places.
-        found = np.flatnonzero(n[of] > 1)
-        new = np.ones(len(found), dtype=bool)
-        new[1:] = (np.diff(found) > 1) | (np.diff(owner[found]) != 0)
-        start = np.flatnonzero(new)
-        length = np.diff(np.append(start, len(found)))
-        # Where other arrays hold windows of the same anchor, each class sends one for comparison.
-        spread = np.array([r["arrays"] > 1 for r in rows])
-        sent = np.sort(first[spread[owner[first]]])
-        codes = np.array([np.frombuffer(hashlib.blake2b(
-            rows[owner[i]]["bytes"][place[i]:place[i] + WINDOW], digest_size=16).digest(), dtype=np.int64)
-            for i in sent], dtype=np.int64).reshape(-1, 2)
-        at = np.concatenate([found[start], sent])
-        none = [None] * len(start)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([rows[o][c] for o in owner[at]], pa.int64()) for c in ("anchor", "whole")]
-            + [pa.array(place[at].astype(np.int32)), pa.array(np.append(length, np.ones(len(sent))).astype(np.int32)),
-               pa.array(np.append(np.ones(len(start)), n[of[sent]] > 1).astype(bool))]
-            + [pa.array(none + codes[:, i].tolist(), pa.int64()) for i in (0, 1)],
-            names=["anchor", "whole", "place", "n", "settled", "window_a", "window_b"])
-
-    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, last = [], 0, None
+    sizes = surroundings.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1")
+    dealt = surroundings.join(sizes, "anchor")
+    few = dealt.where(F.col("c") <= TOGETHER).select("anchor", "whole", "bytes") \
+        .repartition("anchor").sortWithinPartitions("anchor")
+    found = stored(few.mapInArrow(sort_groups, "anchor long, whole long, place int, n int"), "suffix-windows")
+    many = dealt.where(F.col("c") > TOGETHER).select("anchor", "whole", "at", "bytes")
+    if sizes.where(F.col("c") > TOGETHER).isEmpty():
+        return found
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                key = (row["anchor"], row["salt"])
-                if size > ARRAY_BYTES and key != last:
-                    yield sort(rows)
-                    rows, size = [], 0
-                rows.append(row)
-                size, last = size + len(row["bytes"]), key
-        if rows:
-            yield sort(rows)
-
-    found = stored(dealt.select("anchor", "whole", "arrays", "salt", "bytes").mapInArrow(arrays, schema), "suffix-windows")
-    sent = found.where(F.col("window_a").isNotNull())
-    again = sent.groupBy("window_a", "window_b").count().where("count > 1").select("window_a", "window_b")
-    return found.where(F.col("window_a").isNull()).select("anchor", "whole", "place", "n") \
-        .union(sent.where(~F.col("settled")).join(again, ["window_a", "window_b"], "left_semi")
-               .select("anchor", "whole", "place", "n"))
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                rows = [(r["anchor"], r["whole"], *piece) for r in part.to_pylist()
+                        for piece in cut_pieces(r["bytes"], r["at"], pieces[0])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.int32()] * 3 + [pa.binary()])],
+                    names=["of_anchor", "of_whole", "anchor", "whole", "first", "n", "at", "bytes"])
+
+    parts = stored(many.mapInArrow(cut, "of_anchor long, of_whole long, anchor long, whole long, first int, n int, at int, "
+                                        "bytes binary"), "pieces")
+    counts = stored(parts.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.first("n").alias("n"),
+                                                         F.first("at").alias("at"), F.first("bytes").alias("bytes")), "equal-pieces")
+    repeated = counts.where("copies > 1").select("anchor", "whole", F.lit(0).alias("place"), F.col("n").alias("length"))
+    if len(pieces) > 1:
+        inner = repeated_windows(counts.select("anchor", "whole", "at", "bytes"), pieces[1:])
+        single = counts.where("copies = 1").select("anchor", "whole")
+        repeated = repeated.union(inner.join(single, ["anchor", "whole"], "left_semi")
+                                  .select("anchor", "whole", "place", F.col("n").alias("length")))
+    return found.union(parts.drop("bytes").join(repeated, ["anchor", "whole"]).select(
+        F.col("of_anchor").alias("anchor"), F.col("of_whole").alias("whole"), F.col("first") + F.col("place"), "length"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -201,25 +233,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, data, offsets in text_blocks(batch["text"]):
-                text, first, count, anchor, whole = anchor_runs(data, offsets)
+                text, first, count, at, anchor, whole = anchor_runs(data, offsets)
                 of = pa.array(text + begin)
                 yield pa.RecordBatch.from_arrays(
                     [batch["text_a"].take(of), batch["text_b"].take(of), pa.array(first.astype(np.int32)),
-                     pa.array(count.astype(np.int32)), pa.array(anchor), pa.array(whole)],
-                    names=["text_a", "text_b", "first", "n", "anchor", "whole"])
+                     pa.array(count.astype(np.int32)), pa.array(at.astype(np.int16)), pa.array(anchor), pa.array(whole)],
+                    names=["text_a", "text_b", "first", "n", "at", "anchor", "whole"])
 
     found = texts.select("text", "text_a", "text_b").mapInArrow(
-        runs, "text_a long, text_b long, first int, n int, anchor long, whole long")
+        runs, "text_a long, text_b long, first int, n int, at short, anchor long, whole long")
     met = found.groupBy("anchor").agg(F.count("*").alias("c"), F.min("whole").alias("x"), F.max("whole").alias("y")) \
         .where("c > 1").select("anchor", (F.col("x") < F.col("y")).alias("differ"))
     met = stored(found.join(met, "anchor"), "anchor-runs")
     groups = stored(met.groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.first("differ").alias("differ"),
-        F.min(F.struct("text_a", "text_b", "first", "n")).alias("sample")), "equal-runs")
+        F.min(F.struct("text_a", "text_b", "first", "n", "at")).alias("sample")), "equal-runs")
 
     # One sample of each distinct surrounding is cut from its text.
     cuts = groups.where("differ").groupBy("sample.text_a", "sample.text_b").agg(
-        F.collect_list(F.struct("anchor", "whole", "sample.first", "sample.n")).alias("cuts"))
+        F.collect_list(F.struct("anchor", "whole", "sample.first", "sample.n", "sample.at")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,11 +260,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 parts = parts.as_py()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p[k] for p in parts], pa.int64()) for k in ("anchor", "whole")]
-                    + [pa.array([data[p["first"]:p["first"] + p["n"] + WINDOW - 1] for p in parts], pa.binary())],
-                    names=["anchor", "whole", "bytes"])
+                    + [pa.array([p["at"] for p in parts], pa.int32()), pa.array([data[p["first"]:p["first"] + p["n"] + WINDOW - 1] for p in parts], pa.binary())],
+                    names=["anchor", "whole", "at", "bytes"])
 
     surroundings = texts.select("text", "text_a", "text_b").join(cuts, ["text_a", "text_b"]).select("text", "cuts") \
-        .mapInArrow(cut, "anchor long, whole long, bytes binary").dropDuplicates(["anchor", "whole"])
+        .mapInArrow(cut, "anchor long, whole long, at int, bytes binary").dropDuplicates(["anchor", "whole"])
     partly = repeated_windows(stored(surroundings, "surroundings"))
 
     full = groups.where("copies > 1").select("anchor", "whole", F.lit(0).alias("place"), F.col("sample.n").alias("length"))

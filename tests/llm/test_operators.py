@@ -55,10 +55,8 @@ def rows(df) -> dict:
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_repeated_strings(docs, nothing, texts):
-    data = {i: (t or "").encode() for i, t in texts.items()}
+def check_removed(data: dict, got: dict) -> None:
     seen = Counter(b[k:k + 200] for b in data.values() for k in range(len(b) - 199))
-    got = rows(repeats.remove_repeats(docs))
     for i, b in data.items():
         gone = np.zeros(len(b) + 1, dtype=bool)
         for k in range(len(b) - 199):
@@ -68,9 +66,26 @@ def test_repeated_strings(docs, nothing, texts):
         assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(b), int(gone.sum()))
         assert got[i]["n_spans"] == int((gone[:-1] & ~np.append(False, gone[:-2])[:len(b)]).sum())
         assert got[i]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+
+
+def test_repeated_strings(docs, nothing, texts):
+    check_removed({i: (t or "").encode() for i, t in texts.items()}, rows(repeats.remove_repeats(docs)))
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("together", [1, 3, 20])
+def test_crowded_passages_with_all_kinds_of_ends(spark, monkeypatch, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
+    draw, common = random.Random(together), prose(7, 120)
+    made = {}
+    for i in range(60):
+        a = draw.choice([0, 3, 40, draw.randint(0, 300)])
+        made[i] = draw.choice(["", "x", prose(i, 20)]) + common[a:a + draw.choice([199, 200, 201, 230, 300, 600])] \
+            + draw.choice(["", "y", prose(i + 99, 20)])
+    got = rows(repeats.remove_repeats(spark.createDataFrame(list(made.items()), "doc_id long, text string")))
+    check_removed({i: t.encode() for i, t in made.items()}, got)
+
+
 def test_suffix_array_orders_suffixes():
     text = np.append(np.random.default_rng(0).integers(1, 4, 3000), 0).astype(np.uint8)
     raw = text.tobytes()
