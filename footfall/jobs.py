@@ -666,3 +666,15 @@ def rolling_catchment(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "catchments")
     catchment.add_catchments(Tables(spark, root).weekly_patterns, path)
     return catchment.rolling_catchment(spark.read.parquet(path))
+
+
+def industry_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visits and open places per named industry of the city against the same week of 2019."""
+    t = Tables(spark, root)
+    return reports.industry_recovery(t.weekly_patterns, t.core_poi, t.naics_subsector)
+
+
+def panel_adjusted_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visitors per county, corrected for the size of the panel where they live."""
+    t = Tables(spark, root)
+    return reports.panel_adjusted_visitors(t.weekly_patterns, t.home_panel_summary)

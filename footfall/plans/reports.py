@@ -193,3 +193,50 @@ def borough_recovery_report(patterns: DataFrame, distancing: DataFrame, panel: D
         *keys, borough_of("fips_county", area).alias("borough"), *measures,
         _share("visits", f"visits_{base}").alias(f"visits_vs_{base}"),
         _share("inbound_trips", f"inbound_trips_{base}").alias(f"inbound_vs_{base}")), keys)
+
+
+def industry_recovery(patterns: DataFrame, poi: DataFrame, subsectors: DataFrame, area: StudyArea = NYC) -> DataFrame:
+    """Weekly visits and open places of each city industry (3-digit code) against the same ISO week of
+    2019, with the industry's name.
+
+    Visits are summed per place and week before the places' codes are attached. A place's code is
+    the smallest of its newest rows; places without one are a group of their own.
+    """
+    day = day_of("date_range_start")
+    weeks = distinct_rows(patterns.where(in_city("poi_cbg", area)), [
+        PLACE_ID, F.extract(F.lit("YEAROFWEEK"), day).alias("year"), F.weekofyear(day).alias("iso_week"), "raw_visit_counts"], ("dt",)) \
+        .where(F.col("year").isin(2019, 2020)).groupBy(PLACE_ID, "year", "iso_week") \
+        .agg(F.coalesce(F.sum("raw_visit_counts"), F.lit(0)).alias("visits"),
+             F.coalesce(F.bool_or(F.col("raw_visit_counts") > 0), F.lit(False)).alias("open"))
+    codes = latest_snapshot(poi).where(F.col("naics_code") != "").groupBy(PLACE_ID) \
+        .agg(code_level(F.min("naics_code"), 3).alias("subsector"))
+    # A place has one row a week by now, so open places are counted by adding them up.
+    summed = weeks.join(codes, PLACE_ID, "left").groupBy("subsector", "iso_week", "year") \
+        .agg(F.sum(F.col("open").cast("bigint")).alias("places"), F.sum("visits").cast("bigint").alias("visits"))
+    base = summed.where("year = 2019").select(F.col("subsector").alias("code"), F.col("iso_week").alias("week"),
+                                              F.col("places").alias("places_2019"), F.col("visits").alias("visits_2019"))
+    now = summed.where("year = 2020")
+    both = now.join(base, now["subsector"].eqNullSafe(base["code"]) & (now["iso_week"] == base["week"]), "left")
+    names = subsectors.select(F.col("naics_code").alias("naics"), F.col("subsector").alias("subsector_name"))
+    named = both.join(names, both["subsector"] == names["naics"], "left")
+    return ordered(named.select("subsector", "subsector_name", "iso_week", "places", "visits", "places_2019", "visits_2019",
+                                _share("visits", "visits_2019").alias("ratio")), ["subsector", "iso_week"])
+
+
+def panel_adjusted_visitors(patterns: DataFrame, panel: DataFrame) -> DataFrame:
+    """Weekly visitors per county, each counted by how many panel devices its home county had that
+    week against its average week of 2019; entries without both figures stay ``unadjusted``."""
+    devices = distinct_rows(panel, [county_of("census_block_group").alias("home"), day_of("date_range_start").alias("week_start"),
+                                    "number_devices_residing"], ("dt",)) \
+        .groupBy("home", "week_start").agg(F.sum("number_devices_residing").alias("panel"))
+    usual = devices.where(F.year("week_start") == 2019).groupBy("home").agg(F.avg("panel").alias("usual"))
+    rates = devices.join(usual, "home").where("panel > 0 AND usual > 0") \
+        .select("home", "week_start", (F.col("usual") / F.col("panel")).alias("rate"))
+    rows = distinct_rows(patterns.where(F.col("poi_cbg").isNotNull()), [
+        day_of("date_range_start").alias("week_start"), county_of("poi_cbg").alias("county"), "visitor_home_cbgs"], ("dt",))
+    flows = explode_counts(rows, "visitor_home_cbgs", keep=["week_start", "county"], key_name="cbg", value_name="n",
+                           entry_filter=lambda key, _n: key.rlike("^[0-9]{5}")) \
+        .groupBy("week_start", "county", county_of("cbg").alias("home")).agg(F.sum("n").alias("n"))
+    return flows.join(rates, ["home", "week_start"], "left").groupBy("week_start", "county").agg(
+        F.sum("n").cast("bigint").alias("visitors"), F.sum(F.col("n") * F.col("rate")).alias("adjusted_visitors"),
+        F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("unadjusted"))

@@ -144,3 +144,42 @@ FROM (
 )
 WHERE place = 1
 """
+
+INDUSTRY_RECOVERY = f"""
+WITH code AS (
+    SELECT safegraph_place_id AS id, substr(min(naics_code), 1, 3) AS subsector FROM core_poi
+    WHERE dt = (SELECT max(dt) FROM core_poi) AND naics_code <> '' GROUP BY 1
+), r AS (
+    SELECT isoyear(d) AS y, week(d) AS w, id, subsector, raw_visit_counts AS n
+    FROM (SELECT CAST(substr(date_range_start, 1, 10) AS DATE) AS d, safegraph_place_id AS id, poi_cbg, raw_visit_counts
+          FROM (SELECT DISTINCT * EXCLUDE (dt) FROM weekly_patterns)) p LEFT JOIN code USING (id)
+    WHERE substr(poi_cbg, 1, 5) IN ('36061', '36005', '36047', '36081', '36085')
+), s AS (
+    SELECT subsector, y, w, count(DISTINCT id) FILTER (n > 0) AS places, CAST(coalesce(sum(n), 0) AS BIGINT) AS visits
+    FROM r GROUP BY 1, 2, 3
+)
+SELECT a.subsector, (SELECT n.subsector FROM naics_subsector n WHERE n.naics_code = a.subsector) AS subsector_name,
+       CAST(a.w AS INTEGER) AS iso_week, a.places, a.visits, b.places AS places_2019, b.visits AS visits_2019,
+       CASE WHEN b.visits <> 0 THEN a.visits / CAST(b.visits AS DOUBLE) END AS ratio
+FROM s a LEFT JOIN s b ON a.subsector IS NOT DISTINCT FROM b.subsector AND a.w = b.w AND b.y = 2019
+WHERE a.y = 2020
+"""
+
+PANEL_ADJUSTED_VISITORS = f"""
+WITH p AS (
+    SELECT substr(census_block_group, 1, 5) AS h, CAST(substr(date_range_start, 1, 10) AS DATE) AS w, sum(number_devices_residing) AS panel
+    FROM (SELECT DISTINCT * EXCLUDE (dt) FROM home_panel_summary) GROUP BY 1, 2
+), u AS (
+    SELECT h, avg(panel) AS usual FROM p WHERE year(w) = 2019 GROUP BY 1
+), e AS (
+    SELECT CAST(substr(date_range_start, 1, 10) AS DATE) AS w, substr(poi_cbg, 1, 5) AS county, substr(k, 1, 5) AS h, {_integer('v')} AS n
+    FROM ({_json_object_entries('(SELECT DISTINCT * EXCLUDE (dt) FROM weekly_patterns)', 'visitor_home_cbgs', 'poi_cbg, date_range_start',
+                                'poi_cbg IS NOT NULL')})
+    WHERE regexp_matches(k, '^[0-9]{{5}}')
+)
+SELECT e.w AS week_start, county, CAST(sum(n) AS BIGINT) AS visitors,
+       sum(n * usual / panel) FILTER (usual > 0 AND panel > 0) AS adjusted_visitors,
+       CAST(coalesce(sum(n) FILTER (NOT coalesce(usual > 0 AND panel > 0, FALSE)), 0) AS BIGINT) AS unadjusted
+FROM e LEFT JOIN p ON p.h = e.h AND p.w = e.w LEFT JOIN u ON u.h = e.h
+GROUP BY 1, 2
+"""
