@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, reduce
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,8 @@ from footfall.llm.words import mix, shingle_sets, text_blocks
 from footfall.plans.graph import connected_components
 
 BAND_GROWTH = 1.4
-LOWEST = 24
 SKETCH_WORDS = 8
-MISS = 1e-9
-SUMMARY = "n_shingles int, set_a long, set_b long, lowest array<long>"
+SUMMARY = "n_shingles int, set_a long, set_b long, needed int, lowest array<long>"
 SKETCH = "node long, n int, keys array<long>, " + ", ".join(f"s{i} long" for i in range(SKETCH_WORDS))
 
 
@@ -40,61 +37,62 @@ def _lists(values: np.ndarray, counts: list[int]) -> pa.Array:
                                     pa.array(_long(values)))
 
 
-def summaries(docs: DataFrame, words: int) -> DataFrame:
-    """For each row: its set's size, a 128-bit identity and its lowest shingle hashes."""
+def least_common(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many hashes a set has in common with any similar one, at least."""
+    return (sizes * percent + 99) // 100
+
+
+def lowest_hashes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(How many of its lowest hashes a set lists, how many of them any similar set lists too).
+
+    Two sets with c common hashes both have the k-th lowest of these among their lowest
+    ``size - c + k``, because c - k common ones are higher. A similar set may be smaller and list
+    fewer, so what is asked for follows from the smallest one.
+    """
+    common = least_common(sizes, percent)
+    return np.minimum(sizes, sizes - common + 4 + sizes // 10), np.minimum(common, 4 + common // 10)
+
+
+def summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each row: its set's size, a 128-bit identity, and its lowest shingle hashes with the number
+    of them that a similar set shares."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch["text"]):
                 values, start = shingle_sets(data, offsets, words)
                 totals = [np.concatenate([[np.uint64(0)], np.cumsum(v, dtype=np.uint64)])
                           for v in (values, mix(values ^ np.uint64(0x5DEECE66D)))]
-                low = [values[a:min(b, a + LOWEST)] for a, b in zip(start[:-1], start[1:])]
+                sizes = np.diff(start)
+                listed, needed = lowest_hashes(sizes, percent)
+                low = [values[a:a + n] for a, n in zip(start[:-1], listed)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, end - first), pa.array(np.diff(start).astype(np.int32)),
+                    [batch["doc_id"].slice(first, end - first), pa.array(sizes.astype(np.int32)),
                      *(pa.array(_long(t[start[1:]] - t[start[:-1]])) for t in totals),
-                     _lists(np.concatenate([values[:0], *low]), [len(x) for x in low])],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "lowest"])
+                     pa.array(needed.astype(np.int32)), _lists(np.concatenate([values[:0], *low]), list(listed))],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "needed", "lowest"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(summarise, f"doc_id {kind}, {SUMMARY}")
 
 
-def least_shared(percent: int) -> int:
-    """How many of its ``LOWEST`` hashes a set shares with any similar one, but for ``MISS``.
-
-    Each of the lowest hashes of two sets' union is in both with the probability of their
-    similarity, and then it is among the lowest of both.
-    """
-    p, n, missed = percent / 100, 0, 0.0
-    while n < LOWEST:
-        missed += comb(LOWEST, n) * p**n * (1 - p)**(LOWEST - n)
-        if missed > MISS:
-            break
-        n += 1
-    return n
-
-
-def _missed(blocks: int, differences: int, common: int) -> float:
-    """Chance that every block without a difference is empty, for hashed elements."""
-    hit = np.zeros(blocks + 1)
-    hit[0] = 1.0
-    k = np.arange(blocks + 1)
-    for _ in range(differences):
-        hit = hit * k / blocks + np.concatenate([[0.0], (hit * (blocks - k) / blocks)[:-1]])
-    return float((hit * (k / blocks) ** common).sum())
+def most_differences(total: int, percent: int) -> int:
+    """How many shingles are in only one of two similar sets with ``total`` shingles together, at most."""
+    return total * (100 - percent) // (100 + percent)
 
 
 @cache
 def bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     """(lower bounds of the size bands, number of blocks of each) for sets up to ``largest``."""
-    share = (100 - percent) / (100 + percent)
     lower, blocks = [1], []
     while lower[-1] <= largest * 100 // percent:
         upper = max(lower[-1] + 1, int(np.ceil(lower[-1] * BAND_GROWTH)))
-        differences = int(share * 2 * (upper - 1) + 1e-9)
+        differences = most_differences(2 * (upper - 1), percent)
         n = differences + 1
-        # Empty blocks make no key, so small sets get more blocks until one surely remains.
-        while 0 < differences < 200 and _missed(n, differences, int(lower[-1] * percent / 100)) > MISS and n < upper * 4:
-            n += 1
+        # Some blocks stay empty; with so many, nearly every set fills more than may differ.
+        while 0 < differences and n < 2 * upper:
+            empty = n * (1 - 1 / n) ** (upper - 1)
+            if n - empty - 3 * empty ** 0.5 > differences:
+                break
+            n += 1 + n // 64
         blocks.append(n)
         lower.append(upper)
     return np.array(lower), np.array(blocks)
@@ -109,9 +107,31 @@ def _block_keys(values: np.ndarray, band: int, n: int) -> np.ndarray:
     return mix(parity + block * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band))
 
 
+def join_keys(values: np.ndarray, percent: int, lower: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Keys of one set, given by its sorted hashes; any two similar sets have one in common.
+
+    A pair meets in the band of its larger set. Each differing shingle spoils one block, so a set that
+    fills more blocks than shingles may differ keeps one that its partner has too. Sets that fill
+    fewer add the hashes that :func:`lowest_hashes` would list to share one; if both sets of a pair
+    are such, they meet there.
+    """
+    n = len(values)
+    if n == 0:
+        return values
+    largest = n * 100 // percent
+    band, reach = np.searchsorted(lower, [n, largest], side="right") - 1
+    keys, sure = [], True
+    for b in range(band, reach + 1):
+        keys.append(_block_keys(values, b, int(blocks[b])))
+        partner = min(largest, int(lower[b + 1]) - 1)
+        sure &= len(keys[-1]) > most_differences(n + partner, percent)
+    if not sure:
+        keys.append(mix(values[:n - int(least_common(n, percent)) + 1] ^ np.uint64(0x2545F4914F6CDD1D)))
+    return np.unique(np.concatenate(keys))
+
+
 def sketches(corpus: DataFrame, words: int, percent: int) -> DataFrame:
-    """Block keys of every text (in its size band, and in the next one if a partner may be there)
-    and its whole parity sketch."""
+    """The join keys of every text and its whole parity sketch."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch["text"]):
@@ -120,12 +140,9 @@ def sketches(corpus: DataFrame, words: int, percent: int) -> DataFrame:
                 lower, blocks = bands(percent, 1 << int(sizes.max()).bit_length())
                 keys = []
                 parity = np.zeros((len(sizes), SKETCH_WORDS), dtype=np.uint64)
-                for i, n in enumerate(sizes):
+                for i in range(len(sizes)):
                     own = values[start[i]:start[i + 1]]
-                    band = int(np.searchsorted(lower, n, side="right")) - 1
-                    reach = int(np.searchsorted(lower, n * 100 // percent, side="right")) - 1
-                    keys.append(np.unique(np.concatenate(
-                        [_block_keys(own, b, int(blocks[b])) for b in range(band, reach + 1)])))
+                    keys.append(join_keys(own, percent, lower, blocks))
                     bit = (own & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
                     odd = (np.bincount(bit, minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)
                     parity[i] = np.packbits(odd).view(np.uint64)
@@ -168,23 +185,19 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     ``100 * intersection >= percent * union``. Returns one row per input row: doc_id, n_shingles,
     component_id (the smallest doc_id reachable by links, itself included). A NULL or empty text
     has an empty set and no link; a NULL doc_id has no link and a NULL component. Rows that share a
-    doc_id are one document. doc_id must be an integer. ``percent`` is 60 or more: less similar
-    texts may share none of the hashes that candidates are chosen by.
+    doc_id are one document. doc_id must be an integer. Every link is found.
     """
-    sets = stored(summaries(docs, words), "shingle-sets")
+    sets = stored(summaries(docs, words, percent), "shingle-sets")
     linked = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     # Equal sets are one node, named by its smallest document.
-    nodes = stored(linked.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").cast("long").alias("node"), F.any_value("n_shingles").alias("n"),
-        F.any_value("lowest").alias("lowest")), "set-nodes")
+    nodes = stored(linked.groupBy("set_a", "set_b").agg(F.min("doc_id").cast("long").alias("node")), "set-nodes")
 
-    # Only a set that shares enough of its lowest hashes with others can have a near duplicate. Sets
-    # with fewer hashes than that list them all, and share the part that the similarity asks for.
-    low = nodes.select("node", "n", F.explode("lowest").alias("low"))
+    # Only a set that shares enough of its lowest hashes with others can have a near duplicate.
+    low = linked.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi") \
+        .select(F.col("doc_id").cast("long").alias("node"), "needed", F.explode("lowest").alias("low"))
     shared = low.groupBy("low").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
-    enough = F.least(F.lit(max(1, least_shared(percent))), F.ceil(F.col("n") * percent / 100))
-    suspects = low.join(shared, "low", "left_semi").groupBy("node", "n").count() \
-        .where(F.col("count") >= enough).select("node").distinct()
+    suspects = low.join(shared, "low", "left_semi").groupBy("node", "needed").count() \
+        .where("count >= needed").select("node").distinct()
     corpus = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
                     .join(stored(suspects, "set-suspects"), "node"), "near-corpus")
 
@@ -220,6 +233,6 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     more = stored(similar(stored(pairs, "near-pairs"), corpus, words, percent), "more-links")
     components = stored(connected_components(links.union(more)), "near-components")
-    return sets.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left").join(components, "node", "left").select(
+    return sets.join(nodes, ["set_a", "set_b"], "left").join(components, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id"))

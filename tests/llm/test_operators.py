@@ -272,6 +272,48 @@ def test_near_duplicates(docs, nothing, texts):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_similar_sets_always_meet():
+    """Sets just above the threshold, small ones included, share a join key and enough lowest hashes."""
+    draw = np.random.default_rng(11)
+    unsure = 0
+    for percent in (60, 80, 85, 95):
+        lower, blocks = near_dedup.bands(percent, 4096)
+        for size in [*range(1, 60), 200, 900] * 12:
+            common = size
+            while 100 * (common - 1) >= percent * (size + int(draw.integers(0, 2))):
+                common -= 1
+            only = max(0, common * 100 // percent - common)
+            left = int(draw.integers(0, only + 1))
+            values = draw.integers(0, 2**64, common + only, dtype=np.uint64)
+            a, b = np.sort(values[:common + left]), np.sort(np.concatenate([values[:common], values[common + left:]]))
+            assert 100 * common >= percent * (common + only)
+            keys = [near_dedup.join_keys(x, percent, lower, blocks) for x in (a, b)]
+            assert len(np.intersect1d(*keys)), (percent, size)
+            listed, needed = near_dedup.lowest_hashes(np.array([len(a), len(b)]), percent)
+            assert len(np.intersect1d(a[:listed[0]], b[:listed[1]])) >= needed.max()
+            unsure += len(np.intersect1d(*keys)) == 1
+    assert unsure
+
+
+def test_near_duplicates_of_short_texts(spark):
+    """Many short texts that differ in a word or two: no link is lost at either threshold."""
+    draw, made = random.Random(5), []
+    for _ in range(60):
+        words = prose(draw.random(), draw.randint(5, 45)).split()
+        made += [words, words[:-1], words + ["more"], words[1:], ["so"] + words + ["on"]]
+    texts = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)], "doc_id long, text string").repartition(3)
+    for k, percent in ((4, 85), (5, 80)):
+        sets = [{tuple(w[j:j + k]) for j in range(max(1, len(w) - k + 1))} for w in made]
+        label = list(range(len(sets)))
+        links = [(a, b) for a in range(len(sets)) for b in range(a)
+                 if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+        for _ in range(5):
+            for a, b in links:
+                label[a] = label[b] = min(label[a], label[b])
+        got = rows(near_dedup.near_duplicates(texts, k, percent))
+        assert [got[i]["component_id"] for i in range(len(sets))] == label
+
+
 def test_word_tokens_equal_those_of_whole_texts():
     from tokenizers import Tokenizer
     whole, words = Tokenizer.from_file(BPE), tokens.WordTokenizer(BPE)
