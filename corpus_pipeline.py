@@ -7,6 +7,8 @@ checkpoint folder, so a failed run repeats one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,22 @@ from footfall.llm import decontaminate, exact_dedup, language_id, near_dedup, pa
 from footfall.llm.jobs import table, vocabulary
 from footfall.llm.storage import stored
 
-
 SHORT_ITEM = 8
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``kept``; NULL matches NULL."""
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose doc_id ``choose(docs)`` returns (with ``left_anti``, the others).
+
+    Each row is judged by itself: if a doc_id is missing or repeated, ``choose`` gets a copy of the
+    documents whose doc_id numbers the rows.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    if unclear.isEmpty():
+        return docs.join(stored(choose(docs).select("doc_id").distinct(), "chosen"), "doc_id", how).select(docs.columns)
+    rows = stored(docs.withColumnRenamed("doc_id", "_given_id")
+                  .withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+    chosen = stored(choose(rows).select("doc_id").distinct(), "chosen")
+    return rows.join(chosen, "doc_id", how).drop("doc_id").withColumnRenamed("_given_id", "doc_id").select(docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] = (),
@@ -32,29 +42,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, langua
     model = language_id.fit(docs, vocabulary("piece_bpe_32k.model"))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model)
     wanted = F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != language_id.UNDETERMINED
-    return keep_rows(docs, found.where(wanted & (F.col("score") >= least)))
+    return keep_rows(docs, lambda rows: language_id.identify(rows, model).where(wanted & (F.col("score") >= least)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return keep_rows(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return keep_rows(docs, lambda rows: exact_dedup.exact_duplicates(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by similar texts (five-word shingles, 0.8)."""
-    groups = near_dedup.near_duplicates(docs, words=5, percent=80)
-    return keep_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return keep_rows(docs, lambda rows: near_dedup.near_duplicates(rows, words=5, percent=80)
+                     .where("doc_id = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark. Items of fewer than ``SHORT_ITEM`` words
     occur in many texts by themselves and drop none."""
     items = table(spark, sf_dir, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= SHORT_ITEM)
-    leaks = decontaminate.find_contained(docs, items)
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti") \
-        .select(docs.columns)
+    return keep_rows(docs, lambda rows: decontaminate.find_contained(rows, items), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
