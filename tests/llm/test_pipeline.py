@@ -28,6 +28,28 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     assert corpus_pipeline.run(spark, root).select("doc_id").distinct().count() == len(set(clean))
 
 
+def test_rows_without_their_own_id_are_judged_one_by_one(spark, tmp_path):
+    root, leak = str(tmp_path), prose(90, 30)
+    same, near = prose(91, 60), prose(92, 80)
+    made = [(None, same), (None, same), (None, "12 % !"), (None, near), (7, near + " more"), (7, prose(93, 50)),
+            (7, prose(94, 20) + " " + leak), (None, leak), (8, prose(95, 40))]
+    spark.createDataFrame([(i, t, "xx", None, None, None, None) for i, t in made], SCHEMA).write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, root).write.parquet(f"{root}/{k}")
+        docs = spark.read.parquet(f"{root}/{k}")
+    kept = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    assert len(kept) == 4 and {(None, same), (7, made[5][1]), made[8]} < set(kept)
+    assert len({made[3], made[4]} & set(kept)) == 1
+
+
+def test_empty_tables_give_an_empty_packing(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_only_chosen_languages_stay(spark, tmp_path):
     tongues = {"xx": "ba ke li mo nu", "yy": "shra pfo gli stru"}
     made = [(i, prose(i, 40, tongues[lang]), lang) for i, lang in enumerate(["xx", "yy"] * 20)]
