@@ -32,6 +32,7 @@ BLANK = "\u2581"
 KNOWN_CHUNKS = 300_000
 TOGETHER = 5_000
 ROWS = 64
+COUNTED_ROWS = 1000
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -143,6 +144,21 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
     return _LOADED[byte_file, piece_file]
 
 
+def exact_partners(byte_file: str, piece_file: str) -> np.ndarray:
+    """B's token with the same bytes as each of A's, or -1. Frees the chunks that this worker's
+    alignments have left."""
+    both = aligner(byte_file, piece_file)
+    both.known.clear()
+    return both.same
+
+
+def pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of ``rows`` rows at most, so that working memory follows a slice."""
+    for whole in batches:
+        for i in range(0, whole.num_rows, rows):
+            yield whole.slice(i, rows)
+
+
 def lists(parts: list[bytes], kind: type) -> pa.Array:
     """A list column of numbers from their bytes."""
     width = np.dtype(kind).itemsize
@@ -165,32 +181,31 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[DataF
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(byte_file, piece_file)
-        for whole in batches:
-            for batch in (whole.slice(i, ROWS) for i in range(0, whole.num_rows, ROWS)):
-                n_a, n_b, digests, exact, others = [], [], [], [], []
-                for a, b, groups, same, rest in both.align(batch["text"].to_pylist()):
-                    n_a.append(a)
-                    n_b.append(b)
-                    digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
-                    exact.append(same)
-                    others.append(rest)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(digests, pa.string()),
-                     lists(exact, np.int32), lists(others, np.int64)],
-                    names=["doc_id", "n_a", "n_b", "groups_sha256", "exact", "others"])
+        for batch in pieces(batches, ROWS):
+            n_a, n_b, digests, exact, others = [], [], [], [], []
+            for a, b, groups, same, rest in both.align(batch["text"].to_pylist()):
+                n_a.append(a)
+                n_b.append(b)
+                digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+                exact.append(same)
+                others.append(rest)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(digests, pa.string()),
+                 lists(exact, np.int32), lists(others, np.int64)],
+                names=["doc_id", "n_a", "n_b", "groups_sha256", "exact", "others"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = stored(docs.select("doc_id", "text").mapInArrow(
         read, f"doc_id {kind}, n_a long, n_b long, groups_sha256 string, exact array<int>, others array<long>"), "aligned")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same = aligner(byte_file, piece_file).same
+        same = exact_partners(byte_file, piece_file)
         exact = np.zeros(len(same), dtype=np.int64)
 
         def rows(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (a, b, n)], names=["a", "b", "n"])
 
-        for batch in batches:
+        for batch in pieces(batches, COUNTED_ROWS):
             exact += np.bincount(flat(batch["exact"])[0], minlength=len(exact))
             pairs, n = np.unique(flat(batch["others"])[0], return_counts=True)
             yield rows(pairs >> 32, pairs & 0xFFFFFFFF, n)
@@ -219,14 +234,14 @@ def score_links(found: DataFrame, links: DataFrame, byte_file: str, piece_file:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = shared.value
-        same = aligner(byte_file, piece_file).same
+        same = exact_partners(byte_file, piece_file)
         by_a = np.zeros(len(same), dtype=np.int64)
         hit = np.flatnonzero(same >= 0)
         keys = hit << 32 | same[hit]
         at = np.minimum(np.searchsorted(pair, keys), max(len(pair) - 1, 0))
         if len(pair):
             by_a[hit] = at
-        for batch in batches:
+        for batch in pieces(batches, COUNTED_ROWS):
             sums = np.zeros((2, batch.num_rows), dtype=np.int64)
             for name in ("exact", "others"):
                 values, begin = flat(batch[name])

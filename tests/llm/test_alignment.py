@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -74,3 +75,13 @@ def test_alignment(spark):
 def test_no_rows(spark):
     found, links = alignment.align_texts(spark.createDataFrame([], SCHEMA), *FILES)
     assert alignment.score_links(found, links, *FILES).collect() == []
+
+
+def test_counting_holds_few_rows_and_no_chunks():
+    batch = pa.RecordBatch.from_pydict({"exact": [[i] for i in range(2500)]})
+    cut = list(alignment.pieces([batch, batch.slice(0, 0)], 1000))
+    assert [p.num_rows for p in cut] == [1000, 1000, 500]
+    assert pa.Table.from_batches(cut).equals(pa.Table.from_batches([batch]))
+    both = alignment.aligner(*FILES)
+    list(both.align(["some words"]))
+    assert both.known and alignment.exact_partners(*FILES) is both.same and not both.known
