@@ -1,8 +1,9 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-A token's probability is that of its class in its context times that of the token in its class.
-The class factor is a softmax over hashed n-gram and skip features of the preceding tokens, trained
-by averaging the gradient updates of all partitions; the other factor comes from corpus counts.
+A token's probability is that of its class in its context times that of the token in its class and
+context. Both factors are softmaxes over hashed n-gram and skip features of the preceding tokens,
+trained by averaging the gradient updates of all partitions. The second one deals the words of a
+class to ``CLASSES`` outcomes by their hash; words that share an outcome are told apart by their counts.
 Counts of common words travel with the tasks, all other words are joined with the count table.
 """
 
@@ -21,15 +22,16 @@ from footfall.llm.storage import stored
 from footfall.llm.words import _LOWER, mix, text_blocks, word_hashes, word_spans
 
 CLASSES = 32
-BUCKETS = 1 << 13
-FEATURES = 5
+BUCKETS = 1 << 14
+FEATURES = 7
 RATE = 0.5
-MINIBATCH = 1 << 14
+MINIBATCH = 1 << 12
 COMMON_WORDS = 200_000
 PART = 256  # buckets in one row of weights
 END = np.uint64(0x1D8AF0C3B5E7926F)
 END_CLASS = 0
 _SEEDS = mix(np.arange(1, FEATURES + 1, dtype=np.uint64))
+_CLASS_SEEDS = mix(np.arange(101, 101 + CLASSES, dtype=np.uint64))
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,43 +57,62 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def features(token: np.ndarray, kind: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Hashed weights' rows of every token's context: the last word, the last two words, the word
-    before the last, the last two classes, and the classes two and three back."""
+    """Hashed weights' rows of every token's contexts: none, the last one, two and three words, the
+    word before the last, the last two classes, and the classes two and three back."""
     def back(values: np.ndarray, k: int) -> np.ndarray:
         out = np.zeros(len(values), dtype=np.uint64)
         out[k:] = values[:-k].astype(np.uint64) + np.uint64(1)
         out[place < k] = 0
         return out
-    w1, w2 = back(token, 1), back(token, 2)
+    w1, w2, w3 = (back(token, i) for i in (1, 2, 3))
     k1, k2, k3 = (back(kind, i) for i in (1, 2, 3))
-    contexts = (w1, mix(w1) + w2, w2, k1 * np.uint64(64) + k2, k2 * np.uint64(64) + k3)
+    pair = mix(w1) + w2
+    contexts = (np.zeros_like(w1), w1, pair, mix(pair) + w3, w2, k1 * np.uint64(64) + k2, k2 * np.uint64(64) + k3)
     return np.stack([(mix(c ^ s) % np.uint64(BUCKETS)).astype(np.int64) for c, s in zip(contexts, _SEEDS)])
 
 
+def word_features(rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Weights' rows of the same contexts together with the token's class, for its outcome there."""
+    shift = np.uint64(64 - (BUCKETS - 1).bit_length())
+    return ((_CLASS_SEEDS[kind] ^ rows.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) >> shift).view(np.int64)
+
+
+def outcomes(token: np.ndarray) -> np.ndarray:
+    """Every token's outcome within its class."""
+    return ((token >> np.uint64(20)) % np.uint64(CLASSES)).astype(np.int64)
+
+
 def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[0]]
+    logits = weights.take(rows[0], axis=0)
     for r in rows[1:]:
-        logits = logits + weights[r]
-    logits -= logits.max(axis=1, keepdims=True)
+        logits += weights.take(r, axis=0)
+    # Far from what training reaches, and safe for exponentials of 32 bits.
+    np.clip(logits, -60, 60, out=logits)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= (logits @ np.ones(CLASSES, dtype=np.float32))[:, None]
     return logits
 
 
+def chosen_probabilities(weights: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The probability of each token's own class or outcome."""
+    return np.concatenate([
+        class_probabilities(weights, rows[:, a:a + MINIBATCH])[np.arange(len(kind[a:a + MINIBATCH])), kind[a:a + MINIBATCH]]
+        for a in range(0, len(kind), MINIBATCH)])
+
+
 def learn(weights: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> None:
-    """One gradient step for each minibatch, in place; a row's step is its mean gradient."""
+    """One gradient step for each minibatch, in place; a row's step is its summed gradient over the
+    square root of its uses."""
+    # Two 32-bit weights at a time, as the parts of a complex number, halve the additions.
+    pairs, columns = weights.reshape(-1).view(np.complex64), np.arange(CLASSES // 2)
     for a in range(0, len(kind), MINIBATCH):
         part = rows[:, a:a + MINIBATCH]
         error = class_probabilities(weights, part)
         error[np.arange(part.shape[1]), kind[a:a + MINIBATCH]] -= 1.0
         for r in part:
-            # Sorting 16-bit numbers takes linear time.
-            order = np.argsort(r.astype(np.uint16), kind="stable")
-            ordered = r[order]
-            first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            at, n = ordered[first], np.diff(np.append(first, len(r)))
-            step = np.add.reduceat(error[order], first, axis=0)
-            weights[at] -= (RATE / np.sqrt(n))[:, None].astype(np.float32) * step / FEATURES
+            rate = (RATE / FEATURES / np.sqrt(np.bincount(r)[r])).astype(np.float32)
+            step = (error * rate[:, None]).view(np.complex64)
+            np.subtract.at(pairs, (r[:, None] * len(columns) + columns).reshape(-1), step.reshape(-1))
 
 
 def train(docs: DataFrame) -> np.ndarray:
@@ -104,7 +125,9 @@ def train(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch["text"]):
                 token, kind, _, place = tokens_of(data, offsets)
-                learn(weights, features(token, kind, place), kind)
+                rows = features(token, kind, place)
+                learn(weights, rows, kind)
+                learn(weights, word_features(rows, kind), outcomes(token))
                 n += len(kind)
         if n:
             count = BUCKETS // PART
@@ -127,14 +150,15 @@ def train(docs: DataFrame) -> np.ndarray:
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """How often every token occurs: token (its hash), kind (its class), n."""
+    """How often every token occurs: token (its hash), kind (its class and outcome as one number), n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [tokens_of(data, offsets)[:2] for _, _, data, offsets in text_blocks(batch["text"])]
             token, kind = (np.concatenate(x) for x in zip(*found))
             token, first, n = np.unique(token, return_index=True, return_counts=True)
+            kind = kind[first] * CLASSES + outcomes(token)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token.view(np.int64)), pa.array(kind[first].astype(np.int32)), pa.array(n)],
+                [pa.array(token.view(np.int64)), pa.array(kind.astype(np.int32)), pa.array(n)],
                 names=["token", "kind", "n"])
     return docs.select("text").mapInArrow(count, "token long, kind int, n long") \
         .groupBy("token").agg(F.min("kind").alias("kind"), F.sum("n").alias("n"))
@@ -166,7 +190,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     totals = {r["kind"]: (r["types"], r["tokens"]) for r in counts.groupBy("kind").agg(
         F.count("*").alias("types"), F.sum("n").alias("tokens")).collect()}
     n_types, n_tokens = (sum(t[i] for t in totals.values()) for i in (0, 1))
-    class_mass = np.log10([sum(totals.get(k, (0, 0))) + 1.0 for k in range(CLASSES)])
+    mass = np.log10([sum(totals.get(k, (0, 0))) + 1.0 for k in range(CLASSES * CLASSES)])
     common = common_words(counts).toPandas().sort_values("token")
     shared = docs.sparkSession.sparkContext.broadcast(
         (weights, np.append(common["token"].to_numpy(np.int64), np.int64(2**63 - 1)), np.append(common["n"].to_numpy(np.int64), 0)))
@@ -176,11 +200,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch["text"]):
                 token, kind, text, place = tokens_of(data, offsets)
-                rows, size = features(token, kind, place), end - first
-                chosen = np.concatenate([
-                    class_probabilities(weights, rows[:, a:a + MINIBATCH])[np.arange(len(kind[a:a + MINIBATCH])), kind[a:a + MINIBATCH]]
-                    for a in range(0, len(kind), MINIBATCH)])
-                context = np.bincount(text, np.log10(np.maximum(chosen, 1e-30)) - class_mass[kind], size)
+                rows, size, outcome = features(token, kind, place), end - first, outcomes(token)
+                chosen = chosen_probabilities(weights, rows, kind)
+                within = chosen_probabilities(weights, word_features(rows, kind), outcome)
+                within[kind == END_CLASS] = 1.0  # The end is alone in its class.
+                context = np.bincount(text, np.log10(np.maximum(chosen, 1e-30)) + np.log10(np.maximum(within, 1e-30))
+                                      - mass[kind * CLASSES + outcome], size)
                 key = token.view(np.int64)
                 at = np.searchsorted(words[:-1], key)
                 hit = words[at] == key

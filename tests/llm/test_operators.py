@@ -124,6 +124,16 @@ def test_class_probabilities_learn_the_context():
     assert np.median(chosen) > 0.8
 
 
+def test_language_model_tells_words_of_a_class_apart_by_context(spark):
+    # Made-up phrases; "cold" and "gold" end alike, so they are of one class, and equally frequent.
+    schema = "doc_id long, text string"
+    training = spark.createDataFrame([(i, "very cold" if i % 2 else "pure gold") for i in range(20_000)], schema)
+    asked = ["very cold", "very gold", "pure gold", "pure cold"]
+    got = rows(language_model.score_texts(spark.createDataFrame(list(enumerate(asked)), schema), training))
+    assert got[0]["base_score"] == pytest.approx(got[1]["base_score"])
+    assert got[0]["score"] > got[1]["score"] + 0.5 and got[2]["score"] > got[3]["score"] + 0.5
+
+
 def test_training_order_round_trip(docs, nothing, texts, tmp_path):
     for n in (1, 2, 5, 100, 4097):
         assert sorted(shards.permute(np.arange(n), n, 3)) == list(range(n))
