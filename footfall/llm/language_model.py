@@ -22,7 +22,7 @@ from footfall.llm.storage import stored
 from footfall.llm.words import _LOWER, mix, text_blocks, word_hashes, word_spans
 
 CLASSES = 32
-BUCKETS = 1 << 14
+BUCKETS = 1 << 14  # a power of two
 FEATURES = 7
 RATE = 0.5
 MINIBATCH = 1 << 12
@@ -39,8 +39,9 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
     A word's class depends on its last two bytes, which tell languages and word forms apart.
     """
-    words, first = word_hashes(data, offsets)
-    _, ends = word_spans(data, offsets)
+    spans = word_spans(data, offsets)
+    words, first = word_hashes(data, offsets, spans)
+    ends = spans[1]
     n_texts = len(offsets) - 1
     text = np.repeat(np.arange(n_texts), np.diff(first) + 1)
     begin = first[:-1] + np.arange(n_texts)
@@ -68,7 +69,7 @@ def features(token: np.ndarray, kind: np.ndarray, place: np.ndarray) -> np.ndarr
     k1, k2, k3 = (back(kind, i) for i in (1, 2, 3))
     pair = mix(w1) + w2
     contexts = (np.zeros_like(w1), w1, pair, mix(pair) + w3, w2, k1 * np.uint64(64) + k2, k2 * np.uint64(64) + k3)
-    return np.stack([(mix(c ^ s) % np.uint64(BUCKETS)).astype(np.int64) for c, s in zip(contexts, _SEEDS)])
+    return np.stack([(mix(c ^ s) & np.uint64(BUCKETS - 1)).view(np.int64) for c, s in zip(contexts, _SEEDS)])
 
 
 def word_features(rows: np.ndarray, kind: np.ndarray) -> np.ndarray:

@@ -65,10 +65,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                spans: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(64-bit hash of each word with A-Z lower-cased, index of the first word of each text and
-    the total)."""
-    start, end = word_spans(data, offsets)
+    the total). ``spans`` are those of :func:`word_spans`, if known."""
+    start, end = spans or word_spans(data, offsets)
     power, inverse = _powers(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE[_LOWER[data]] * power[:len(data)], out=total[1:])
