@@ -14,24 +14,28 @@ from pyspark.sql import functions as F
 
 from footfall.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
 from footfall.llm.jobs import table, vocabulary
-from footfall.llm.storage import stored
+from footfall.llm.storage import stored, stored_ids
 
 SHORT_ITEM = 8
 
 
-def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi") -> DataFrame:
-    """The rows of ``docs`` whose doc_id ``choose(docs)`` returns (with ``left_anti``, the others).
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``found``."""
+    return docs.join(stored_ids(found.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+
+
+def drop_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose doc_id ``choose(docs)`` returns.
 
     Each row is judged by itself: if a doc_id is missing or repeated, ``choose`` gets a copy of the
     documents whose doc_id numbers the rows.
     """
     unclear = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
     if unclear.isEmpty():
-        return docs.join(stored(choose(docs).select("doc_id").distinct(), "chosen"), "doc_id", how).select(docs.columns)
+        return without(docs, choose(docs)).select(docs.columns)
     rows = stored(docs.withColumnRenamed("doc_id", "_given_id")
                   .withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
-    chosen = stored(choose(rows).select("doc_id").distinct(), "chosen")
-    return rows.join(chosen, "doc_id", how).drop("doc_id").withColumnRenamed("_given_id", "doc_id").select(docs.columns)
+    return without(rows, choose(rows)).drop("doc_id").withColumnRenamed("_given_id", "doc_id").select(docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] = (),
@@ -43,25 +47,25 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, langua
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != language_id.UNDETERMINED
-    return keep_rows(docs, lambda rows: language_id.identify(rows, model).where(wanted & (F.col("score") >= least)))
+    return language_id.identify(docs, model, docs.columns).where(wanted & (F.col("score") >= least)).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return keep_rows(docs, lambda rows: exact_dedup.exact_duplicates(rows).where("kept"))
+    return drop_rows(docs, lambda rows: exact_dedup.exact_duplicates(rows, hash_all=True).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by similar texts (five-word shingles, 0.8)."""
-    return keep_rows(docs, lambda rows: near_dedup.near_duplicates(rows, words=5, percent=80)
-                     .where("doc_id = component_id"))
+    return drop_rows(docs, lambda rows: near_dedup.near_duplicates(rows, words=5, percent=80)
+                     .where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark. Items of fewer than ``SHORT_ITEM`` words
     occur in many texts by themselves and drop none."""
     items = table(spark, sf_dir, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= SHORT_ITEM)
-    return keep_rows(docs, lambda rows: decontaminate.find_contained(rows, items), "left_anti")
+    return drop_rows(docs, lambda rows: decontaminate.find_contained(rows, items))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

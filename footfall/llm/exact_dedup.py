@@ -23,8 +23,8 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 256, hash_all: bool =
 
     Lengths that occur once are settled first, then (length, prefix hash) pairs that occur once;
     only the texts of the remaining documents are hashed in full (``hash_all`` hashes the others
-    too, for callers that report the digest). Of equal texts the one with the most code points
-    stays, then the smallest ``doc_id``.
+    too, where they are read, so that every digest is known and no text moves). Of equal texts the
+    one with the most code points stays, then the smallest ``doc_id``.
 
     Returns one row per input row: doc_id, keep_id, group_size, kept, text_sha256 (NULL where no
     full hash was needed). A NULL text equals an empty one. A NULL doc_id stays only if its group

@@ -7,12 +7,13 @@ forward algorithm; a text's score adds up its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 START = "▁"
 LONGEST_WORD = 32
@@ -154,8 +155,9 @@ def fit(docs: DataFrame, model_file: str, per_language: int = 1000) -> LanguageM
     return LanguageModel(counts, pieces)
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """doc_id, lang_pred and score (the posterior probability, 0 to 1) of every row's whole text.
+def identify(docs: DataFrame, model: LanguageModel | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, lang_pred and score (the posterior probability, 0 to 1) of every row's
+    whole text.
 
     A text that is NULL, empty or without a letter is ``und`` with score 0, as is every text if
     there is no model. Equal probabilities resolve to the alphabetically first language.
@@ -183,8 +185,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                         best[i] = model.languages[int(total.argmax())]
                         sure[i] = 1.0 / np.exp(total - total.max()).sum()
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(best, pa.string()), pa.array(sure)],
-                    names=["doc_id", "lang_pred", "score"])
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double")
+                    [*(batch[c] for c in keep), pa.array(best, pa.string()), pa.array(sure)],
+                    names=[*keep, "lang_pred", "score"])
+    schema = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(predict, schema)

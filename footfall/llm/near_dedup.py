@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.storage import stored
+from footfall.llm.storage import stored, stored_ids
 from footfall.llm.words import mix, shingle_sets, text_blocks
 from footfall.plans.graph import connected_components
 
@@ -193,13 +193,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     nodes = stored(linked.groupBy("set_a", "set_b").agg(F.min("doc_id").cast("long").alias("node")), "set-nodes")
 
     # Only a set that shares enough of its lowest hashes with others can have a near duplicate.
-    low = linked.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi") \
+    copies = linked.select("doc_id").distinct().join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
+    low = linked.join(stored_ids(copies, "set-copies"), "doc_id", "left_anti") \
         .select(F.col("doc_id").cast("long").alias("node"), "needed", F.explode("lowest").alias("low"))
     shared = low.groupBy("low").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
     suspects = low.join(shared, "low", "left_semi").groupBy("node", "needed").count() \
         .where("count >= needed").select("node").distinct()
     corpus = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-                    .join(stored(suspects, "set-suspects"), "node"), "near-corpus")
+                    .join(stored_ids(suspects, "set-suspects"), "node"), "near-corpus")
 
     sketched = stored(sketches(corpus, words, percent), "parity-sketches")
     keys = sketched.select("node", F.explode("keys").alias("key"))

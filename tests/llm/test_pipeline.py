@@ -63,3 +63,22 @@ def test_documents_without_labels_stay(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in made], SCHEMA)
     kept = corpus_pipeline.identify_languages(spark, docs, str(tmp_path))
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_texts_stay_in_place_when_rows_are_dropped(spark, tmp_path):
+    root, leak = str(tmp_path), prose(96, 30)
+    made = [(i, prose(i, 60), "xx", None, None, None, None) for i in range(20)]
+    made += [(20, *made[0][1:]), (21, made[1][1] + " more", *made[1][2:]), (22, leak, *made[0][2:])]
+    spark.createDataFrame(made, SCHEMA).write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    docs, kept = spark.read.parquet(f"{root}/documents.parquet"), []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, docs, root)
+            assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+            kept.append(left.count())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == [23, 22, 21, 22]
