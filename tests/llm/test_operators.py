@@ -335,6 +335,25 @@ def test_word_tokens_equal_those_of_whole_texts():
         assert np.frombuffer(got, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_word_tokens_beside_marks_and_special_tokens():
+    from tokenizers import Tokenizer
+    whole, words = Tokenizer.from_file(BPE), tokens.WordTokenizer(BPE)
+    draw = random.Random(10)
+    # Made-up mixtures of what may not be lower-cased or cut before it is encoded.
+    parts = ["J\u030c", "T\u0308", "A\u0301", "\u0338", "<|endoftext|>", "<|ENDOFTEXT|>", "|", "<", ">", "=", "'", "'S", "'re", "É",
+             "ß", "×", "÷", "»", "İ", "Word", "x", "7", ".", ",", " ", "\x1c", "\x85", "\xa0"]
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(1, 8))) for _ in range(3000))]
+    for text, got in zip(texts, words.encode(texts), strict=True):
+        assert np.frombuffer(got, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_words_are_encoded_once_whatever_their_case_and_punctuation():
+    words = tokens.WordTokenizer(BPE)
+    words.encode(["stone wall", 'Stone, "WALL"... (stone) wall-stone; Stone! café', "Café, stone7 <stone>"])
+    for word in ("stone", "wall", "caf"):
+        assert sum(word in str(known).lower() for known in words.known) == 1
+
+
 def test_packing_places_every_token(docs, nothing, texts):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(BPE)
