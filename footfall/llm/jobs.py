@@ -66,7 +66,7 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's tokens in training order as shard files of fixed-size records, in a new
     folder under the checkpoint folder; returns one row for each file."""
-    ordered = shards.training_order(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+    ordered = shards.training_order(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"), packed=True)
     return shards.write_shards(ordered, work_dir(spark, "training-shards"))
 
 

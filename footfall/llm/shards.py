@@ -46,24 +46,30 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def unpacked(record: bytes) -> bytes:
+    """The ids of a packed record."""
+    with pa.input_stream(pa.py_buffer(record), compression="zstd") as stream:
+        return stream.read()
+
+
 def token_sequences(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
     """The tokens of each input partition's documents, each followed by the end id, as sequences
     of ``length`` 16-bit ids; the last one of a partition is padded.
 
-    Returns part, place (within the part), n_tokens and tokens (little-endian, ``2 * length`` bytes).
+    Returns part, place (within the part), n_tokens and packed (the little-endian ids, compressed by
+    zstd: storing and shuffling them takes about two thirds of the room).
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
         tokenizer, part = word_tokenizer(tokenizer_file), TaskContext.get().partitionId()
         end, place, rest = END_ID.to_bytes(4, "little"), 0, np.zeros(0, dtype="<u2")
 
         def rows(sizes: list[int], data: np.ndarray) -> pa.RecordBatch:
-            record = 2 * length
-            packed = data.tobytes()
+            packed = [codec.compress(record.tobytes(), asbytes=True) for record in data.reshape(-1, length)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * len(sizes), pa.int32()),
                  pa.array(np.arange(place, place + len(sizes), dtype=np.int64)), pa.array(sizes, pa.int32()),
-                 pa.array([packed[i * record:(i + 1) * record] for i in range(len(sizes))], pa.binary())],
-                names=["part", "place", "n_tokens", "tokens"])
+                 pa.array(packed, pa.binary())], names=["part", "place", "n_tokens", "packed"])
 
         for whole in batches:
             for batch in (whole.slice(i, ROWS) for i in range(0, whole.num_rows, ROWS)):
@@ -77,16 +83,17 @@ def token_sequences(docs: DataFrame, tokenizer_file: str, length: int) -> DataFr
                     place, rest = place + full, rest[full * length:]
         if len(rest):
             yield rows([len(rest)], np.concatenate([rest, np.full(length - len(rest), PAD_ID, "<u2")]))
-    return docs.select("text").mapInArrow(cut, "part int, place long, n_tokens int, tokens binary")
+    return docs.select("text").mapInArrow(cut, "part int, place long, n_tokens int, packed binary")
 
 
 def training_order(docs: DataFrame, tokenizer_file: str, length: int = 2048, key: int = 17,
-                   per_shard: int = 4096) -> DataFrame:
+                   per_shard: int = 4096, packed: bool = False) -> DataFrame:
     """Every token sequence at its place in the training order.
 
     Returns slot (0 to n-1, each once), shard, byte_offset (within the shard), n_tokens and tokens;
     each partition holds a range of whole shards in slot order, with ``spark.sql.shuffle.partitions``
-    ranges at most. NULL and empty texts are the end id alone.
+    ranges at most. NULL and empty texts are the end id alone. With ``packed``, the column packed
+    holds the tokens as :func:`token_sequences` compressed them, which :func:`write_shards` reads too.
     """
     cut = stored(token_sequences(docs, tokenizer_file, length), "token-sequences")
     parts = cut.groupBy("part").agg(F.count("*").alias("n"))
@@ -98,13 +105,21 @@ def training_order(docs: DataFrame, tokenizer_file: str, length: int = 2048, key
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), n, key))
 
+    @F.pandas_udf("binary")
+    def tokens(records: pd.Series) -> pd.Series:
+        return records.map(unpacked)
+
     record, n_shards = 2 * length, max(1, -(-n // per_shard))
     ranges = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # One row for each input partition: sent to the tasks, so that the tokens are shuffled only once.
-    return cut.join(F.broadcast(first), "part").select(slot(F.col("first") + F.col("place")).alias("slot"), "n_tokens", "tokens") \
+    ordered = cut.join(F.broadcast(first), "part") \
+        .select(slot(F.col("first") + F.col("place")).alias("slot"), "n_tokens", "packed") \
         .select("slot", F.floor(F.col("slot") / per_shard).alias("shard"),
-                (F.col("slot") % per_shard * record).alias("byte_offset"), "n_tokens", "tokens") \
+                (F.col("slot") % per_shard * record).alias("byte_offset"), "n_tokens", "packed") \
         .repartitionById(ranges, F.floor(F.col("shard") * ranges / n_shards).cast("int")).sortWithinPartitions("slot")
+    if packed:
+        return ordered
+    return ordered.select("slot", "shard", "byte_offset", "n_tokens", tokens("packed").alias("tokens"))
 
 
 def shard_name(shard: int) -> str:
@@ -125,6 +140,8 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
     when complete, so a repeated task replaces it whole. Returns shard, path, n_sequences, n_tokens
     (without padding) and n_bytes.
     """
+    column = "packed" if "packed" in ordered.columns else "tokens"
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(folder)
         system.create_dir(root, recursive=True)
@@ -138,17 +155,19 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
                 "n_tokens": [ids], "n_bytes": [size]})
 
         for batch in batches:
-            for shard, n, tokens in zip(*(batch[c].to_pylist() for c in ("shard", "n_tokens", "tokens"))):
+            for shard, n, tokens in zip(*(batch[c].to_pylist() for c in ("shard", "n_tokens", column))):
                 if shard != current:
                     if out is not None:
                         yield finish()
                     draft, current, rows, ids, size = f"{root}/.{uuid.uuid4().hex}", shard, 0, 0, 0
                     out = system.open_output_stream(draft)
+                if column == "packed":
+                    tokens = unpacked(tokens)
                 out.write(tokens)
                 rows, ids, size = rows + 1, ids + n, size + len(tokens)
         if out is not None:
             yield finish()
-    return stored(ordered.select("shard", "n_tokens", "tokens").mapInArrow(
+    return stored(ordered.select("shard", "n_tokens", column).mapInArrow(
         write, "shard long, path string, n_sequences long, n_tokens long, n_bytes long"), "shard-manifest")
 
 

@@ -161,6 +161,22 @@ def test_training_shards_are_written(spark, docs, tmp_path):
     assert (read == shards.END_ID).sum() >= docs.count()
 
 
+def test_training_shards_move_packed_tokens(spark, tmp_path, monkeypatch):
+    data = spark.createDataFrame([(i, prose(i, 9000)) for i in range(4)], "doc_id long, text string")
+    data.write.parquet(f"{tmp_path}/documents.parquet")
+    moved, write = [], shards.write_shards
+    monkeypatch.setattr(shards, "write_shards", lambda ordered, folder: moved.append(ordered) or write(ordered, folder))
+    written = jobs.training_shards(spark, str(tmp_path)).collect()
+    sizes = [len(value) for row in moved[0].collect() for value in row if isinstance(value, (bytes, bytearray))]
+    assert 0 < sum(sizes) < 0.8 * sum(r["n_bytes"] for r in written)
+    plain = shards.training_order(data, BPE)
+    shards.write_shards(plain, str(tmp_path / "plain"))
+    packed = shards.training_order(data, BPE, packed=True)
+    shards.write_shards(packed, str(tmp_path / "packed"))
+    read = [shards.read_sequences(str(tmp_path / name), 0, 1000).tobytes() for name in ("plain", "packed")]
+    assert read[0] == read[1] == b"".join(bytes(r["tokens"]) for r in plain.orderBy("slot").collect())
+
+
 def test_partitions_hold_ranges_of_shards(docs):
     ordered = shards.training_order(docs, BPE, length=64, per_shard=10)
     parts = [[r["slot"] for r in p] for p in ordered.rdd.glom().collect() if p]
